@@ -337,8 +337,8 @@ def _blocked_snapshots(history: DataFrame) -> DataFrame:
 def _runs(snaps: DataFrame, gap_seconds: int, run_col: str) -> DataFrame:
     """Number gap-separated runs of samples per server (gaps and islands)."""
     w = Window.partitionBy("server").orderBy("snapshot_ts")
-    gap = whole_seconds(F.lag("snapshot_ts").over(w), F.col("snapshot_ts"))
-    starts = F.when(gap.isNull() | (gap > gap_seconds), 1).otherwise(0)
+    gap = F.timestamp_diff("MICROSECOND", F.lag("snapshot_ts").over(w), F.col("snapshot_ts"))
+    starts = F.when(gap.isNull() | (gap > gap_seconds * 1_000_000), 1).otherwise(0)
     return snaps.withColumn("_start", starts).withColumn(
         run_col, F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))
     ).drop("_start")
