@@ -8,7 +8,7 @@ Multilingual Plane then counts as two units, as it does on the server.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -36,55 +36,37 @@ def utf16(text: Column) -> Column:
     return F.encode(text, "UTF-16LE")
 
 
-def utf16_length(text: Column) -> Column:
-    """Length of a string in UTF-16 code units."""
-    return idiv(F.octet_length(utf16(text)), 2)
-
-
 def _replacement_le() -> Column:
     return F.unhex(F.lit("FDFF"))
 
 
-def _high_byte_in(b: Column, pos: Column, lo: str, hi: str) -> Column:
-    byte = F.hex(b.substr(pos, F.lit(1)))
-    return (byte >= F.lit(lo)) & (byte <= F.lit(hi))
+def _high_byte_in(b: Column, pos: Column, lo: int, hi: int) -> Column:
+    byte = b.substr(pos, F.lit(1))
+    return (byte >= F.lit(bytes([lo]))) & (byte <= F.lit(bytes([hi])))
 
 
-def utf16_substring(text: Column, start_unit: Column, n_units: Column) -> Column:
-    """``n_units`` UTF-16 units starting at 0-based unit ``start_unit``.
-
-    Clipped to the text like a slice: a start past the end or a negative
-    length gives the empty string; NULL text gives NULL.  A cut through a
-    surrogate pair leaves U+FFFD for the lone half instead of failing.
-    """
-    nbytes = (F.greatest(n_units, F.lit(0)) * 2).cast("int")
-    pos = (F.greatest(start_unit, F.lit(0)) * 2 + 1).cast("int")
-    b = utf16(text).substr(pos, nbytes)
+def decode_utf16(b: Column) -> Column:
+    """Decode UTF-16LE bytes; a surrogate half cut off at either end becomes
+    U+FFFD instead of failing the task.  ``b`` should be a column reference:
+    it is read several times."""
     size = F.octet_length(b)
-    starts_low = (size >= 2) & _high_byte_in(b, F.lit(2), "DC", "DF")
-    b = F.when(starts_low, F.concat(_replacement_le(), b.substr(F.lit(3), size))).otherwise(b)
-    ends_high = (size >= 2) & _high_byte_in(b, size, "D8", "DB")
-    b = F.when(ends_high, F.concat(b.substr(F.lit(1), size - 2), _replacement_le())).otherwise(b)
-    return F.decode(b, "UTF-16LE")
-
-
-def utf16_unit_at(text: Column, unit: Column) -> Column:
-    """The character at a 0-based UTF-16 unit (NULL outside the text)."""
-    return F.when(
-        (unit >= 0) & (unit < utf16_length(text)), utf16_substring(text, unit, F.lit(1))
+    starts_low = (size >= 2) & _high_byte_in(b, F.lit(2), 0xDC, 0xDF)
+    ends_high = (size >= 2) & _high_byte_in(b, size, 0xD8, 0xDB)
+    inner = b.substr(F.when(starts_low, 3).otherwise(1), size)
+    fixed = F.concat(
+        F.when(starts_low, _replacement_le()).otherwise(F.lit(b"")),
+        F.when(ends_high, inner.substr(F.lit(1), F.octet_length(inner) - 2)).otherwise(inner),
+        F.when(ends_high, _replacement_le()).otherwise(F.lit(b"")),
     )
+    return F.decode(fixed, "UTF-16LE")
 
 
-def recorded_statement(text: Column, start_offset: Column, end_offset: Column) -> Column:
-    """Statement cut from its batch by UTF-16 byte offsets, as the recorders do.
-
-    Starts at unit ``start/2`` and runs ``(end - start)/2 + 1`` units, where an
-    end of -1 or 0 stands for "end of batch" (twice the text length in
-    bytes).  The result is clipped to the text.
-    """
-    end_bytes = F.when(end_offset.isin(-1, 0), utf16_length(text) * 2).otherwise(end_offset)
-    n_units = idiv(end_bytes - start_offset, 2) + 1
-    return utf16_substring(text, idiv(start_offset, 2), n_units)
+def slice_units(b: Column, start_unit: Column, n_units: Column) -> Column:
+    """Bytes of ``n_units`` UTF-16 units from 0-based unit ``start_unit``,
+    clipped like a slice (past the end or a negative length: empty)."""
+    nbytes = (F.greatest(n_units, F.lit(0)) * 2).cast("int")
+    pos = (F.greatest(start_unit, F.lit(0)) * 2 + 1).cast("int")
+    return b.substr(pos, nbytes)
 
 
 def scrub_control_chars(col: Column) -> Column:
@@ -93,30 +75,60 @@ def scrub_control_chars(col: Column) -> Column:
     return F.regexp_replace(no_nul, "[\u0001-\u0008\u000b\u000c\u000e-\u001f]", "?")
 
 
-def active_statement(text: Column, stmt_start: Column, stmt_end: Column, cmd: Column) -> Column:
-    """The running statement and whether the whole batch was returned instead.
+def _tmp(df: DataFrame, prefix: str) -> list[str]:
+    return [c for c in df.columns if c.startswith(prefix)]
 
-    Returns a struct ``(statement, whole_batch)``.  Units ``s = start/2``
-    through ``e = end/2`` (or the text length for an end of -1 or 0) are cut
-    out; the whole batch is returned when the start is 0, the end overruns
-    the text, the cut falls inside a word, or the command is an index build.
-    Control characters are scrubbed either way.
+
+def add_recorded_statement(
+    df: DataFrame, text: str, start: str, end: str, out: str, max_units: int | None = None
+) -> DataFrame:
+    """Add the statement cut from its batch by UTF-16 byte offsets.
+
+    Starts at unit ``start/2`` and runs ``(end - start)/2 + 1`` units, where
+    an end of -1 or 0 stands for the end of the batch; clipped to the text
+    and then to ``max_units``.  NULL without text.  The text is encoded once
+    per row and each step is its own column, so no step is recomputed.
     """
-    n = utf16_length(text)
-    s = idiv(stmt_start, 2)
-    e = F.when(stmt_end.isin(-1, 0), n).otherwise(idiv(stmt_end, 2))
-    word = r"^[\p{L}\p{N}]$"
-    mid_word = F.regexp_like(utf16_unit_at(text, s - 1), F.lit(word)) & F.regexp_like(
-        utf16_unit_at(text, s), F.lit(word)
+    df = df.withColumn("_rs_b", utf16(F.col(text)))
+    df = df.withColumn("_rs_n", idiv(F.octet_length("_rs_b"), 2))
+    end_bytes = F.when(F.col(end).isin(-1, 0), F.col("_rs_n") * 2).otherwise(F.col(end))
+    n_units = idiv(end_bytes - F.col(start), 2) + 1
+    if max_units is not None:
+        n_units = F.least(n_units, F.lit(max_units))
+    df = df.withColumn("_rs_cut", slice_units(F.col("_rs_b"), idiv(F.col(start), 2), n_units))
+    df = df.withColumn(out, decode_utf16(F.col("_rs_cut")))
+    return df.drop(*_tmp(df, "_rs_"))
+
+
+def add_active_statement(
+    df: DataFrame, text: str, start: str, end: str, cmd: str, out: str = "statement", whole_out: str = "whole_batch"
+) -> DataFrame:
+    """Add the running statement and whether the whole batch was returned.
+
+    Units ``s = start/2`` through ``e = end/2`` (or the text length for an
+    end of -1 or 0) are cut out; the whole batch is returned when the start
+    is 0, the end overruns the text, the cut falls inside a word, or the
+    command is an index build.  Control characters are scrubbed either way.
+    """
+    t = F.col(text)
+    df = df.withColumn("_as_b", utf16(t))
+    df = df.withColumn("_as_n", idiv(F.octet_length("_as_b"), 2))
+    df = df.withColumn("_as_s", idiv(F.col(start), 2))
+    df = df.withColumn(
+        "_as_e", F.when(F.col(end).isin(-1, 0), F.col("_as_n")).otherwise(idiv(F.col(end), 2))
     )
-    has_text = text.isNotNull()
+    df = df.withColumn("_as_pair", slice_units(F.col("_as_b"), F.col("_as_s") - 1, F.lit(2)))
+    pair = decode_utf16(F.col("_as_pair"))
+    word = r"^[\p{L}\p{N}]{2}$"
+    mid_word = (F.col("_as_s") >= 1) & (F.col("_as_s") < F.col("_as_n")) & F.regexp_like(pair, F.lit(word))
+    has_text = t.isNotNull()
     whole = (
-        F.coalesce(stmt_start == 0, F.lit(False))
-        | F.coalesce(F.upper(F.trim(cmd)) == "CREATE INDEX", F.lit(False))
-        | (has_text & F.coalesce((e > n) | mid_word, F.lit(False)))
-    )
-    piece = F.when(whole, text).otherwise(utf16_substring(text, s, e - s + 1))
-    return F.struct(
-        scrub_control_chars(piece).alias("statement"),
-        whole.alias("whole_batch"),
+        F.coalesce(F.col(start) == 0, F.lit(False))
+        | F.coalesce(F.upper(F.trim(F.col(cmd))) == "CREATE INDEX", F.lit(False))
+        | (has_text & F.coalesce((F.col("_as_e") > F.col("_as_n")) | mid_word, F.lit(False)))
     )
+    df = df.withColumn(whole_out, whole)
+    cut = slice_units(F.col("_as_b"), F.col("_as_s"), F.col("_as_e") - F.col("_as_s") + 1)
+    df = df.withColumn("_as_piece", F.when(F.col(whole_out), t).otherwise(decode_utf16(cut)))
+    df = df.withColumn(out, scrub_control_chars(F.col("_as_piece")))
+    return df.drop(*_tmp(df, "_as_"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dbtrail.functions.chains import ancestor_pairs, blocker_chains
 from dbtrail.functions.resources import page_class, page_resource, parallel_node
 from dbtrail.functions.text import (
-    active_statement,
+    add_active_statement,
     idiv,
     is_zero_handle,
     norm_status,
@@ -212,10 +212,8 @@ def statement_text(processes: DataFrame, sql_text: DataFrame) -> DataFrame:
     """The statement each active session runs, cut from its batch text."""
     main = main_rows(processes).filter(~is_zero_handle(F.col("sql_handle")))
     j = main.join(_texts(sql_text), ["server", "sql_handle"], "left")
-    st = active_statement(F.col("text"), F.col("stmt_start"), F.col("stmt_end"), F.col("cmd"))
-    return j.select(*S, "session_id", "sql_handle", st.alias("_st")).select(
-        *S, "session_id", "sql_handle", "_st.statement", "_st.whole_batch"
-    )
+    j = add_active_statement(j, "text", "stmt_start", "stmt_end", "cmd")
+    return j.select(*S, "session_id", "sql_handle", "statement", "whole_batch")
 
 
 def wait_labels(processes: DataFrame, database_catalog: DataFrame) -> DataFrame:
@@ -317,14 +315,14 @@ def running_requests(processes: DataFrame, sql_text: DataFrame) -> DataFrame:
         .agg(F.countDistinct("ecid").cast("int").alias("threads"))
     )
     res = session_wait_resources(processes.join(req.select(*S, "session_id"), [*S, "session_id"], "left_semi"))
-    st = active_statement(F.col("text"), F.col("stmt_start"), F.col("stmt_end"), F.col("cmd"))
     j = (
         req.join(threads, [*S, "session_id"], "left")
         .join(res, [*S, "session_id"], "left")
         .join(_texts(sql_text).select("server", "sql_handle", "text"), ["server", "sql_handle"], "left")
         .withColumn("seconds", whole_seconds(F.col("last_batch"), F.col("snapshot_ts")))
-        .withColumn("statement", F.when(~is_zero_handle(F.col("sql_handle")), st.getField("statement")))
     )
+    j = add_active_statement(j, "text", "stmt_start", "stmt_end", "cmd")
+    j = j.withColumn("statement", F.when(~is_zero_handle(F.col("sql_handle")), F.col("statement")))
     is_waitfor = F.coalesce(F.upper(F.trim(F.col("cmd"))) == "WAITFOR", F.lit(False))
     w = Window.partitionBy(*S).orderBy(
         is_waitfor.asc(),

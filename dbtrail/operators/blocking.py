@@ -14,13 +14,7 @@ from pyspark.sql import functions as F
 
 from dbtrail.functions.chains import ancestor_pairs, blocker_chains
 from dbtrail.functions.resources import parse_lock_description
-from dbtrail.functions.text import (
-    norm_status,
-    recorded_statement,
-    rtrim_blanks,
-    utf16_length,
-    utf16_substring,
-)
+from dbtrail.functions.text import add_recorded_statement, norm_status, rtrim_blanks
 from dbtrail.operators.common import (
     S,
     blocker_of,
@@ -150,7 +144,9 @@ def blocking_capture(
         .join(dbs, ["server", "database_id"], "left")
         .join(texts, ["server", "sql_handle"], "left")
     )
-    statement = recorded_statement(F.col("text"), F.col("stmt_start"), F.col("stmt_end"))
+    out = add_recorded_statement(
+        out, "text", "stmt_start", "stmt_end", "sql_statement", RECORDED_STATEMENT_MAX
+    )
     return out.select(
         *S,
         "session_id",
@@ -164,18 +160,10 @@ def blocking_capture(
         "wait_time",
         "thread_count",
         (status != "sleeping").alias("has_running_request"),
-        _clip_utf16(statement).alias("sql_statement"),
+        "sql_statement",
     )
 
 
-def _clip_utf16(col):
-    """Clip to the recorder's limit in UTF-16 units (not code points)."""
-    return F.when(
-        utf16_length(col) > RECORDED_STATEMENT_MAX,
-        utf16_substring(col, F.lit(0), F.lit(RECORDED_STATEMENT_MAX)),
-    ).otherwise(col)
-
-
 def wait_resource_list(processes: DataFrame) -> DataFrame:
     """Per session, the resources its threads wait on as ``(a),(b)``, without
     parallel-exchange and dataset-parent entries."""
