@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dbtrail.functions.chains import ancestor_pairs, blocker_chains
+from dbtrail.functions.chains import ancestor_pairs, blocker_walks
 from dbtrail.functions.resources import page_class, page_resource, parallel_node
 from dbtrail.functions.text import (
     add_active_statement,
@@ -145,7 +145,7 @@ def include_blockers(processes: DataFrame, selected: DataFrame | None = None) ->
     edges = main.filter(is_blocked(F.col("session_id"), F.col("blocked"))).select(
         *S, "session_id", F.col("blocked").alias("blocker")
     )
-    chains = blocker_chains(edges, S).join(selected, [*S, "session_id"], "left_semi")
+    chains = blocker_walks(edges, S).join(selected, [*S, "session_id"], "left_semi")
     blockers = ancestor_pairs(chains, S).select(*S, F.col("ancestor").alias("session_id"))
     members = selected.unionByName(blockers).distinct().join(
         main.select(*S, "session_id"), [*S, "session_id"], "left_semi"

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dbtrail.functions.chains import ancestor_pairs, blocker_chains
+from dbtrail.functions.chains import ancestor_pairs, blocker_walks
 from dbtrail.functions.resources import parse_lock_description
 from dbtrail.functions.text import add_recorded_statement, norm_status, rtrim_blanks
 from dbtrail.operators.common import (
@@ -49,12 +49,13 @@ def blocked_session_counts(processes: DataFrame) -> DataFrame:
     or through chains.  Cycle members count each other but never themselves;
     sessions blocking nobody get 0."""
     main = main_rows(processes).select(*S, "session_id", "blocked")
-    pairs = ancestor_pairs(blocker_chains(_edges(main), S), S)
+    pairs = ancestor_pairs(blocker_walks(_edges(main), S), S)
     counts = pairs.groupBy(*S, F.col("ancestor").alias("session_id")).agg(
         F.count(F.lit(1)).cast("int").alias("blocked_session_count")
     )
     return (
         main.select(*S, "session_id")
+        .distinct()
         .join(counts, [*S, "session_id"], "left")
         .select(*S, "session_id", F.coalesce("blocked_session_count", F.lit(0)).alias("blocked_session_count"))
     )
@@ -227,11 +228,8 @@ def chain_members(history: DataFrame, start=None, end=None) -> DataFrame:
     edges = chosen.filter(is_blocked(F.col("session_id"), F.col("blocker_session_id"))).select(
         *S, "session_id", F.col("blocker_session_id").alias("blocker")
     )
-    chains = blocker_chains(edges, S).select(
-        *S,
-        "session_id",
-        F.element_at("chain", -1).alias("root_session_id"),
-        F.size("chain").alias("depth"),
+    chains = ancestor_pairs(blocker_walks(edges, S), S).select(
+        *S, "session_id", F.col("ancestor").alias("root_session_id"), "depth"
     )
     roots = chosen.filter(
         F.col("blocker_session_id").isNull() | (F.col("blocker_session_id") == 0)

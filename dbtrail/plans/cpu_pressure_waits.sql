@@ -9,13 +9,13 @@ t AS (SELECT a.server, a.wait_type, a.rk, a.wait_time_ms, a.signal_wait_time_ms,
              coalesce(sum(b.wait_time_ms) FILTER (WHERE b.rk < a.rk), 0) AS before
       FROM r a JOIN r b ON a.server = b.server GROUP BY ALL)
 SELECT server, wait_type, CAST(rk AS INTEGER) AS rank,
-       round(CAST(wait_time_ms AS DECIMAL(38, 6)) / 1000, 2)::DECIMAL(16, 2) AS wait_s,
-       round(CAST(wait_time_ms - signal_wait_time_ms AS DECIMAL(38, 6)) / 1000, 2)::DECIMAL(16, 2) AS resource_s,
-       round(CAST(signal_wait_time_ms AS DECIMAL(38, 6)) / 1000, 2)::DECIMAL(16, 2) AS signal_s,
+       CAST((wait_time_ms * 200 + 1000) // 2000 AS DECIMAL(38, 0)) * 0.01::DECIMAL(3, 2) AS wait_s,
+       CAST(((wait_time_ms - signal_wait_time_ms) * 200 + 1000) // 2000 AS DECIMAL(38, 0)) * 0.01::DECIMAL(3, 2) AS resource_s,
+       CAST((signal_wait_time_ms * 200 + 1000) // 2000 AS DECIMAL(38, 0)) * 0.01::DECIMAL(3, 2) AS signal_s,
        waiting_tasks_count AS waiting_tasks,
-       round(CAST(100 * wait_time_ms AS DECIMAL(38, 10)) / total, 2)::DECIMAL(5, 2) AS pct,
-       round(CAST(100 * (before + wait_time_ms) AS DECIMAL(38, 10)) / total, 2)::DECIMAL(5, 2) AS running_pct,
-       CASE WHEN waiting_tasks_count = 0 THEN 0 ELSE round(CAST(wait_time_ms AS DECIMAL(38, 12)) / (waiting_tasks_count * 1000), 4) END::DECIMAL(16, 4) AS avg_wait_s,
-       CASE WHEN waiting_tasks_count = 0 THEN 0 ELSE round(CAST(wait_time_ms - signal_wait_time_ms AS DECIMAL(38, 12)) / (waiting_tasks_count * 1000), 4) END::DECIMAL(16, 4) AS avg_res_s,
-       CASE WHEN waiting_tasks_count = 0 THEN 0 ELSE round(CAST(signal_wait_time_ms AS DECIMAL(38, 12)) / (waiting_tasks_count * 1000), 4) END::DECIMAL(16, 4) AS avg_sig_s
+       CAST((wait_time_ms * 20000 + total) // (2 * total) AS DECIMAL(38, 0)) * 0.01::DECIMAL(3, 2) AS pct,
+       CAST(((before + wait_time_ms) * 20000 + total) // (2 * total) AS DECIMAL(38, 0)) * 0.01::DECIMAL(3, 2) AS running_pct,
+       CASE WHEN waiting_tasks_count = 0 THEN 0 ELSE CAST((wait_time_ms * 20000 + waiting_tasks_count * 1000) // (waiting_tasks_count * 2000) AS DECIMAL(38, 0)) * 0.0001::DECIMAL(5, 4) END AS avg_wait_s,
+       CASE WHEN waiting_tasks_count = 0 THEN 0 ELSE CAST(((wait_time_ms - signal_wait_time_ms) * 20000 + waiting_tasks_count * 1000) // (waiting_tasks_count * 2000) AS DECIMAL(38, 0)) * 0.0001::DECIMAL(5, 4) END AS avg_res_s,
+       CASE WHEN waiting_tasks_count = 0 THEN 0 ELSE CAST((signal_wait_time_ms * 20000 + waiting_tasks_count * 1000) // (waiting_tasks_count * 2000) AS DECIMAL(38, 0)) * 0.0001::DECIMAL(5, 4) END AS avg_sig_s
 FROM t WHERE 100 * before < 95 * total

@@ -1,4 +1,7 @@
--- Mean outcome duration per job, seconds to two decimals.
+-- Mean outcome duration per job in seconds, rounded half up to two decimals.
+WITH o AS (SELECT server, job_id,
+                  (run_duration // 10000) * 3600 + (run_duration % 10000 // 100) * 60 + run_duration % 100 AS secs
+           FROM job_history WHERE step_id = 0)
 SELECT server, job_id, count(*) AS runs,
-       round(avg(CAST((run_duration // 10000) * 3600 + (run_duration % 10000 // 100) * 60 + run_duration % 100 AS DECIMAL(38, 10))), 2)::DECIMAL(18, 2) AS avg_duration_s
-FROM job_history WHERE step_id = 0 GROUP BY ALL
+       CAST((sum(secs) * 200 + count(*)) // (2 * count(*)) AS DECIMAL(38, 0)) * 0.01::DECIMAL(3, 2) AS avg_duration_s
+FROM o GROUP BY ALL

@@ -12,7 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 DATE_COL = "snapshot_date"
@@ -60,12 +60,19 @@ def append_history(spark: SparkSession, df: DataFrame, path: str, keys: list[str
     """Append ``df`` to the history at ``path``, skipping stored keys.
 
     Keys compare NULL equal to NULL.  Repeated keys inside the batch are
-    reduced to one row.  Only the dates the batch touches are read back for
+    reduced to the row that comes first in the batch.  Only the dates the batch touches are read back for
     the check (partition pruning), and the write adds files under those
     dates only, so a retried or replayed batch changes nothing.  Returns the
     number of rows written.
     """
-    batch = with_snapshot_date(df).dropDuplicates(keys)
+    order = Window.partitionBy(*keys).orderBy("_seq")
+    batch = (
+        with_snapshot_date(df)
+        .withColumn("_seq", F.monotonically_increasing_id())
+        .withColumn("_first", F.row_number().over(order))
+        .filter(F.col("_first") == 1)
+        .drop("_seq", "_first")
+    )
     stored = read_history(spark, path)
     if stored is not None:
         dates = [r[0] for r in batch.select(DATE_COL).distinct().collect()]
