@@ -11,7 +11,7 @@ partitioned by that key or a finer one, so it runs inside that partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dbtrail.functions.chains import ancestor_pairs, blocker_walks
@@ -108,20 +108,62 @@ def request_top_wait(processes: DataFrame) -> DataFrame:
     return t.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-def session_filter(processes: DataFrame) -> DataFrame:
+def _pattern_match(col: Column, value) -> Column:
+    return F.lower(col).like(str(value).lower())
+
+
+def session_filter(
+    processes: DataFrame,
+    include: dict | None = None,
+    exclude: dict | None = None,
+    show_sleeping: int = 1,
+    show_system: bool = False,
+    database_catalog: DataFrame | None = None,
+    exclude_agent_jobs: bool = True,
+) -> DataFrame:
     """User sessions for the activity report.
 
-    System sessions (no host process) are dropped, sleeping sessions are
-    kept only with an open transaction, and agent job sessions are dropped.
+    By default system sessions (no host process) are dropped, sleeping
+    sessions are kept only with an open transaction (``show_sleeping`` 0:
+    none, 1: with an open transaction, 2: all) and agent job sessions are
+    dropped.  ``include`` and ``exclude`` map one of ``session_id``,
+    ``program``, ``login``, ``host`` or ``database`` (the last needs
+    ``database_catalog``) to an id or a case-insensitive LIKE pattern; a row
+    whose attribute is NULL is never removed by ``exclude``.
     """
     main = main_rows(processes)
+    if database_catalog is not None and any(
+        "database" in (f or {}) for f in (include, exclude)
+    ):
+        names = database_catalog.select("server", "database_id", F.col("name").alias("_db_name")).dropDuplicates(
+            ["server", "database_id"]
+        )
+        main = main.join(names, ["server", "database_id"], "left")
     status = norm_status(F.col("status"))
     program = F.col("program_name")
-    keep = (
-        F.col("host_process").isNotNull()
-        & ((status != "sleeping") | (F.col("open_tran") > 0))
-        & (program.isNull() | ~F.lower(program).startswith(AGENT_PROGRAM_PREFIX))
-    )
+    sleeping = status == "sleeping"
+    keep = F.lit(True) if show_system else F.col("host_process").isNotNull()
+    if show_sleeping == 0:
+        keep = keep & ~sleeping
+    elif show_sleeping == 1:
+        keep = keep & (~sleeping | (F.col("open_tran") > 0))
+    if exclude_agent_jobs:
+        keep = keep & (program.isNull() | ~F.lower(program).startswith(AGENT_PROGRAM_PREFIX))
+    attrs = {
+        "program": program,
+        "login": F.col("login_name"),
+        "host": F.col("host_name"),
+        "database": F.col("_db_name"),
+    }
+    for flt, positive in ((include, True), (exclude, False)):
+        for kind, value in (flt or {}).items():
+            if kind == "session_id":
+                cond = F.col("session_id") == int(value)
+            elif kind in attrs:
+                cond = _pattern_match(attrs[kind], value)
+            else:
+                raise ValueError(f"unknown filter {kind!r}")
+            keep = keep & (F.coalesce(cond, F.lit(False)) if positive else ~F.coalesce(cond, F.lit(False)))
     return main.filter(keep).select(
         *S,
         "session_id",

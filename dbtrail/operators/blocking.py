@@ -373,3 +373,54 @@ def blocking_alerts(
         (F.col("blocked") >= point).alias("point_alert"),
         F.coalesce("continuous_alert", F.lit(False)).alias("continuous_alert"),
     )
+
+
+def blocking_report(history: DataFrame, database_catalog: DataFrame, start=None, end=None) -> DataFrame:
+    """Readable report per blocked session and sample: its blocker and root,
+    the wait resource resolved to lock kind, database, object, heap or
+    index, file and page, the label ``database.object`` style resource,
+    both statements and the wait."""
+    chosen = _chosen_rows(_history(history, start, end))
+    members = chain_members(history, start, end)
+    blocked = chosen.select(
+        *S,
+        "session_id",
+        F.col("blocker_session_id"),
+        "wait_type",
+        F.col("login_name").alias("login_name"),
+        F.col("program_name").alias("program_name"),
+    )
+    parsed = members.select("*", *parse_lock_description(F.col("wait_resources")))
+    dbs = database_catalog.select(
+        "server", F.col("database_id").alias("dbid"), F.col("name").alias("resource_database")
+    ).dropDuplicates(["server", "dbid"])
+    out = parsed.join(blocked, [*S, "session_id"]).join(dbs, ["server", "dbid"], "left")
+    label = (
+        F.when(F.col("dbid") == 2, F.lit("tempdb"))
+        .when(F.col("object_id").isNotNull(), F.concat_ws(".", F.col("resource_database"), F.col("object_id").cast("string")))
+        .when(F.col("hobt_id").isNotNull(), F.concat_ws(".", F.col("resource_database"), F.concat(F.lit("hobt:"), F.col("hobt_id").cast("string"))))
+        .when(F.col("page_id").isNotNull(), F.concat_ws(":", F.col("resource_database"), F.col("file_id").cast("string"), F.col("page_id").cast("string")))
+        .when(F.col("subresource").isNotNull(), F.concat(F.lit("["), F.col("subresource"), F.lit("]")))
+        .otherwise(F.lit("n/a"))
+    )
+    return out.select(
+        *S,
+        "session_id",
+        "blocker_session_id",
+        "root_session_id",
+        "depth",
+        "login_name",
+        "program_name",
+        "wait_type",
+        "wait_time",
+        "lock_kind",
+        F.coalesce(F.col("resource_database"), F.col("database_name")).alias("database_name"),
+        "object_id",
+        "hobt_id",
+        "file_id",
+        "page_id",
+        "subresource",
+        label.alias("resource"),
+        F.coalesce(F.col("sql_statement"), F.lit("")).alias("sql_statement"),
+        F.coalesce(F.col("root_statement"), F.lit("")).alias("root_statement"),
+    )

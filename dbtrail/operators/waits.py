@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dbtrail.functions.numeric import ratio_half_up
+from dbtrail.functions.resources import page_resource
 from dbtrail.operators.activity import snapshot_sequence
 from dbtrail.operators.common import S, distinct_by_snapshot
 
@@ -187,3 +188,44 @@ def wait_trend_daily(wait_stats: DataFrame) -> DataFrame:
     )
     day_total = F.sum("wait_ms").over(Window.partitionBy("server", "day"))
     return g.withColumn("share", F.try_divide(F.col("wait_ms").cast("double"), day_total.cast("double")))
+
+
+def io_stalls(processes: DataFrame, database_catalog: DataFrame) -> DataFrame:
+    """Sampled I/O stall per database file, worst first.
+
+    Page-I/O latch waits name their page as ``db:file:page``; shared waits
+    are reads and exclusive or update waits are writes.  Per file: number of
+    sampled waits and their summed and mean (to one decimal) wait time for
+    reads, writes and both.
+    """
+    rows = distinct_by_snapshot(processes.filter(F.col("wait_type").startswith("PAGEIOLATCH_")))
+    rows = rows.withColumn("_p", page_resource(F.col("wait_resource"))).filter(F.col("_p").isNotNull())
+    is_read = F.col("wait_type") == "PAGEIOLATCH_SH"
+    g = rows.groupBy("server", F.col("_p.db").alias("database_id"), F.col("_p.file").alias("file_id")).agg(
+        F.count(F.when(is_read, 1)).alias("reads"),
+        F.sum(F.when(is_read, F.col("wait_time")).otherwise(0)).alias("read_stall_ms"),
+        F.count(F.when(~is_read, 1)).alias("writes"),
+        F.sum(F.when(~is_read, F.col("wait_time")).otherwise(0)).alias("write_stall_ms"),
+    )
+    dbs = database_catalog.select("server", "database_id", F.col("name").alias("database_name")).dropDuplicates(
+        ["server", "database_id"]
+    )
+    total = F.col("read_stall_ms") + F.col("write_stall_ms")
+    return (
+        g.join(dbs, ["server", "database_id"], "left")
+        .select(
+            "server",
+            "database_id",
+            "database_name",
+            "file_id",
+            "reads",
+            "read_stall_ms",
+            ratio_half_up(F.col("read_stall_ms"), F.col("reads") + 1, 1, 20).alias("avg_read_stall_ms"),
+            "writes",
+            "write_stall_ms",
+            ratio_half_up(F.col("write_stall_ms"), F.col("writes") + 1, 1, 20).alias("avg_write_stall_ms"),
+            total.alias("io_stall_ms"),
+            ratio_half_up(total, F.col("reads") + F.col("writes") + 1, 1, 20).alias("avg_io_stall_ms"),
+        )
+        .orderBy(F.col("avg_io_stall_ms").desc(), "server", "database_id", "file_id")
+    )
