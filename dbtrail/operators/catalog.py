@@ -167,9 +167,11 @@ def login_sid_drift(logins: DataFrame, server_pairs: DataFrame) -> DataFrame:
     """Logins of each source server that are missing on its target server
     or present there under a different SID."""
     src = logins.select(F.col("server").alias("source_server"), "login_name", F.col("sid").alias("source_sid"))
-    tgt = logins.select(F.col("server").alias("target_server"), "login_name", F.col("sid").alias("target_sid"))
+    tgt = logins.select(
+        F.col("server").alias("target_server"), "login_name", F.col("sid").alias("target_sid"), F.lit(True).alias("_present")
+    )
     j = server_pairs.join(src, "source_server").join(tgt, ["target_server", "login_name"], "left")
-    issue = F.when(F.col("target_sid").isNull(), "missing on target").when(
+    issue = F.when(F.col("_present").isNull(), "missing on target").when(
         ~F.col("source_sid").eqNullSafe(F.col("target_sid")), "different sid"
     )
     return j.withColumn("issue", issue).filter(F.col("issue").isNotNull()).select(

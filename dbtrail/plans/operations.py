@@ -59,3 +59,7 @@ def deadlock_events(spark: SparkSession, root: str, tz: str = events.DEFAULT_TZ)
 
 def failover_history(spark: SparkSession, root: str, tz: str = events.DEFAULT_TZ) -> DataFrame:
     return events.failover_history(read_table(spark, root, "event_log"), tz)
+
+
+def replica_roles(spark: SparkSession, root: str) -> DataFrame:
+    return events.replica_roles(read_table(spark, root, "event_log"))
