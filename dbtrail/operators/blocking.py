@@ -44,19 +44,31 @@ def _edges(main: DataFrame) -> DataFrame:
     )
 
 
+def _named_blockers(main: DataFrame) -> DataFrame:
+    """Add ``_named``: the sessions named as blocker by another main row of
+    the same snapshot.  A window over the snapshot key runs inside the
+    existing partitioning, instead of a self-join that would shuffle again;
+    the set is bounded by the sessions of one snapshot."""
+    blocker = F.when(is_blocked(F.col("session_id"), F.col("blocked")), F.col("blocked"))
+    return main.withColumn("_named", F.collect_set(blocker).over(Window.partitionBy(*S)))
+
+
+def _counts(main: DataFrame) -> DataFrame:
+    pairs = ancestor_pairs(blocker_walks(_edges(main), S), S)
+    return pairs.groupBy(*S, F.col("ancestor").alias("session_id")).agg(
+        F.count(F.lit(1)).cast("int").alias("blocked_session_count")
+    )
+
+
 def blocked_session_counts(processes: DataFrame) -> DataFrame:
     """Per session and snapshot, how many other sessions it blocks, directly
     or through chains.  Cycle members count each other but never themselves;
     sessions blocking nobody get 0."""
     main = main_rows(processes).select(*S, "session_id", "blocked")
-    pairs = ancestor_pairs(blocker_walks(_edges(main), S), S)
-    counts = pairs.groupBy(*S, F.col("ancestor").alias("session_id")).agg(
-        F.count(F.lit(1)).cast("int").alias("blocked_session_count")
-    )
     return (
         main.select(*S, "session_id")
         .distinct()
-        .join(counts, [*S, "session_id"], "left")
+        .join(_counts(main), [*S, "session_id"], "left")
         .select(*S, "session_id", F.coalesce("blocked_session_count", F.lit(0)).alias("blocked_session_count"))
     )
 
@@ -64,11 +76,12 @@ def blocked_session_counts(processes: DataFrame) -> DataFrame:
 def fleet_top_blockers(processes: DataFrame) -> DataFrame:
     """Sessions that block at least one other, ranked across the whole fleet
     by how many sessions they block (ties share a rank)."""
-    counts = blocked_session_counts(processes).filter(F.col("blocked_session_count") > 0)
-    who = main_rows(processes).select(
-        *S, "session_id", "login_name", rtrim_blanks(F.col("program_name")).alias("program_name")
+    main = main_rows(processes).select(*S, "session_id", "blocked", "login_name", "program_name")
+    who = main.groupBy(*S, "session_id").agg(
+        F.min("login_name").alias("login_name"), F.min(rtrim_blanks(F.col("program_name"))).alias("program_name")
     )
-    ranked = dense_rank_global(counts.join(who, [*S, "session_id"], "left"), "blocked_session_count")
+    counts = _counts(main).join(who, [*S, "session_id"])
+    ranked = dense_rank_global(counts, "blocked_session_count")
     return ranked.select(
         *S, "session_id", "blocked_session_count", "login_name", "program_name", "rank"
     )
@@ -76,14 +89,13 @@ def fleet_top_blockers(processes: DataFrame) -> DataFrame:
 
 def root_blockers(processes: DataFrame) -> DataFrame:
     """Sessions that block others and are not blocked, with a diagnosis."""
-    main = main_rows(processes)
-    named = _edges(main).groupBy(*S, F.col("blocker").alias("session_id")).agg(
-        F.count(F.lit(1)).cast("int").alias("blocked_direct")
+    main = _named_blockers(main_rows(processes))
+    direct = _edges(main).groupBy(*S, F.col("blocker").alias("session_id")).agg(
+        F.countDistinct("session_id").cast("int").alias("blocked_direct")
     )
     status = norm_status(F.col("status"))
-    roots = main.filter(~is_blocked(F.col("session_id"), F.col("blocked"))).join(
-        named, [*S, "session_id"]
-    )
+    roots = main.filter(~is_blocked(F.col("session_id"), F.col("blocked")) & F.array_contains("_named", F.col("session_id")))
+    roots = roots.join(direct, [*S, "session_id"])
     diagnosis = (
         F.when(status == "sleeping", "no request")
         .when(F.col("wait_type").isNotNull(), "waiting")
@@ -106,10 +118,10 @@ def root_blockers(processes: DataFrame) -> DataFrame:
 def blocker_frequency(processes: DataFrame) -> DataFrame:
     """Rows involved in blocking per command, most frequent first.  A NULL
     command forms its own group and shows 0, as ``count(cmd)`` does."""
-    main = main_rows(processes)
-    named = _edges(main).select(*S, F.col("blocker").alias("session_id")).distinct()
-    blocked = main.filter(is_blocked(F.col("session_id"), F.col("blocked")))
-    involved = blocked.unionByName(main.join(named, [*S, "session_id"], "left_semi")).distinct()
+    main = _named_blockers(main_rows(processes))
+    involved = main.filter(
+        is_blocked(F.col("session_id"), F.col("blocked")) | F.array_contains("_named", F.col("session_id"))
+    )
     return (
         involved.groupBy("cmd")
         .agg(F.count("cmd").alias("recorded"))
@@ -121,30 +133,23 @@ def blocking_capture(
     processes: DataFrame, sql_text: DataFrame, database_catalog: DataFrame
 ) -> DataFrame:
     """Blocking-history rows for every snapshot: each session that blocks or
-    is blocked, with its running statement cut to the recorder's limit."""
-    main = main_rows(processes).withColumn(
-        "blocker", blocker_of(F.col("session_id"), F.col("blocked"))
+    is blocked, with its running statement cut to the recorder's limit.
+
+    All thread rows are de-duplicated under one partitioning by snapshot;
+    the thread count and the set of named blockers are windows inside it."""
+    rows = distinct_by_snapshot(processes).withColumn(
+        "thread_count", F.size(F.collect_set("ecid").over(Window.partitionBy(*S, "session_id"))).cast("int")
     )
-    named = main.filter(F.col("blocker") > 0).select(*S, F.col("blocker").alias("session_id")).distinct()
-    involved = main.filter(F.col("blocker") > 0).unionByName(
-        main.join(named, [*S, "session_id"], "left_semi")
-    ).distinct()
-    threads = (
-        processes.select(*S, "session_id", "ecid")
-        .join(involved.select(*S, "session_id"), [*S, "session_id"], "left_semi")
-        .groupBy(*S, "session_id")
-        .agg(F.countDistinct("ecid").cast("int").alias("thread_count"))
+    main = _named_blockers(rows.filter(F.col("ecid") == 0)).withColumn(
+        "blocker", blocker_of(F.col("session_id"), F.col("blocked"))
     )
+    involved = main.filter((F.col("blocker") > 0) | F.array_contains("_named", F.col("session_id")))
     dbs = database_catalog.select(
         "server", F.col("database_id"), F.col("name").alias("database_name")
     ).dropDuplicates(["server", "database_id"])
     texts = sql_text.select("server", "sql_handle", "text").dropDuplicates(["server", "sql_handle"])
     status = norm_status(F.col("status"))
-    out = (
-        involved.join(threads, [*S, "session_id"], "left")
-        .join(dbs, ["server", "database_id"], "left")
-        .join(texts, ["server", "sql_handle"], "left")
-    )
+    out = involved.join(dbs, ["server", "database_id"], "left").join(texts, ["server", "sql_handle"], "left")
     out = add_recorded_statement(
         out, "text", "stmt_start", "stmt_end", "sql_statement", RECORDED_STATEMENT_MAX
     )
