@@ -344,24 +344,27 @@ def session_wait_resources(processes: DataFrame, exclude_prefixes=("exchangeEven
 
 def running_requests(processes: DataFrame, sql_text: DataFrame) -> DataFrame:
     """Requests of running user sessions: threads, elapsed seconds, statement
-    and waited-on resources, long parallel work first and WAITFOR last."""
-    main = main_rows(processes)
-    status = norm_status(F.col("status"))
-    req = main.filter(
-        (F.col("session_id") >= FIRST_USER_SESSION) & ~status.isin("sleeping", "background")
+    and waited-on resources, long parallel work first and WAITFOR last.
+
+    Thread counts and resource lists are windows over the session inside the
+    one partitioning by snapshot, so the thread rows are shuffled once."""
+    rows = distinct_by_snapshot(processes)
+    per_session = Window.partitionBy(*S, "session_id")
+    res = F.when(
+        (F.col("wait_resource") != "") & ~F.col("wait_resource").startswith("exchangeEvent"),
+        F.concat(F.lit("("), F.col("wait_resource"), F.lit(")")),
+    )
+    rows = rows.withColumn("threads", F.size(F.collect_set("ecid").over(per_session)).cast("int")).withColumn(
+        "_res", F.array_sort(F.collect_set(res).over(per_session))
     )
-    threads = (
-        processes.select(*S, "session_id", "ecid")
-        .join(req.select(*S, "session_id"), [*S, "session_id"], "left_semi")
-        .groupBy(*S, "session_id")
-        .agg(F.countDistinct("ecid").cast("int").alias("threads"))
+    status = norm_status(F.col("status"))
+    req = rows.filter(
+        (F.col("ecid") == 0) & (F.col("session_id") >= FIRST_USER_SESSION) & ~status.isin("sleeping", "background")
     )
-    res = session_wait_resources(processes.join(req.select(*S, "session_id"), [*S, "session_id"], "left_semi"))
     j = (
-        req.join(threads, [*S, "session_id"], "left")
-        .join(res, [*S, "session_id"], "left")
-        .join(_texts(sql_text).select("server", "sql_handle", "text"), ["server", "sql_handle"], "left")
+        req.join(_texts(sql_text).select("server", "sql_handle", "text"), ["server", "sql_handle"], "left")
         .withColumn("seconds", whole_seconds(F.col("last_batch"), F.col("snapshot_ts")))
+        .withColumn("wait_resources", F.when(F.size("_res") > 0, F.array_join("_res", ",")))
     )
     j = add_active_statement(j, "text", "stmt_start", "stmt_end", "cmd")
     j = j.withColumn("statement", F.when(~is_zero_handle(F.col("sql_handle")), F.col("statement")))

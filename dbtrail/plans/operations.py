@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dbtrail.operators import backups, events, jobs
 from dbtrail.sources.telemetry import read_table
 
-# Reference instant of the week's reports: the end of the collection week.
+# Instant the week's reports are computed for: the end of the collection week.
 AS_OF = "2026-03-09 00:00:00"
 
 

@@ -1,4 +1,4 @@
-"""Statement slicing by UTF-16 byte offsets equals a Python reference."""
+"""Statement slicing by UTF-16 byte offsets equals the same slicing done in Python."""
 
 from pyspark.sql import functions as F
 
