@@ -112,33 +112,15 @@ def _pattern_match(col: Column, value) -> Column:
     return F.lower(col).like(str(value).lower())
 
 
-def session_filter(
-    processes: DataFrame,
+def session_keep(
     include: dict | None = None,
     exclude: dict | None = None,
     show_sleeping: int = 1,
     show_system: bool = False,
-    database_catalog: DataFrame | None = None,
     exclude_agent_jobs: bool = True,
-) -> DataFrame:
-    """User sessions for the activity report.
-
-    By default system sessions (no host process) are dropped, sleeping
-    sessions are kept only with an open transaction (``show_sleeping`` 0:
-    none, 1: with an open transaction, 2: all) and agent job sessions are
-    dropped.  ``include`` and ``exclude`` map one of ``session_id``,
-    ``program``, ``login``, ``host`` or ``database`` (the last needs
-    ``database_catalog``) to an id or a case-insensitive LIKE pattern; a row
-    whose attribute is NULL is never removed by ``exclude``.
-    """
-    main = main_rows(processes)
-    if database_catalog is not None and any(
-        "database" in (f or {}) for f in (include, exclude)
-    ):
-        names = database_catalog.select("server", "database_id", F.col("name").alias("_db_name")).dropDuplicates(
-            ["server", "database_id"]
-        )
-        main = main.join(names, ["server", "database_id"], "left")
+) -> Column:
+    """Row filter of :func:`session_filter` over main rows (with ``_db_name``
+    when a filter names a database)."""
     status = norm_status(F.col("status"))
     program = F.col("program_name")
     sleeping = status == "sleeping"
@@ -164,13 +146,50 @@ def session_filter(
             else:
                 raise ValueError(f"unknown filter {kind!r}")
             keep = keep & (F.coalesce(cond, F.lit(False)) if positive else ~F.coalesce(cond, F.lit(False)))
+    return keep
+
+
+def needs_database_names(include: dict | None, exclude: dict | None) -> bool:
+    return any("database" in (f or {}) for f in (include, exclude))
+
+
+def with_database_names(main: DataFrame, database_catalog: DataFrame) -> DataFrame:
+    names = database_catalog.select("server", "database_id", F.col("name").alias("_db_name")).dropDuplicates(
+        ["server", "database_id"]
+    )
+    return main.join(names, ["server", "database_id"], "left")
+
+
+def session_filter(
+    processes: DataFrame,
+    include: dict | None = None,
+    exclude: dict | None = None,
+    show_sleeping: int = 1,
+    show_system: bool = False,
+    database_catalog: DataFrame | None = None,
+    exclude_agent_jobs: bool = True,
+) -> DataFrame:
+    """User sessions for the activity report.
+
+    By default system sessions (no host process) are dropped, sleeping
+    sessions are kept only with an open transaction (``show_sleeping`` 0:
+    none, 1: with an open transaction, 2: all) and agent job sessions are
+    dropped.  ``include`` and ``exclude`` map one of ``session_id``,
+    ``program``, ``login``, ``host`` or ``database`` (the last needs
+    ``database_catalog``) to an id or a case-insensitive LIKE pattern; a row
+    whose attribute is NULL is never removed by ``exclude``.
+    """
+    main = main_rows(processes)
+    if database_catalog is not None and needs_database_names(include, exclude):
+        main = with_database_names(main, database_catalog)
+    keep = session_keep(include, exclude, show_sleeping, show_system, exclude_agent_jobs)
     return main.filter(keep).select(
         *S,
         "session_id",
         "request_id",
-        status.alias("status"),
+        norm_status(F.col("status")).alias("status"),
         "login_name",
-        rtrim_blanks(program).alias("program_name"),
+        rtrim_blanks(F.col("program_name")).alias("program_name"),
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dbtrail.functions.text import add_active_statement, idiv, is_zero_handle, norm_status, rtrim_blanks
 from dbtrail.operators import activity as act
-from dbtrail.operators.blocking import blocked_session_counts
+from dbtrail.functions.chains import ancestor_pairs, blocker_walks
 from dbtrail.operators.common import S, distinct_by_snapshot, is_blocked, main_rows
 from dbtrail.operators.locks import lock_resource
 
@@ -173,6 +173,40 @@ def _sort_key(name: str) -> Column:
     return c.asc_nulls_last() if SORT_KEYS[name] == "asc" else c.desc_nulls_last()
 
 
+def session_frame(processes: DataFrame) -> DataFrame:
+    """One row per session and snapshot with the facts every report needs,
+    from a single shuffle of the thread rows.
+
+    After de-duplication under the snapshot partitioning, the task count
+    (per session) and the representative wait (per request: lock waits,
+    then the longest, then the highest blocker) are windows inside that
+    partitioning, and one main row per session is kept in a fixed order.
+    """
+    rows = distinct_by_snapshot(processes)
+    blank = F.coalesce((F.col("wait_type") == "CXPACKET") | F.coalesce(F.col("wait_time") == 0, F.lit(True)), F.lit(False))
+    rows = rows.select(
+        "*",
+        F.when(blank, F.lit(None).cast("string")).otherwise(F.col("wait_type")).alias("_wt"),
+        F.when(blank, F.lit(None).cast("string")).otherwise(F.col("wait_resource")).alias("_wr"),
+        F.when(blank, F.lit(0).cast("bigint")).otherwise(F.col("wait_time")).alias("_wtime"),
+        F.when(F.col("blocked") == F.col("session_id"), F.lit(0)).otherwise(F.col("blocked")).alias("_blk"),
+    )
+    per_session = Window.partitionBy(*SESSION)
+    ranked = Window.partitionBy(*SESSION, "request_id").orderBy(
+        F.coalesce(F.col("_wt").startswith("LCK_"), F.lit(False)).desc(),
+        F.col("_wtime").desc_nulls_last(),
+        F.col("_blk").desc_nulls_last(),
+        F.col("_wt").asc_nulls_last(),
+        F.col("_wr").asc_nulls_last(),
+    ).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    top = F.first(F.struct(F.col("_wt").alias("wait_type"), F.col("_wtime").alias("wait_time"), F.col("_blk").alias("blocker"))).over(ranked)
+    rows = rows.withColumn("tasks", F.size(F.collect_set("ecid").over(per_session)).cast("int")).withColumn("_top", top)
+    main = rows.filter(F.col("ecid") == 0).drop("_wt", "_wr", "_wtime", "_blk")
+    order = [F.col(c).asc_nulls_last() for c in processes.columns if c not in SESSION]
+    main = main.withColumn("_rn", F.row_number().over(Window.partitionBy(*SESSION).orderBy(*order)))
+    return main.filter(F.col("_rn") == 1).drop("_rn")
+
+
 def activity_report(
     processes: DataFrame,
     sql_text: DataFrame,
@@ -193,29 +227,70 @@ def activity_report(
     blocker, statement, blocking count and resources; filtered, sorted and
     formatted by the switches.  ``include`` / ``exclude`` map one of
     ``session_id``, ``program``, ``login``, ``host``, ``database`` to a value
-    (an id, or a SQL LIKE pattern matched case-insensitively)."""
+    (an id, or a SQL LIKE pattern matched case-insensitively).
+
+    The thread rows are shuffled once (:func:`session_frame`); blocking
+    counts and blockers of the selected sessions come from one walk of each
+    snapshot's wait-for graph; only joins on one-row-per-session frames and
+    the statement text follow."""
     if sort not in SORT_KEYS:
         raise ValueError(f"sort must be one of {sorted(SORT_KEYS)}")
     if show_sleeping not in (0, 1, 2):
         raise ValueError("show_sleeping must be 0, 1 or 2")
-    base = enrich_requests(processes, database_catalog)
-    selected = act.session_filter(processes, include, exclude, show_sleeping, show_system, database_catalog)
-    members = act.include_blockers(processes, selected) if find_blockers else selected.select(
-        *SESSION, F.lit(True).alias("is_selected")
+    main = session_frame(processes).join(_db_names(database_catalog), ["server", "database_id"], "left")
+    main = main.withColumn("_db_name", F.col("database_name"))
+    main = main.withColumn("_selected", act.session_keep(include, exclude, show_sleeping, show_system))
+    edges = main.filter(is_blocked(F.col("session_id"), F.col("blocked"))).select(
+        *SESSION, F.col("blocked").alias("blocker")
     )
-    rep = base.join(members, SESSION)
-    top = act.request_top_wait(processes).withColumn(
-        "wait_info",
-        F.when(F.col("wait_type").isNotNull(), F.concat(F.lit("("), F.col("wait_time").cast("string"), F.lit("ms)"), "wait_type")),
+    pairs = ancestor_pairs(blocker_walks(edges, S), S)
+    counts = pairs.groupBy(*S, F.col("ancestor").alias("session_id")).agg(
+        F.count(F.lit(1)).cast("int").alias("blocked_session_count")
     )
-    rep = rep.join(
-        top.select(*SESSION, "request_id", "wait_info", "blocking_session_id"), [*SESSION, "request_id"], "left"
+    selected = main.filter("_selected").select(*SESSION)
+    if find_blockers:
+        blockers = pairs.join(selected, SESSION, "left_semi").select(*S, F.col("ancestor").alias("session_id"))
+        members = blockers.distinct().join(selected, SESSION, "left_anti")
+        main = main.join(members.withColumn("_blocker_of_selected", F.lit(True)), SESSION, "left")
+        main = main.filter(F.col("_selected") | F.coalesce(F.col("_blocker_of_selected"), F.lit(False)))
+    else:
+        main = main.filter("_selected")
+    status = norm_status(F.col("status"))
+    awake = status != "sleeping"
+    start = F.coalesce(F.col("last_batch"), F.col("login_time"))
+    rep = main.select(
+        *SESSION,
+        F.when(awake, F.col("request_id")).alias("request_id"),
+        status.alias("status"),
+        start.alias("start_time"),
+        F.timestamp_diff("MILLISECOND", start, F.col("snapshot_ts")).alias("elapsed_ms"),
+        "cpu",
+        F.col("physical_io").alias("reads"),
+        (F.col("memory_usage") * 8).alias("used_memory_kb"),
+        F.col("open_tran").alias("open_tran_count"),
+        "tasks",
+        F.when(awake, F.col("cmd")).alias("command"),
+        "login_name",
+        rtrim_blanks(F.col("host_name")).alias("host_name"),
+        rtrim_blanks(F.col("program_name")).alias("program_name"),
+        "database_name",
+        "login_time",
+        "sql_handle",
+        "stmt_start",
+        "stmt_end",
+        "cmd",
+        F.col("_selected").alias("is_selected"),
+        F.when(awake & F.col("_top.wait_type").isNotNull(), F.concat(
+            F.lit("("), F.col("_top.wait_time").cast("string"), F.lit("ms)"), F.col("_top.wait_type"))).alias("wait_info"),
+        F.when(awake, F.col("_top.blocker")).alias("blocking_session_id"),
     )
     texts = sql_text.select("server", "sql_handle", "text").dropDuplicates(["server", "sql_handle"])
     rep = rep.join(texts, ["server", "sql_handle"], "left")
     rep = add_active_statement(rep, "text", "stmt_start", "stmt_end", "cmd", "sql_text", "_whole")
     rep = rep.withColumn("sql_text", F.when(~is_zero_handle(F.col("sql_handle")), F.col("sql_text")))
-    rep = rep.join(blocked_session_counts(processes), SESSION, "left")
+    rep = rep.join(counts, SESSION, "left").withColumn(
+        "blocked_session_count", F.coalesce("blocked_session_count", F.lit(0))
+    )
     if get_avg_time and query_stats is not None:
         rep = rep.join(act.historical_avg_runtime(processes, query_stats), SESSION, "left")
     if get_deltas:
