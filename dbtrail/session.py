@@ -35,14 +35,17 @@ def build_session(master: str | None = None, app_name: str = "dbtrail", **conf:
 def ship_package(spark: SparkSession) -> None:
     """Make ``dbtrail`` importable by Python workers (pandas state functions).
 
-    Zips the installed package once per session into the scratch folder and
-    adds it with ``addPyFile``; clusters that install the package on every
-    node can skip this.
+    Zips the package once per session into the scratch folder and adds it
+    with ``addPyFile``.  When the scratch folder is on a shared filesystem
+    (a URI such as ``hdfs://``) nothing is shipped: clusters install the
+    package on every node.
     """
     if spark.conf.get(_SHIPPED, None):
         return
-    pkg = os.path.dirname(os.path.abspath(__file__))
     target = scratch_dir(spark, "pyfiles")
+    if "://" in target:
+        return  # a shared filesystem: the package is expected to be installed on the nodes
+    pkg = os.path.dirname(os.path.abspath(__file__))
     os.makedirs(target, exist_ok=True)
     path = os.path.join(target, "dbtrail.zip")
     with zipfile.ZipFile(path, "w") as zf:
