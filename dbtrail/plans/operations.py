@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dbtrail.operators import backups, events, jobs
-from dbtrail.sources.telemetry import read_table
+from dbtrail.sources.telemetry import read_event_log, read_table
 
 # Instant the week's reports are computed for: the end of the collection week.
 AS_OF = "2026-03-09 00:00:00"
@@ -50,7 +50,8 @@ def fleet_job_status_check(
 
 
 def event_log_scan(spark: SparkSession, root: str, event_name: str = "error_reported") -> DataFrame:
-    return events.event_log_scan(read_table(spark, root, "event_log"), event_name)
+    """Events of one name from every rollover file ``event_log*.parquet``."""
+    return events.event_log_scan(read_event_log(spark, f"{root.rstrip('/')}/event_log*.parquet", event_name), event_name)
 
 
 def deadlock_events(spark: SparkSession, root: str, tz: str = events.DEFAULT_TZ) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dbtrail.operators.connections import SAMPLE_KEY, SYSTEM_DATABASES
+from dbtrail.operators.connections import SAMPLE_KEY, SYSTEM_DATABASES, connection_capture
+from dbtrail.sources.sinks import append_history
 from dbtrail.streaming.common import (
     DEFAULT_WATERMARK,
     EVENT_TIME,
@@ -58,3 +59,28 @@ def start_connection_counts(
         .option("checkpointLocation", checkpoint)
     )
     return with_trigger(writer, trigger).start()
+
+
+def start_connection_capture(
+    spark: SparkSession,
+    source: str,
+    database_catalog: DataFrame,
+    history: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Capture the connection attributes of every user thread as snapshot
+    files arrive and append them to the connection history at ``history``.
+    The checkpoint records which files were taken, and the append skips
+    sample keys already stored, so a restart neither loses nor repeats
+    samples."""
+    rows = read_stream(spark, source, "processes", max_files_per_trigger).filter(F.col("server").isNotNull())
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        append_history(batch.sparkSession, connection_capture(batch, database_catalog), history, SAMPLE_KEY)
+
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    return with_trigger(writer, trigger).start()

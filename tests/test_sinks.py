@@ -54,3 +54,35 @@ def test_csv_export_quotes_every_field(spark):
     export_report(df, path)
     text = spark.read.text(path).filter(~F.col("value").startswith('"statement"')).first().value
     assert text == '"say ""hi""","3"'
+
+
+def test_connection_recording_is_idempotent(spark):
+    from conftest import data_dir
+    from dbtrail.plans.connections import connection_capture, record_connections
+
+    path = scratch_dir(spark, "connections")
+    root = data_dir("sf0.001")
+    first = record_connections(spark, root, path)
+    assert first == connection_capture(spark, root).count()
+    assert record_connections(spark, root, path) == 0
+
+
+def test_connection_capture_stream_resumes(spark):
+    from conftest import data_dir
+    from dbtrail.plans.connections import connection_capture
+    from dbtrail.sources.telemetry import read_table
+    from dbtrail.streaming.connections import start_connection_capture
+
+    root = data_dir("sf0.001")
+    work = scratch_dir(spark, "conn-stream")
+    rows = read_table(spark, root, "processes")
+    cut = F.lit("2026-03-05 00:00:00").cast("timestamp_ntz")
+    rows.filter(F.col("snapshot_ts") < cut).write.parquet(f"{work}/in/a")
+    catalog = read_table(spark, root, "database_catalog")
+    start_connection_capture(spark, f"{work}/in/*/*.parquet", catalog, f"{work}/hist", f"{work}/ck").awaitTermination()
+    rows.filter(F.col("snapshot_ts") >= cut).write.parquet(f"{work}/in/b")
+    rows.limit(20).write.parquet(f"{work}/in/c")  # a replayed slice of rows already captured
+    start_connection_capture(spark, f"{work}/in/*/*.parquet", catalog, f"{work}/hist", f"{work}/ck").awaitTermination()
+    stored = spark.read.parquet(f"{work}/hist").drop("snapshot_date")
+    assert stored.count() == connection_capture(spark, root).count()
+    assert stored.select("server", "snapshot_ts", "session_id", "request_id", "ecid").distinct().count() == stored.count()
