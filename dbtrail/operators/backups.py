@@ -46,9 +46,13 @@ def backup_history(backups: DataFrame, media: DataFrame, database: str | None =
     )
 
 
-def restore_chain(backups: DataFrame, media: DataFrame) -> DataFrame:
+def restore_chain(backups: DataFrame, media: DataFrame, include_spanning_log: bool = False) -> DataFrame:
     """Backups needed to restore each database to its latest point: the last
-    full, the last differential taken on it, and the logs after that base."""
+    full, the last differential taken on it, and the logs after that base.
+
+    A log backup that started before the base and ends after it is left out
+    by the LSN rule; ``include_spanning_log`` adds it, since a restore needs
+    it to roll the base forward."""
     full = backups.filter(F.col("type") == "D").groupBy(*DB).agg(F.max("last_lsn").alias("_full"))
     diff = (
         backups.filter(F.col("type") == "I")
@@ -58,10 +62,13 @@ def restore_chain(backups: DataFrame, media: DataFrame) -> DataFrame:
         .agg(F.max("last_lsn").alias("_diff"))
     )
     base = full.join(diff, DB, "left").withColumn("_base", F.coalesce("_diff", "_full"))
+    after_base = F.col("first_lsn") >= F.col("_base")
+    if include_spanning_log:
+        after_base = after_base | ((F.col("first_lsn") < F.col("_base")) & (F.col("last_lsn") >= F.col("_base")))
     logs = (
         backups.filter(F.col("type") == "L")
         .join(base.select(*DB, "_base"), DB)
-        .filter(F.col("first_lsn") >= F.col("_base"))
+        .filter(after_base)
         .select(*DB, "last_lsn")
     )
     wanted = (

@@ -222,12 +222,14 @@ def _chosen_rows(history: DataFrame) -> DataFrame:
     return history.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-def chain_members(history: DataFrame, start=None, end=None) -> DataFrame:
+def chain_members(history: DataFrame, start=None, end=None, idle_roots: bool = True) -> DataFrame:
     """Every blocked session paired with the root at the top of its chain.
 
     Roots are sessions recorded with blocker 0 (a request) or NULL (an idle
     session holding a transaction).  A pure cycle has no root.  Besides the
     published columns this carries ``root_login`` for per-login reports.
+    With ``idle_roots=False`` only request roots (blocker 0) start a chain,
+    so chains under an idle session holding a transaction are not walked.
     """
     chosen = _chosen_rows(_history(history, start, end))
     edges = chosen.filter(is_blocked(F.col("session_id"), F.col("blocker_session_id"))).select(
@@ -236,9 +238,10 @@ def chain_members(history: DataFrame, start=None, end=None) -> DataFrame:
     chains = ancestor_pairs(blocker_walks(edges, S), S).select(
         *S, "session_id", F.col("ancestor").alias("root_session_id"), "depth"
     )
-    roots = chosen.filter(
-        F.col("blocker_session_id").isNull() | (F.col("blocker_session_id") == 0)
-    ).select(
+    is_root = F.col("blocker_session_id") == 0
+    if idle_roots:
+        is_root = is_root | F.col("blocker_session_id").isNull()
+    roots = chosen.filter(is_root).select(
         *S,
         F.col("session_id").alias("root_session_id"),
         F.col("database_name").alias("root_database_name"),
@@ -267,10 +270,10 @@ def chain_members(history: DataFrame, start=None, end=None) -> DataFrame:
     )
 
 
-def blocking_chains(history: DataFrame, start=None, end=None) -> DataFrame:
+def blocking_chains(history: DataFrame, start=None, end=None, idle_roots: bool = True) -> DataFrame:
     """Walk each recorded sample from its roots; pair every blocked descendant
     with the root's database and statement.  Bounds are inclusive."""
-    return chain_members(history, start, end).drop("root_login")
+    return chain_members(history, start, end, idle_roots).drop("root_login")
 
 
 def blocking_pairs(history: DataFrame) -> DataFrame:

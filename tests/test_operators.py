@@ -113,3 +113,33 @@ def test_tempdb_uses_task_space_when_awake(spark):
                                  "server string, snapshot_ts timestamp_ntz, session_id int, user_alloc long, internal_alloc long, user_dealloc long, internal_dealloc long")
     got = {(r.session_id, r.tempdb_allocations, r.tempdb_current) for r in operations.tempdb_usage(reqs, tasks, sess).collect()}
     assert got == {(60, 11, 8), (61, 3, 0)}
+
+
+def test_restore_chain_can_include_the_spanning_log(spark):
+    from dbtrail.operators.backups import restore_chain
+
+    def b(i, typ, first, last):
+        return (i, "s", "db", typ, "FULL", i, 1_000_000, Decimal(first), Decimal(last), None, T0, T0, False)
+
+    rows = [b(1, "D", 100, 200), b(2, "L", 150, 250), b(3, "L", 250, 300), b(4, "L", 90, 140)]
+    backups = spark.createDataFrame(rows, SCHEMAS["backups"])
+    media = spark.createDataFrame([("s", i, 1, f"dev{i}", 2) for i in range(1, 5)], SCHEMAS["media"])
+    plain = {r.backup_set_id for r in restore_chain(backups, media).collect()}
+    spanning = {r.backup_set_id for r in restore_chain(backups, media, include_spanning_log=True).collect()}
+    assert plain == {1, 3} and spanning == {1, 2, 3}
+
+
+def test_idle_roots_can_be_left_out(spark):
+    from dbtrail.operators.blocking import blocking_chains
+
+    cols = [f.split()[0] for f in SCHEMAS["blocking_history"].split(", ")]
+
+    def row(session, blocker):
+        r = dict.fromkeys(cols)
+        r.update(server="s", snapshot_ts=T0, session_id=session, blocker_session_id=blocker)
+        return tuple(r[c] for c in cols)
+
+    hist = spark.createDataFrame([row(60, None), row(61, 60), row(70, 0), row(71, 70)], SCHEMAS["blocking_history"])
+    both = {(r.root_session_id, r.session_id) for r in blocking_chains(hist).collect()}
+    requests_only = {(r.root_session_id, r.session_id) for r in blocking_chains(hist, idle_roots=False).collect()}
+    assert both == {(60, 61), (70, 71)} and requests_only == {(70, 71)}
