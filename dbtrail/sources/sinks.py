@@ -63,7 +63,10 @@ def append_history(spark: SparkSession, df: DataFrame, path: str, keys: list[str
     reduced to the row that comes first in the batch.  Only the dates the batch touches are read back for
     the check (partition pruning), and the write adds files under those
     dates only, so a retried or replayed batch changes nothing.  Returns the
-    number of rows written.
+    number of rows written.  The stored keys are read only for the batch's
+    dates and, within them, its snapshot-time range, so Parquet row groups
+    outside the range are skipped and the check does not grow through the
+    day.
     """
     order = Window.partitionBy(*keys).orderBy("_seq")
     batch = (
@@ -75,9 +78,14 @@ def append_history(spark: SparkSession, df: DataFrame, path: str, keys: list[str
     )
     stored = read_history(spark, path)
     if stored is not None:
-        dates = [r[0] for r in batch.select(DATE_COL).distinct().collect()]
-        stored = stored.filter(F.col(DATE_COL).isin(dates)).select(*keys)
-        r, cond = _null_safe_key_join(batch, stored, keys)
+        bounds = batch.agg(
+            F.collect_set(DATE_COL).alias("dates"), F.min("snapshot_ts").alias("lo"), F.max("snapshot_ts").alias("hi")
+        ).first()
+        stored = stored.filter(F.col(DATE_COL).isin(bounds.dates or []))
+        if bounds.lo is not None:
+            lo, hi = (F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz") for t in (bounds.lo, bounds.hi))
+            stored = stored.filter(F.col("snapshot_ts").between(lo, hi))
+        r, cond = _null_safe_key_join(batch, stored.select(*keys), keys)
         batch = batch.join(r, cond, "left_anti")
     batch = batch.persist()
     try:
