@@ -9,6 +9,8 @@ whose key it does not know to be unique.
 
 from __future__ import annotations
 
+import fnmatch
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from dbtrail.functions.text import add_active_statement, idiv, is_zero_handle, n
 from dbtrail.operators import activity as act
 from dbtrail.functions.chains import ancestor_pairs, blocker_walks
 from dbtrail.operators.common import S, distinct_by_snapshot, is_blocked, main_rows
-from dbtrail.operators.locks import lock_resource
+from dbtrail.operators.locks import lock_resource, nested_locks
+from dbtrail.operators.operations import transaction_log_usage
 
 SESSION = [*S, "session_id"]
 
@@ -222,6 +225,13 @@ def activity_report(
     sort: str = "start_time",
     format_mode: int = 1,
     jobs: DataFrame | None = None,
+    get_task_info: bool = False,
+    get_locks: bool = False,
+    get_outer_command: bool = False,
+    get_plans: int = 0,
+    get_additional_info: bool = False,
+    transactions: DataFrame | None = None,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """Whole activity snapshot: one row per selected session with its wait,
     blocker, statement, blocking count and resources; filtered, sorted and
@@ -229,6 +239,16 @@ def activity_report(
     ``session_id``, ``program``, ``login``, ``host``, ``database`` to a value
     (an id, or a SQL LIKE pattern matched case-insensitively).
 
+    Optional details, each one more join on one row per session: the
+    per-label task wait summary (``get_task_info``), the nested locks
+    (``get_locks``), the outer batch (``get_outer_command``), the cached plan
+    of the statement (``get_plans=1``) or batch (``2``), the connection
+    record (``get_additional_info``), and the log usage of open
+    transactions (``transactions``, see
+    :func:`dbtrail.operators.operations.transaction_log_usage`).
+    ``columns`` lists name patterns (``*`` wildcards); the output keeps the
+    matching columns, placed by the first pattern each one matches.
+
     The thread rows are shuffled once (:func:`session_frame`); blocking
     counts and blockers of the selected sessions come from one walk of each
     snapshot's wait-for graph; only joins on one-row-per-session frames and
@@ -237,6 +257,10 @@ def activity_report(
         raise ValueError(f"sort must be one of {sorted(SORT_KEYS)}")
     if show_sleeping not in (0, 1, 2):
         raise ValueError("show_sleeping must be 0, 1 or 2")
+    if get_plans not in (0, 1, 2):
+        raise ValueError("get_plans must be 0, 1 or 2")
+    if get_plans and query_stats is None:
+        raise ValueError("get_plans needs query_stats")
     main = session_frame(processes).join(_db_names(database_catalog), ["server", "database_id"], "left")
     main = main.withColumn("_db_name", F.col("database_name"))
     main = main.withColumn("_selected", act.session_keep(include, exclude, show_sleeping, show_system))
@@ -297,8 +321,43 @@ def activity_report(
         rep = rep.join(act.request_deltas(processes).drop("interval_ms"), SESSION, "left")
     if jobs is not None:
         rep = rep.join(act.agent_job_sessions(processes, jobs).drop("job_id"), SESSION, "left")
+    if get_task_info:
+        tasks = task_wait_summary(processes, database_catalog).select(
+            *SESSION, "request_id", F.col("wait_info").alias("task_wait_info"), "runnable_tasks"
+        )
+        rep = rep.join(tasks, [*SESSION, "request_id"], "left")
+    if get_locks:
+        locks = nested_locks(processes, database_catalog).groupBy(*SESSION).agg(
+            F.concat(F.lit("["), F.array_join(F.array_sort(F.collect_list("locks")), ","), F.lit("]")).alias("locks")
+        )
+        rep = rep.join(locks, SESSION, "left")
+    if get_outer_command:
+        rep = rep.join(outer_command(processes, sql_text).select(*SESSION, "outer_command"), SESSION, "left")
+    if get_plans:
+        plans = request_plans(processes, query_stats, get_plans).select(*SESSION, "plan_handle", "plan_status")
+        rep = rep.join(plans, SESSION, "left")
+    if get_additional_info:
+        rep = rep.join(session_settings(processes).withColumnRenamed("settings", "additional_info"), SESSION, "left")
+    if transactions is not None:
+        tran = transaction_log_usage(transactions, _db_names(database_catalog)).groupBy(*SESSION).agg(
+            F.array_join(F.array_sort(F.collect_list("tran_log_writes")), ", ").alias("tran_log_writes"),
+            F.min("tran_start_time").alias("tran_start_time"),
+        )
+        rep = rep.join(tran, SESSION, "left")
     rep = rep.drop("text", "_whole", "stmt_start", "stmt_end", "cmd").orderBy(*S, _sort_key(sort), "session_id")
-    return format_activity(rep, format_mode)
+    out = format_activity(rep, format_mode)
+    return select_columns(out, columns) if columns else out
+
+
+def select_columns(df: DataFrame, patterns: list[str]) -> DataFrame:
+    """Columns matching the name patterns, each placed by the first pattern
+    it matches; the snapshot key always leads."""
+    chosen = list(S)
+    for pattern in patterns:
+        for c in df.columns:
+            if fnmatch.fnmatchcase(c, pattern) and c not in chosen:
+                chosen.append(c)
+    return df.select(*chosen)
 
 
 def _minute_floor(c: Column) -> Column:

@@ -36,3 +36,15 @@ def test_bundle_has_every_section(spark):
     pack = report.troubleshoot_pack(spark, data_dir("sf0.01"))
     sections = {r.section for r in pack.select("section").distinct().collect()}
     assert sections == {"deadlocks", "running_requests", "open_transactions", "top_waits", "top_queries", "io_stalls"}
+
+
+def test_report_optional_details_and_columns(spark):
+    root = data_dir("sf0.001")
+    rep = report.activity_report(
+        spark, root, format_mode=0, get_task_info=True, get_locks=True, get_outer_command=True, get_plans=2,
+        get_additional_info=True, columns=["session_id", "*wait*", "locks", "plan_*", "outer_command", "additional_info"],
+    )
+    assert rep.columns[:3] == ["server", "snapshot_ts", "session_id"]
+    assert {"wait_info", "task_wait_info", "locks", "plan_handle", "plan_status", "outer_command", "additional_info"} <= set(rep.columns)
+    base = report.activity_report(spark, root, format_mode=0)
+    assert rep.count() == base.count()  # details never add or drop sessions
