@@ -397,12 +397,19 @@ def blocking_report(history: DataFrame, database_catalog: DataFrame, start=None,
         "wait_type",
         F.col("login_name").alias("login_name"),
         F.col("program_name").alias("program_name"),
+        F.col("object_id").cast("bigint").alias("recorded_object_id"),
     )
     parsed = members.select("*", *parse_lock_description(F.col("wait_resources")))
     dbs = database_catalog.select(
         "server", F.col("database_id").alias("dbid"), F.col("name").alias("resource_database")
     ).dropDuplicates(["server", "dbid"])
     out = parsed.join(blocked, [*S, "session_id"]).join(dbs, ["server", "dbid"], "left")
+    # Key, page and row locks name a heap or index, not an object; outside
+    # tempdb the object the recorder stored for the sample stands in.
+    out = out.withColumn(
+        "object_id",
+        F.coalesce(F.col("object_id"), F.when(F.coalesce(F.col("dbid"), F.lit(0)) != 2, F.col("recorded_object_id"))),
+    )
     label = (
         F.when(F.col("dbid") == 2, F.lit("tempdb"))
         .when(F.col("object_id").isNotNull(), F.concat_ws(".", F.col("resource_database"), F.col("object_id").cast("string")))
