@@ -48,3 +48,14 @@ def test_report_optional_details_and_columns(spark):
     assert {"wait_info", "task_wait_info", "locks", "plan_handle", "plan_status", "outer_command", "additional_info"} <= set(rep.columns)
     base = report.activity_report(spark, root, format_mode=0)
     assert rep.count() == base.count()  # details never add or drop sessions
+
+
+def test_blocking_report_has_one_row_per_chain_member(spark):
+    from dbtrail.plans import blocking
+
+    root = data_dir("sf0.001")
+    rep = blocking.blocking_report(spark, root)
+    chains = blocking.blocking_chains(spark, root)
+    key = ["server", "snapshot_ts", "root_session_id", "session_id"]
+    assert sorted(tuple(r) for r in rep.select(*key).collect()) == sorted(tuple(r) for r in chains.select(*key).collect())
+    assert rep.filter("resource IS NULL").count() == 0
