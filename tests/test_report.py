@@ -54,7 +54,7 @@ def test_blocking_report_has_one_row_per_chain_member(spark):
     from dbtrail.plans import blocking
 
     root = data_dir("sf0.001")
-    rep = blocking.blocking_report(spark, root)
+    rep = report.blocking_report(spark, root)
     chains = blocking.blocking_chains(spark, root)
     key = ["server", "snapshot_ts", "root_session_id", "session_id"]
     assert sorted(tuple(r) for r in rep.select(*key).collect()) == sorted(tuple(r) for r in chains.select(*key).collect())
