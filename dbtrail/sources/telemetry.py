@@ -69,15 +69,26 @@ def read_telemetry(
 ) -> DataFrame:
     """Typed scan of a snapshot table over ``start <= snapshot_ts < end``.
 
+    The bounds reach the Parquet scan as pushed filters; a table stored
+    partitioned by ``snapshot_date`` also has whole dates outside the range
+    pruned before any file is opened.
+
     Either bound may be omitted.  With ``clean`` every string is trimmed of
     blank padding and ``status`` is lower-cased, which is what the session and
     blocking jobs expect of collector output.
     """
     df = read_table(spark, root, table)
+    declared = [f.split()[0] for f in SCHEMAS[table].split(", ")]
+    dated = "snapshot_date" in df.columns
     if start is not None:
         df = df.filter(F.col("snapshot_ts") >= _as_ts(start))
+        if dated:
+            df = df.filter(F.col("snapshot_date") >= F.to_date(_as_ts(start)))
     if end is not None:
         df = df.filter(F.col("snapshot_ts") < _as_ts(end))
+        if dated:
+            df = df.filter(F.col("snapshot_date") <= F.to_date(_as_ts(end)))
+    df = df.select(*declared)
     return clean_text_columns(df) if clean else df
 
 

@@ -86,3 +86,18 @@ def test_connection_capture_stream_resumes(spark):
     stored = spark.read.parquet(f"{work}/hist").drop("snapshot_date")
     assert stored.count() == connection_capture(spark, root).count()
     assert stored.select("server", "snapshot_ts", "session_id", "request_id", "ecid").distinct().count() == stored.count()
+
+
+def test_range_scan_prunes_dated_partitions(spark):
+    from conftest import data_dir
+    from dbtrail.sources.telemetry import read_table, read_telemetry
+
+    work = scratch_dir(spark, "dated")
+    rows = read_table(spark, data_dir("sf0.001"), "processes")
+    with_snapshot_date(rows).write.partitionBy("snapshot_date").parquet(f"{work}/processes.parquet")
+    df = read_telemetry(spark, work, "processes", "2026-03-03 00:00:00", "2026-03-05 00:00:00", clean=True)
+    assert df.columns == rows.columns
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(snapshot_date" in plan
+    flat = read_telemetry(spark, data_dir("sf0.001"), "processes", "2026-03-03 00:00:00", "2026-03-05 00:00:00", clean=True)
+    assert sorted(tuple(r) for r in df.collect()) == sorted(tuple(r) for r in flat.collect())
