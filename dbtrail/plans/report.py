@@ -15,19 +15,29 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def enrich_requests(spark: SparkSession, root: str) -> DataFrame:
+    """One row per session with its request (awake sessions only), start time and
+    elapsed time by fallback (last batch, then login), and metrics."""
     return report.enrich_requests(_t(spark, root, "processes"), _t(spark, root, "database_catalog"))
 
 
 def task_wait_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per awake request: task count, CPU and I/O, and a summary of its waits per label
+    as ``(Nx: min/avg/maxms)LABEL`` (one value when all are equal, two when N is 2),
+    lock waits first, then by count and label."""
     return report.task_wait_summary(_t(spark, root, "processes"), _t(spark, root, "database_catalog"))
 
 
 def activity_formatting(spark: SparkSession, root: str, mode: int = 1) -> DataFrame:
+    """One row per session with its request (awake sessions only), start time and
+    elapsed time by fallback (last batch, then login), and metrics."""
     enriched = report.enrich_requests(_t(spark, root, "processes"), _t(spark, root, "database_catalog"))
     return report.format_activity(enriched.drop("sql_handle", "stmt_start", "stmt_end", "cmd"), mode)
 
 
 def activity_report(spark: SparkSession, root: str, **options) -> DataFrame:
+    """Whole activity snapshot: one row per selected session with its wait, blocker,
+    statement, blocking count and resources; filtered, sorted and formatted by the
+    switches."""
     return report.activity_report(
         _t(spark, root, "processes"),
         _t(spark, root, "sql_text"),
@@ -38,58 +48,88 @@ def activity_report(spark: SparkSession, root: str, **options) -> DataFrame:
 
 
 def open_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions with begun transactions, per database, with the age in whole minutes
+    (minute boundaries crossed since the last batch), oldest first."""
     return report.open_transactions(_t(spark, root, "processes"), _t(spark, root, "database_catalog"))
 
 
 def request_resource_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Running, runnable and suspended requests with their resources summed over threads
+    first (so parallel requests are not multiplied), the server's CPU rate, the agent
+    job, and the blocker's statement and the object it holds."""
     return report.request_resource_rollup(
         _t(spark, root, "processes"), _t(spark, root, "jobs"), _t(spark, root, "sql_text")
     )
 
 
 def outer_command(spark: SparkSession, root: str) -> DataFrame:
+    """The outer batch each session sent, as captured at the previous snapshot, kept
+    only when the session has not begun another request since (same login and same
+    last-batch time); NULL otherwise."""
     return report.outer_command(_t(spark, root, "processes"), _t(spark, root, "sql_text"))
 
 
 def request_plans(spark: SparkSession, root: str, level: int = 1) -> DataFrame:
+    """The cached plan of each running statement (level 1) or of its whole batch (level
+    2) from the latest statistics not after the snapshot; a request whose plan is not
+    cached keeps a marker instead of vanishing."""
     return report.request_plans(_t(spark, root, "processes"), _t(spark, root, "query_stats"), level)
 
 
 def session_settings(spark: SparkSession, root: str) -> DataFrame:
+    """Per session a record of how it is connected: client host and process, program,
+    login, Windows domain and user, network address and login time."""
     return report.session_settings(_t(spark, root, "processes"))
 
 
 def cpu_utilization(spark: SparkSession, root: str, latest: bool = False) -> DataFrame:
+    """CPU used by all sessions of a server between consecutive snapshots, from the
+    growth of their cumulative CPU counters (ms of CPU per second of wall time)."""
     return report.server_cpu(_t(spark, root, "processes"), latest)
 
 
 def lock_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Lock counts per request, resource, mode and status with parsed ids."""
     return locks.lock_summary(_t(spark, root, "processes"))
 
 
 def lock_object_names(spark: SparkSession, root: str) -> DataFrame:
+    """Give each locked entity its database name and, when an object catalog ``(server,
+    database_id, object_id, schema_name, object_name)`` is supplied, its schema and
+    object name."""
     return locks.lock_object_names(_t(spark, root, "processes"), _t(spark, root, "database_catalog"))
 
 
 def nested_locks(spark: SparkSession, root: str) -> DataFrame:
+    """One JSON document per request: databases, the objects within them and their locks
+    with mode, status and count, every list sorted."""
     return locks.nested_locks(_t(spark, root, "processes"), _t(spark, root, "database_catalog"))
 
 
 def blocked_object_info(spark: SparkSession, root: str) -> DataFrame:
+    """For every lock wait of a blocked request: the lock type, database, object, heap
+    or index, file and page, or metadata resource, with the object id the blocking
+    recorder stored for the same sample."""
     return locks.blocked_object_info(
         _t(spark, root, "processes"), _t(spark, root, "blocking_history"), _t(spark, root, "database_catalog")
     )
 
 
 def blocking_report(spark: SparkSession, root: str) -> DataFrame:
+    """Readable report per blocked session and sample: its blocker and root, the wait
+    resource resolved to lock kind, database, object, heap or index, file and page,
+    the label ``database.object`` style resource, both statements and the wait."""
     return blocking.blocking_report(_t(spark, root, "blocking_history"), _t(spark, root, "database_catalog"))
 
 
 def io_stalls(spark: SparkSession, root: str) -> DataFrame:
+    """Sampled I/O stall per database file, worst first."""
     return waits.io_stalls(_t(spark, root, "processes"), _t(spark, root, "database_catalog"))
 
 
 def snapshots_on_secondaries(spark: SparkSession, root: str) -> DataFrame:
+    """Database snapshots that sit on a server which is not the primary replica of an
+    availability group it belongs to, once per group."""
     return events.snapshots_on_secondaries(_t(spark, root, "database_catalog"), _t(spark, root, "event_log"))
 
 
