@@ -12,11 +12,15 @@ from dbtrail.sources.sinks import scratch_dir
 _SHIPPED = "spark.dbtrail.pyfiles"
 
 # Settings the jobs are written for: adaptive execution (coalescing small
-# shuffle partitions, splitting skewed ones, switching joins to broadcast at
-# run time when a side turns out small) and UTC as the session zone.
+# shuffle partitions toward the advisory size, splitting skewed ones,
+# switching joins to broadcast at run time when a side turns out small) and
+# UTC as the session zone.  No job fixes a partition count: on a large
+# cluster raise spark.sql.shuffle.partitions (the width of the one shuffle by
+# server and snapshot) and let adaptive execution coalesce it.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
