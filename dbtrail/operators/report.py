@@ -162,12 +162,22 @@ def format_activity(report: DataFrame, mode: int = 1, width: int = 30) -> DataFr
 SORT_KEYS = {
     "start_time": "asc",
     "session_id": "asc",
+    "login_time": "asc",
+    "login_name": "asc",
+    "host_name": "asc",
+    "program_name": "asc",
+    "database_name": "asc",
+    "status": "asc",
+    "wait_info": "asc",
+    "sql_text": "asc",
     "cpu": "desc",
     "reads": "desc",
     "elapsed_ms": "desc",
     "blocked_session_count": "desc",
+    "blocking_session_id": "desc",
     "used_memory_kb": "desc",
     "tasks": "desc",
+    "open_tran_count": "desc",
 }
 
 

@@ -59,3 +59,9 @@ def test_blocking_report_has_one_row_per_chain_member(spark):
     key = ["server", "snapshot_ts", "root_session_id", "session_id"]
     assert sorted(tuple(r) for r in rep.select(*key).collect()) == sorted(tuple(r) for r in chains.select(*key).collect())
     assert rep.filter("resource IS NULL").count() == 0
+
+
+@pytest.mark.parametrize("key", ["login_name", "open_tran_count", "blocking_session_id"])
+def test_report_sorts_by_any_key(spark, key):
+    rows = report.activity_report(spark, data_dir("sf0.001"), sort=key, format_mode=0).collect()
+    assert len(rows) > 0
