@@ -153,12 +153,53 @@ def cpu_pressure_waits(
     return _pareto(waits, ["server"], threshold)
 
 
-def wait_stats_report(wait_stats: DataFrame, ignore=BENIGN_WAITS, threshold: int = 95) -> DataFrame:
-    """Interval wait report: for every pair of consecutive snapshots of a
-    server, the waits that make up the first ``threshold`` percent of the
-    interval's non-benign wait time, with shares and per-wait means."""
-    deltas = wait_stats_delta(wait_stats).filter(~F.col("wait_type").isin(*ignore))
-    waits = deltas.select(
+def _snapshot_at(rows: DataFrame, when: str) -> DataFrame:
+    """Each server's counters at its latest snapshot not after ``when``."""
+    upto = rows.filter(F.col("snapshot_ts") <= F.lit(when).cast("timestamp_ntz"))
+    last = upto.groupBy("server").agg(F.max("snapshot_ts").alias("snapshot_ts"))
+    return upto.join(last, S, "left_semi")
+
+
+def wait_interval(wait_stats: DataFrame, start: str, end: str) -> DataFrame:
+    """Per server the change between its snapshots at ``start`` and ``end``
+    (the latest not after each), by the same rules as consecutive deltas."""
+    rows = distinct_by_snapshot(wait_stats)
+    a = _snapshot_at(rows, start).select(
+        "server", F.col("snapshot_ts").alias("prev_snapshot_ts"), "wait_type",
+        F.col("waiting_tasks_count").alias("_tasks"), F.col("wait_time_ms").alias("_wait"),
+        F.col("signal_wait_time_ms").alias("_signal"),
+    )
+    b = _snapshot_at(rows, end)
+    prev = a.select("server", "prev_snapshot_ts").distinct()
+    j = b.join(prev, "server").filter(F.col("snapshot_ts") > F.col("prev_snapshot_ts")).join(
+        a, ["server", "prev_snapshot_ts", "wait_type"], "left"
+    )
+    new = F.col("_wait").isNull()
+    grew = (F.col("waiting_tasks_count") > F.col("_tasks")) & (F.col("wait_time_ms") > F.col("_wait"))
+
+    def d(c, p):
+        return F.when(new, F.col(c)).otherwise(F.col(c) - F.col(p))
+
+    return j.filter(F.when(new, F.col("wait_time_ms") > 0).otherwise(grew)).select(
+        *S, "prev_snapshot_ts", "wait_type",
+        d("wait_time_ms", "_wait").alias("wait_ms"),
+        d("signal_wait_time_ms", "_signal").alias("signal_ms"),
+        d("waiting_tasks_count", "_tasks").alias("tasks"),
+    )
+
+
+def wait_stats_report(
+    wait_stats: DataFrame, ignore=BENIGN_WAITS, threshold: int = 95, start: str | None = None, end: str | None = None
+) -> DataFrame:
+    """Interval wait report: the waits that make up the first ``threshold``
+    percent of the interval's non-benign wait time, with shares and per-wait
+    means.  By default every pair of consecutive snapshots of a server is an
+    interval; with ``start`` and ``end`` there is one interval per server,
+    between its snapshots at those times."""
+    if (start is None) != (end is None):
+        raise ValueError("give both start and end, or neither")
+    deltas = wait_stats_delta(wait_stats) if start is None else wait_interval(wait_stats, start, end)
+    waits = deltas.filter(~F.col("wait_type").isin(*ignore)).select(
         *S,
         "prev_snapshot_ts",
         "wait_type",

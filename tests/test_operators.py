@@ -143,3 +143,17 @@ def test_idle_roots_can_be_left_out(spark):
     both = {(r.root_session_id, r.session_id) for r in blocking_chains(hist).collect()}
     requests_only = {(r.root_session_id, r.session_id) for r in blocking_chains(hist, idle_roots=False).collect()}
     assert both == {(60, 61), (70, 71)} and requests_only == {(70, 71)}
+
+
+def test_interval_report_between_two_times(spark):
+    from dbtrail.operators.waits import wait_stats_report
+
+    rows = [
+        ("s", T0, "A", 10, 1000, 0, 100), ("s", T0, "B", 5, 10, 0, 1),
+        ("s", T0 + dt.timedelta(seconds=30), "A", 20, 1900, 0, 150), ("s", T0 + dt.timedelta(seconds=30), "B", 6, 110, 0, 2),
+        ("s", T0 + dt.timedelta(seconds=60), "A", 30, 9000, 0, 900),
+    ]
+    df = spark.createDataFrame(rows, SCHEMAS["wait_stats"])
+    rep = wait_stats_report(df, start="2026-03-02 10:00:10", end="2026-03-02 10:00:40").collect()
+    got = {r.wait_type: (r.wait_s, r.pct) for r in rep}
+    assert got == {"A": (Decimal("0.90"), Decimal("90.00")), "B": (Decimal("0.10"), Decimal("10.00"))}
