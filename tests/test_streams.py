@@ -84,3 +84,27 @@ def test_connection_count_stream_equals_batch(spark):
     got = spark.read.parquet(f"{work}/out")
     assert got.groupBy().sum("connections").first()[0] == connection_counts(spark.createDataFrame(rows, schema)).groupBy().sum("connections").first()[0]
     assert got.count() == got.select("server", "window_start", "database_name").distinct().count()
+
+
+def test_episode_stream_survives_a_restart(spark):
+    from conftest import data_dir
+    from pyspark.sql import functions as F
+
+    from dbtrail.operators.blocking import blocking_episodes
+    from dbtrail.sources.telemetry import read_table
+    from dbtrail.streaming.blocking import read_episodes, read_point_alerts, start_blocking_episodes
+
+    work = scratch_dir(spark, "stream-episodes")
+    hist = read_table(spark, data_dir("sf0.001"), "blocking_history")
+    cut = F.lit("2026-03-05 00:00:00").cast("timestamp_ntz")
+    hist.filter(F.col("snapshot_ts") < cut).write.parquet(f"{work}/in/a")
+    start_blocking_episodes(spark, f"{work}/in/*/*.parquet", f"{work}/out", f"{work}/ck").awaitTermination()
+    hist.filter(F.col("snapshot_ts") >= cut).write.parquet(f"{work}/in/b")
+    schema = SCHEMAS["blocking_history"]
+    _write(spark, _heartbeat(schema, dt.datetime(2026, 3, 12)), schema, f"{work}/in/c")
+    start_blocking_episodes(spark, f"{work}/in/*/*.parquet", f"{work}/out", f"{work}/ck", max_files_per_trigger=1).awaitTermination()
+    got = sorted(tuple(r) for r in read_episodes(spark, f"{work}/out").collect())
+    exp = sorted(tuple(r) for r in blocking_episodes(hist).collect())
+    assert got == exp and len(got) > 0
+    alerts = read_point_alerts(spark, f"{work}/out")
+    assert alerts.count() == alerts.select("server", "snapshot_ts").distinct().count()
