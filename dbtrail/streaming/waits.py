@@ -119,3 +119,92 @@ def start_wait_deltas(
         .option("checkpointLocation", checkpoint)
     )
     return with_trigger(writer, trigger).start()
+
+
+REQUEST_DELTA_SCHEMA = (
+    "server string, snapshot_ts timestamp_ntz, session_id int, cpu_delta bigint, io_delta bigint, "
+    "memory_delta bigint, interval_ms bigint"
+)
+_REQUEST_COLUMNS = ["server", "snapshot_ts", "session_id", "cpu_delta", "io_delta", "memory_delta", "interval_ms"]
+
+
+def _non_negative(a, b):
+    return a - b if a is not None and b is not None and a - b >= 0 else None
+
+
+def request_delta_step(key, batches, state):
+    """applyInPandasWithState function: per server, buffer main-thread rows
+    until the watermark passes their snapshot, then compare each session
+    with the previous snapshot (same id and login time)."""
+    server = key[0]
+    st = json.loads(state.get[0]) if state.exists else {"pending": {}, "prev_ts": None, "prev": {}}
+    pending = st["pending"]
+    if not state.hasTimedOut:
+        for pdf in batches:
+            cols = zip(pdf["snapshot_ts"], pdf["session_id"], pdf["login_time"], pdf["cpu"], pdf["physical_io"], pdf["memory_usage"])
+            for ts, session, login, cpu, io, mem in cols:
+                us = _micros(ts)
+                if st["prev_ts"] is not None and us <= st["prev_ts"]:
+                    continue  # a repeat of a snapshot already compared
+                vals = [None if v is None or pd.isna(v) else int(v) for v in (cpu, io, mem)]
+                login_us = None if login is None or pd.isna(login) else _micros(login)
+                pending.setdefault(str(us), {})[str(int(session))] = [login_us, *vals]
+    watermark_us = state.getCurrentWatermarkMs() * 1000
+    rows = []
+    for ts in sorted(pending, key=int):
+        t = int(ts)
+        if t >= watermark_us:
+            break
+        snap = pending.pop(ts)
+        interval = None if st["prev_ts"] is None else (t - st["prev_ts"]) // 1000
+        for session, (login, cpu, io, mem) in sorted(snap.items(), key=lambda kv: int(kv[0])):
+            before = st["prev"].get(session)
+            same = before is not None and before[0] == login and login is not None
+            rows.append((
+                server, _ts(t), int(session),
+                _non_negative(cpu, before[1]) if same else None,
+                _non_negative(io, before[2]) if same else None,
+                _non_negative(mem, before[3]) if same else None,
+                interval,
+            ))
+        st["prev_ts"], st["prev"] = t, snap
+    state.update((json.dumps(st),))
+    if pending:
+        first_ms = min(int(x) for x in pending) // 1000
+        state.setTimeoutTimestamp(max(first_ms, state.getCurrentWatermarkMs() + 1))
+    if rows:
+        yield pd.DataFrame(rows, columns=_REQUEST_COLUMNS)
+
+
+def request_deltas_stream(rows: DataFrame, delay: str = DEFAULT_WATERMARK) -> DataFrame:
+    """Streaming per-session CPU, I/O and memory deltas keyed by server.
+
+    Only main-thread rows are kept (before the watermark, heartbeats pass);
+    a server's snapshots are the ones that carry main rows."""
+    rows = rows.filter(F.col("server").isNull() | (F.col("ecid") == 0))
+    rows = watermarked(rows, delay).select(
+        "server", "snapshot_ts", "session_id", "login_time", "cpu", "physical_io", "memory_usage", F.col("_et")
+    )
+    return rows.groupBy("server").applyInPandasWithState(
+        request_delta_step, REQUEST_DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    )
+
+
+def start_request_deltas(
+    spark: SparkSession,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Compute session deltas as thread snapshots arrive; append them to a table."""
+    ship_package(spark)
+    out = request_deltas_stream(read_stream(spark, source, "processes", max_files_per_trigger))
+    writer = (
+        out.writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", sink)
+        .option("checkpointLocation", checkpoint)
+    )
+    return with_trigger(writer, trigger).start()

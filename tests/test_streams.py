@@ -108,3 +108,25 @@ def test_episode_stream_survives_a_restart(spark):
     assert got == exp and len(got) > 0
     alerts = read_point_alerts(spark, f"{work}/out")
     assert alerts.count() == alerts.select("server", "snapshot_ts").distinct().count()
+
+
+def test_request_delta_stream_equals_batch(spark):
+    from conftest import data_dir
+    from pyspark.sql import functions as F
+
+    from dbtrail.operators.activity import request_deltas
+    from dbtrail.sources.telemetry import read_table
+    from dbtrail.streaming.waits import start_request_deltas
+
+    work = scratch_dir(spark, "stream-requests")
+    rows = read_table(spark, data_dir("sf0.001"), "processes")
+    cut = F.lit("2026-03-05 00:00:00").cast("timestamp_ntz")
+    rows.filter(F.col("snapshot_ts") < cut).write.parquet(f"{work}/in/a")
+    start_request_deltas(spark, f"{work}/in/*/*.parquet", f"{work}/out", f"{work}/ck").awaitTermination()
+    rows.filter(F.col("snapshot_ts") >= cut).write.parquet(f"{work}/in/b")
+    schema = SCHEMAS["processes"]
+    _write(spark, _heartbeat(schema, dt.datetime(2026, 3, 12)), schema, f"{work}/in/c")
+    start_request_deltas(spark, f"{work}/in/*/*.parquet", f"{work}/out", f"{work}/ck", max_files_per_trigger=1).awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{work}/out").collect())
+    exp = sorted(tuple(r) for r in request_deltas(rows).collect())
+    assert got == exp and len(got) > 0
