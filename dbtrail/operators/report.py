@@ -430,7 +430,19 @@ def request_resource_rollup(processes: DataFrame, jobs: DataFrame, sql_text: Dat
         F.max(F.when(F.col("ecid") == 0, F.col("blocked"))).alias("blocked"),
         F.max(F.when(F.col("wait_type").startswith("LCK_M_"), F.col("wait_resource"))).alias("lock_resource"),
     )
-    blockers = act.statement_text(processes, sql_text).select(
+    # Statements are cut only for sessions that block one of these requests,
+    # not for every session of every snapshot.
+    blocker_keys = per_request.filter(is_blocked(F.col("session_id"), F.col("blocked"))).select(
+        *S, F.col("blocked").alias("session_id")
+    ).distinct()
+    texts = sql_text.select("server", "sql_handle", "text").dropDuplicates(["server", "sql_handle"])
+    blocker_rows = (
+        main_rows(processes)
+        .filter(~is_zero_handle(F.col("sql_handle")))
+        .join(blocker_keys, SESSION, "left_semi")
+        .join(texts, ["server", "sql_handle"], "left")
+    )
+    blockers = add_active_statement(blocker_rows, "text", "stmt_start", "stmt_end", "cmd").select(
         *S, F.col("session_id").alias("blocked"), F.col("statement").alias("blocker_statement")
     )
     res = lock_resource(F.col("lock_resource"))
