@@ -9,8 +9,9 @@ group is bounded by one server's sessions at one instant.
 
 Episodes.  Per server, blocked snapshots are buffered until the watermark
 passes them and then folded in time order into runs; a run is emitted once
-no blocked snapshot can follow within the gap.  Point alerts are emitted per
-snapshot as it is folded.  Both go to one Parquet table partitioned by
+no blocked snapshot can follow within the gap.  A snapshot that reaches the
+point threshold is flagged (``early_alert``) in the micro-batch that brings
+it; every snapshot gets its final alert row as it is folded.  Both go to one Parquet table partitioned by
 ``kind``, written by the exactly-once file sink.
 """
 
@@ -103,6 +104,8 @@ def episode_step_factory(gap_seconds: int, point: int):
         server = key[0]
         st = json.loads(state.get[0]) if state.exists else {"pending": {}, "open": None, "done": None}
         pending = st["pending"]
+        alerted = set(st.get("alerted", []))
+        out = []
         if not state.hasTimedOut:
             for pdf in batches:
                 for ts, session in zip(pdf["snapshot_ts"], pdf["session_id"]):
@@ -112,13 +115,19 @@ def episode_step_factory(gap_seconds: int, point: int):
                     pending.setdefault(str(us), [])
                     if int(session) not in pending[str(us)]:
                         pending[str(us)].append(int(session))
+            for ts, sessions in sorted(pending.items(), key=lambda kv: int(kv[0])):
+                if ts not in alerted and len(sessions) >= point:
+                    # Flagged as soon as it arrives; the final alert row follows
+                    # once the watermark has passed the snapshot.
+                    out.append(("early_alert", server, None, None, None, None, pd.Timestamp(int(ts) * 1000), len(sessions), True))
+                    alerted.add(ts)
         watermark_us = state.getCurrentWatermarkMs() * 1000
-        out = []
         for ts in sorted(pending, key=int):
             t = int(ts)
             if t >= watermark_us:
                 break
             blocked = len(pending.pop(ts))
+            alerted.discard(ts)
             out.append(("alert", server, None, None, None, None, pd.Timestamp(t * 1000), blocked, blocked >= point))
             ep = st["open"]
             if ep is not None and t - ep["end"] > gap_us:
@@ -133,6 +142,7 @@ def episode_step_factory(gap_seconds: int, point: int):
         if ep is not None and watermark_us > ep["end"] + gap_us:
             out.append(_episode_row(server, ep))
             st["open"] = None
+        st["alerted"] = sorted(alerted)
         state.update((json.dumps(st),))
         wake = [int(t) // 1000 for t in pending]
         if st["open"] is not None:
@@ -196,3 +206,12 @@ def read_point_alerts(spark: SparkSession, sink: str) -> DataFrame:
         .filter(F.col("kind") == "alert")
         .select("server", "snapshot_ts", "blocked_sessions", "point_alert")
     )
+
+
+def read_early_alerts(spark: SparkSession, sink: str) -> DataFrame:
+    """Snapshots flagged on arrival by :func:`start_blocking_episodes`."""
+    return (
+        spark.read.parquet(sink)
+        .filter(F.col("kind") == "early_alert")
+        .select("server", "snapshot_ts", "blocked_sessions")
+    )

@@ -92,7 +92,7 @@ def test_episode_stream_survives_a_restart(spark):
 
     from dbtrail.operators.blocking import blocking_episodes
     from dbtrail.sources.telemetry import read_table
-    from dbtrail.streaming.blocking import read_episodes, read_point_alerts, start_blocking_episodes
+    from dbtrail.streaming.blocking import read_early_alerts, read_episodes, read_point_alerts, start_blocking_episodes
 
     work = scratch_dir(spark, "stream-episodes")
     hist = read_table(spark, data_dir("sf0.001"), "blocking_history")
@@ -108,6 +108,9 @@ def test_episode_stream_survives_a_restart(spark):
     assert got == exp and len(got) > 0
     alerts = read_point_alerts(spark, f"{work}/out")
     assert alerts.count() == alerts.select("server", "snapshot_ts").distinct().count()
+    early = read_early_alerts(spark, f"{work}/out").select("server", "snapshot_ts")
+    final = alerts.filter("point_alert").select("server", "snapshot_ts")
+    assert early.subtract(final).count() == 0  # an early flag is always confirmed
 
 
 def test_request_delta_stream_equals_batch(spark):
