@@ -12,15 +12,17 @@ def distinct_by_snapshot(df: DataFrame) -> DataFrame:
     """Drop exact repeated rows, partitioning by the snapshot key.
 
     Hash-partitioning on (server, snapshot_ts) first lets the de-duplication
-    and every later per-snapshot join, group and window reuse one shuffle.
-    A snapshot is one server at one instant, so no partition can hold more
-    than one server's sessions at a time, however skewed the fleet is.
+    and every later per-snapshot group and window reuse one shuffle.  A key
+    group is one server at one instant, so no single group grows with the
+    fleet or its history: a server holding a third of all rows still spreads
+    over all of its snapshots.
     """
     return df.repartition(*S).distinct()
 
 
 def main_rows(processes: DataFrame) -> DataFrame:
-    """De-duplicated main-thread rows (ecid 0): one per session and snapshot."""
+    """De-duplicated main-thread rows (ecid 0), normally one per session and
+    snapshot."""
     return distinct_by_snapshot(processes.filter(F.col("ecid") == 0))
 
 
