@@ -79,29 +79,55 @@ def _tmp(df: DataFrame, prefix: str) -> list[str]:
     return [c for c in df.columns if c.startswith(prefix)]
 
 
+def bmp_flag(text: Column) -> Column:
+    """True when a text has no character outside the Basic Multilingual
+    Plane, so that its UTF-16 units and its characters coincide.  Compute it
+    once per batch text (on the text table), not once per session row."""
+    return F.length(text) * 2 == F.octet_length(utf16(text))
+
+
 def add_recorded_statement(
-    df: DataFrame, text: str, start: str, end: str, out: str, max_units: int | None = None
+    df: DataFrame, text: str, start: str, end: str, out: str, max_units: int | None = None, bmp: str | None = None
 ) -> DataFrame:
     """Add the statement cut from its batch by UTF-16 byte offsets.
 
     Starts at unit ``start/2`` and runs ``(end - start)/2 + 1`` units, where
     an end of -1 or 0 stands for the end of the batch; clipped to the text
-    and then to ``max_units``.  NULL without text.  The text is encoded once
-    per row and each step is its own column, so no step is recomputed.
+    and then to ``max_units``.  NULL without text.  Each step is its own
+    column, so no step is recomputed.  With ``bmp`` (a column of
+    :func:`bmp_flag`) texts whose units are characters are cut as strings
+    and only the others are encoded to UTF-16.
     """
-    df = df.withColumn("_rs_b", utf16(F.col(text)))
-    df = df.withColumn("_rs_n", idiv(F.octet_length("_rs_b"), 2))
+    t = F.col(text)
+    fast = F.coalesce(F.col(bmp), F.lit(False)) if bmp else F.lit(False)
+    df = df.withColumn("_rs_fast", fast)
+    df = df.withColumn("_rs_b", F.when(~F.col("_rs_fast"), utf16(t)))
+    df = df.withColumn(
+        "_rs_n", F.when(F.col("_rs_fast"), F.length(t)).otherwise(idiv(F.octet_length("_rs_b"), 2))
+    )
     end_bytes = F.when(F.col(end).isin(-1, 0), F.col("_rs_n") * 2).otherwise(F.col(end))
     n_units = idiv(end_bytes - F.col(start), 2) + 1
     if max_units is not None:
         n_units = F.least(n_units, F.lit(max_units))
-    df = df.withColumn("_rs_cut", slice_units(F.col("_rs_b"), idiv(F.col(start), 2), n_units))
-    df = df.withColumn(out, decode_utf16(F.col("_rs_cut")))
+    df = df.withColumn("_rs_len", F.greatest(n_units, F.lit(0)).cast("int"))
+    df = df.withColumn("_rs_s", F.greatest(idiv(F.col(start), 2), F.lit(0)).cast("int"))
+    df = df.withColumn("_rs_cut", F.when(~F.col("_rs_fast"), slice_units(F.col("_rs_b"), F.col("_rs_s"), F.col("_rs_len"))))
+    df = df.withColumn(
+        out,
+        F.when(F.col("_rs_fast"), t.substr(F.col("_rs_s") + 1, F.col("_rs_len"))).otherwise(decode_utf16(F.col("_rs_cut"))),
+    )
     return df.drop(*_tmp(df, "_rs_"))
 
 
 def add_active_statement(
-    df: DataFrame, text: str, start: str, end: str, cmd: str, out: str = "statement", whole_out: str = "whole_batch"
+    df: DataFrame,
+    text: str,
+    start: str,
+    end: str,
+    cmd: str,
+    out: str = "statement",
+    whole_out: str = "whole_batch",
+    bmp: str | None = None,
 ) -> DataFrame:
     """Add the running statement and whether the whole batch was returned.
 
@@ -109,18 +135,28 @@ def add_active_statement(
     end of -1 or 0) are cut out; the whole batch is returned when the start
     is 0, the end overruns the text, the cut falls inside a word, or the
     command is an index build.  Control characters are scrubbed either way.
+    ``bmp`` works as in :func:`add_recorded_statement`.
     """
     t = F.col(text)
-    df = df.withColumn("_as_b", utf16(t))
-    df = df.withColumn("_as_n", idiv(F.octet_length("_as_b"), 2))
+    fast = F.coalesce(F.col(bmp), F.lit(False)) if bmp else F.lit(False)
+    df = df.withColumn("_as_fast", fast)
+    df = df.withColumn("_as_b", F.when(~F.col("_as_fast"), utf16(t)))
+    df = df.withColumn(
+        "_as_n", F.when(F.col("_as_fast"), F.length(t)).otherwise(idiv(F.octet_length("_as_b"), 2))
+    )
     df = df.withColumn("_as_s", idiv(F.col(start), 2))
     df = df.withColumn(
         "_as_e", F.when(F.col(end).isin(-1, 0), F.col("_as_n")).otherwise(idiv(F.col(end), 2))
     )
-    df = df.withColumn("_as_pair", slice_units(F.col("_as_b"), F.col("_as_s") - 1, F.lit(2)))
-    pair = decode_utf16(F.col("_as_pair"))
+    pair_start = F.greatest(F.col("_as_s") - 1, F.lit(0)).cast("int")
+    df = df.withColumn(
+        "_as_pair",
+        F.when(F.col("_as_fast"), t.substr(pair_start + 1, F.lit(2))).otherwise(
+            decode_utf16(slice_units(F.col("_as_b"), F.col("_as_s") - 1, F.lit(2)))
+        ),
+    )
     word = r"^[\p{L}\p{N}]{2}$"
-    mid_word = (F.col("_as_s") >= 1) & (F.col("_as_s") < F.col("_as_n")) & F.regexp_like(pair, F.lit(word))
+    mid_word = (F.col("_as_s") >= 1) & (F.col("_as_s") < F.col("_as_n")) & F.regexp_like(F.col("_as_pair"), F.lit(word))
     has_text = t.isNotNull()
     whole = (
         F.coalesce(F.col(start) == 0, F.lit(False))
@@ -128,7 +164,11 @@ def add_active_statement(
         | (has_text & F.coalesce((F.col("_as_e") > F.col("_as_n")) | mid_word, F.lit(False)))
     )
     df = df.withColumn(whole_out, whole)
-    cut = slice_units(F.col("_as_b"), F.col("_as_s"), F.col("_as_e") - F.col("_as_s") + 1)
-    df = df.withColumn("_as_piece", F.when(F.col(whole_out), t).otherwise(decode_utf16(cut)))
+    length = F.greatest(F.col("_as_e") - F.col("_as_s") + 1, F.lit(0)).cast("int")
+    start_unit = F.greatest(F.col("_as_s"), F.lit(0)).cast("int")
+    cut = F.when(F.col("_as_fast"), t.substr(start_unit + 1, length)).otherwise(
+        decode_utf16(slice_units(F.col("_as_b"), F.col("_as_s"), F.col("_as_e") - F.col("_as_s") + 1))
+    )
+    df = df.withColumn("_as_piece", F.when(F.col(whole_out), t).otherwise(cut))
     df = df.withColumn(out, scrub_control_chars(F.col("_as_piece")))
     return df.drop(*_tmp(df, "_as_"))

@@ -18,6 +18,7 @@ from dbtrail.functions.chains import ancestor_pairs, blocker_walks
 from dbtrail.functions.resources import page_class, page_resource, parallel_node
 from dbtrail.functions.text import (
     add_active_statement,
+    bmp_flag,
     idiv,
     is_zero_handle,
     norm_status,
@@ -264,8 +265,11 @@ def request_deltas(processes: DataFrame) -> DataFrame:
 
 
 def _texts(sql_text: DataFrame) -> DataFrame:
-    return sql_text.select("server", "sql_handle", "text", "database_id", "object_id").dropDuplicates(
-        ["server", "sql_handle"]
+    """One batch text per handle, with its BMP flag computed once here."""
+    return (
+        sql_text.select("server", "sql_handle", "text", "database_id", "object_id")
+        .dropDuplicates(["server", "sql_handle"])
+        .withColumn("_bmp", bmp_flag(F.col("text")))
     )
 
 
@@ -273,7 +277,7 @@ def statement_text(processes: DataFrame, sql_text: DataFrame) -> DataFrame:
     """The statement each active session runs, cut from its batch text."""
     main = main_rows(processes).filter(~is_zero_handle(F.col("sql_handle")))
     j = main.join(_texts(sql_text), ["server", "sql_handle"], "left")
-    j = add_active_statement(j, "text", "stmt_start", "stmt_end", "cmd")
+    j = add_active_statement(j, "text", "stmt_start", "stmt_end", "cmd", bmp="_bmp")
     return j.select(*S, "session_id", "sql_handle", "statement", "whole_batch")
 
 
@@ -381,11 +385,11 @@ def running_requests(processes: DataFrame, sql_text: DataFrame) -> DataFrame:
         (F.col("ecid") == 0) & (F.col("session_id") >= FIRST_USER_SESSION) & ~status.isin("sleeping", "background")
     )
     j = (
-        req.join(_texts(sql_text).select("server", "sql_handle", "text"), ["server", "sql_handle"], "left")
+        req.join(_texts(sql_text).select("server", "sql_handle", "text", "_bmp"), ["server", "sql_handle"], "left")
         .withColumn("seconds", whole_seconds(F.col("last_batch"), F.col("snapshot_ts")))
         .withColumn("wait_resources", F.when(F.size("_res") > 0, F.array_join("_res", ",")))
     )
-    j = add_active_statement(j, "text", "stmt_start", "stmt_end", "cmd")
+    j = add_active_statement(j, "text", "stmt_start", "stmt_end", "cmd", bmp="_bmp")
     j = j.withColumn("statement", F.when(~is_zero_handle(F.col("sql_handle")), F.col("statement")))
     is_waitfor = F.coalesce(F.upper(F.trim(F.col("cmd"))) == "WAITFOR", F.lit(False))
     w = Window.partitionBy(*S).orderBy(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dbtrail.functions.chains import ancestor_pairs, blocker_walks
 from dbtrail.functions.resources import parse_lock_description
-from dbtrail.functions.text import add_recorded_statement, norm_status, rtrim_blanks
+from dbtrail.functions.text import add_recorded_statement, bmp_flag, norm_status, rtrim_blanks
 from dbtrail.operators.common import (
     S,
     blocker_of,
@@ -147,11 +147,13 @@ def blocking_capture(
     dbs = database_catalog.select(
         "server", F.col("database_id"), F.col("name").alias("database_name")
     ).dropDuplicates(["server", "database_id"])
-    texts = sql_text.select("server", "sql_handle", "text").dropDuplicates(["server", "sql_handle"])
+    texts = sql_text.select("server", "sql_handle", "text").dropDuplicates(["server", "sql_handle"]).withColumn(
+        "_bmp", bmp_flag(F.col("text"))
+    )
     status = norm_status(F.col("status"))
     out = involved.join(dbs, ["server", "database_id"], "left").join(texts, ["server", "sql_handle"], "left")
     out = add_recorded_statement(
-        out, "text", "stmt_start", "stmt_end", "sql_statement", RECORDED_STATEMENT_MAX
+        out, "text", "stmt_start", "stmt_end", "sql_statement", RECORDED_STATEMENT_MAX, bmp="_bmp"
     )
     return out.select(
         *S,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dbtrail.functions.numeric import ratio_half_up
-from dbtrail.functions.text import add_recorded_statement, idiv
+from dbtrail.functions.text import add_recorded_statement, bmp_flag, idiv
 from dbtrail.operators.activity import snapshot_sequence
 from dbtrail.operators.common import S
 from dbtrail.operators.waits import latest_snapshot
@@ -23,7 +23,8 @@ STATEMENT_KEY = ["sql_handle", "plan_handle", "start_offset", "end_offset"]
 
 def _texts(sql_text: DataFrame) -> DataFrame:
     return sql_text.dropDuplicates(["server", "sql_handle"]).select(
-        "server", "sql_handle", "text", "encrypted", F.col("database_id").alias("text_database_id")
+        "server", "sql_handle", "text", "encrypted", F.col("database_id").alias("text_database_id"),
+        bmp_flag(F.col("text")).alias("_bmp"),
     )
 
 
@@ -33,7 +34,7 @@ def cached_query_stats(query_stats: DataFrame, sql_text: DataFrame, pattern: str
     latest = latest_snapshot(query_stats)
     texts = _texts(sql_text).filter((F.col("encrypted") == F.lit(False)) & F.col("text").isNotNull())
     j = latest.join(texts, ["server", "sql_handle"])
-    j = add_recorded_statement(j, "text", "start_offset", "end_offset", "statement")
+    j = add_recorded_statement(j, "text", "start_offset", "end_offset", "statement", bmp="_bmp")
     if pattern is not None:
         j = j.filter(F.lower(F.col("statement")).contains(pattern.lower()))
     ex = F.col("execution_count")
@@ -76,7 +77,7 @@ def top_queries(
         "server", F.col("database_id").alias("text_database_id"), F.col("name").alias("database_name")
     ).dropDuplicates(["server", "text_database_id"])
     j = top.join(_texts(sql_text), ["server", "sql_handle"], "left").join(dbs, ["server", "text_database_id"], "left")
-    j = add_recorded_statement(j, "text", "start_offset", "end_offset", "statement")
+    j = add_recorded_statement(j, "text", "start_offset", "end_offset", "statement", bmp="_bmp")
     ex = F.col("execution_count")
     duration_s = idiv(F.col("total_elapsed_time"), 1_000_000)
 

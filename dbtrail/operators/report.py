@@ -14,7 +14,7 @@ import fnmatch
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dbtrail.functions.text import add_active_statement, idiv, is_zero_handle, norm_status, rtrim_blanks
+from dbtrail.functions.text import add_active_statement, bmp_flag, idiv, is_zero_handle, norm_status, rtrim_blanks
 from dbtrail.operators import activity as act
 from dbtrail.functions.chains import ancestor_pairs, blocker_walks
 from dbtrail.operators.common import S, distinct_by_snapshot, is_blocked, main_rows
@@ -318,9 +318,11 @@ def activity_report(
             F.lit("("), F.col("_top.wait_time").cast("string"), F.lit("ms)"), F.col("_top.wait_type"))).alias("wait_info"),
         F.when(awake, F.col("_top.blocker")).alias("blocking_session_id"),
     )
-    texts = sql_text.select("server", "sql_handle", "text").dropDuplicates(["server", "sql_handle"])
+    texts = sql_text.select("server", "sql_handle", "text").dropDuplicates(["server", "sql_handle"]).withColumn(
+        "_bmp", bmp_flag(F.col("text"))
+    )
     rep = rep.join(texts, ["server", "sql_handle"], "left")
-    rep = add_active_statement(rep, "text", "stmt_start", "stmt_end", "cmd", "sql_text", "_whole")
+    rep = add_active_statement(rep, "text", "stmt_start", "stmt_end", "cmd", "sql_text", "_whole", bmp="_bmp")
     rep = rep.withColumn("sql_text", F.when(~is_zero_handle(F.col("sql_handle")), F.col("sql_text")))
     rep = rep.join(counts, SESSION, "left").withColumn(
         "blocked_session_count", F.coalesce("blocked_session_count", F.lit(0))
@@ -354,7 +356,7 @@ def activity_report(
             F.min("tran_start_time").alias("tran_start_time"),
         )
         rep = rep.join(tran, SESSION, "left")
-    rep = rep.drop("text", "_whole", "stmt_start", "stmt_end", "cmd").orderBy(*S, _sort_key(sort), "session_id")
+    rep = rep.drop("text", "_bmp", "_whole", "stmt_start", "stmt_end", "cmd").orderBy(*S, _sort_key(sort), "session_id")
     out = format_activity(rep, format_mode)
     return select_columns(out, columns) if columns else out
 
@@ -435,14 +437,16 @@ def request_resource_rollup(processes: DataFrame, jobs: DataFrame, sql_text: Dat
     blocker_keys = per_request.filter(is_blocked(F.col("session_id"), F.col("blocked"))).select(
         *S, F.col("blocked").alias("session_id")
     ).distinct()
-    texts = sql_text.select("server", "sql_handle", "text").dropDuplicates(["server", "sql_handle"])
+    texts = sql_text.select("server", "sql_handle", "text").dropDuplicates(["server", "sql_handle"]).withColumn(
+        "_bmp", bmp_flag(F.col("text"))
+    )
     blocker_rows = (
         main_rows(processes)
         .filter(~is_zero_handle(F.col("sql_handle")))
         .join(blocker_keys, SESSION, "left_semi")
         .join(texts, ["server", "sql_handle"], "left")
     )
-    blockers = add_active_statement(blocker_rows, "text", "stmt_start", "stmt_end", "cmd").select(
+    blockers = add_active_statement(blocker_rows, "text", "stmt_start", "stmt_end", "cmd", bmp="_bmp").select(
         *S, F.col("session_id").alias("blocked"), F.col("statement").alias("blocker_statement")
     )
     res = lock_resource(F.col("lock_resource"))

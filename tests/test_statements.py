@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from dbtrail.functions.text import add_active_statement, add_recorded_statement
+from dbtrail.functions.text import add_active_statement, add_recorded_statement, bmp_flag
 
 # Made-up batch texts: non-Latin letters, a character outside the BMP, line
 # breaks, tabs and control characters.
@@ -52,20 +52,22 @@ def active(text, start, end, cmd):
 
 def test_recorded_statement(spark):
     rows = [(t, s, e) for t in TEXTS for s, e in OFFSETS] + [(None, 0, -1)]
-    df = spark.createDataFrame(rows, "text string, s int, e int")
-    got = add_recorded_statement(df, "text", "s", "e", "out", 8).collect()
-    for r in got:
-        assert r.out == recorded(r.text, r.s, r.e, 8), (r.text, r.s, r.e)
-    got = add_recorded_statement(df, "text", "s", "e", "out").collect()
-    for r in got:
-        assert r.out == recorded(r.text, r.s, r.e), (r.text, r.s, r.e)
+    df = spark.createDataFrame(rows, "text string, s int, e int").withColumn("bmp", bmp_flag(F.col("text")))
+    for flag in (None, "bmp"):
+        got = add_recorded_statement(df, "text", "s", "e", "out", 8, bmp=flag).collect()
+        for r in got:
+            assert r.out == recorded(r.text, r.s, r.e, 8), (flag, r.text, r.s, r.e)
+        got = add_recorded_statement(df, "text", "s", "e", "out", bmp=flag).collect()
+        for r in got:
+            assert r.out == recorded(r.text, r.s, r.e), (flag, r.text, r.s, r.e)
 
 
 def test_active_statement(spark):
     rows = [(t, s, e, c) for t in TEXTS for s, e in OFFSETS for c in ("SELECT", "CREATE INDEX")]
-    df = spark.createDataFrame(rows, "text string, s int, e int, cmd string")
-    for r in add_active_statement(df, "text", "s", "e", "cmd").collect():
-        assert (r.statement, r.whole_batch) == active(r.text, r.s, r.e, r.cmd), (r.text, r.s, r.e, r.cmd)
+    df = spark.createDataFrame(rows, "text string, s int, e int, cmd string").withColumn("bmp", bmp_flag(F.col("text")))
+    for flag in (None, "bmp"):
+        for r in add_active_statement(df, "text", "s", "e", "cmd", bmp=flag).collect():
+            assert (r.statement, r.whole_batch) == active(r.text, r.s, r.e, r.cmd), (flag, r.text, r.s, r.e, r.cmd)
 
 
 def test_missing_text_gives_null_statement(spark):
