@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dbtrail.llm import license_scan as licenses
+from dbtrail.llm import embedding_dedup, language_model, substring_dedup as substrings
 from dbtrail.llm import line_dedup as lines
 from dbtrail.llm import packing, quality_rules as rules, sentencepiece_codec, simhash, token_files
 from dbtrail.sources.sinks import scratch_dir
@@ -75,3 +76,20 @@ def line_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that ten or more documents share."""
     found = lines.deduplicate_lines(_documents(spark, root), min_docs=10)
     return found.select("row.doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How well every document is predicted by the word pairs of all others."""
+    return language_model.score_texts(_documents(spark, root))
+
+
+def substring_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages of 35 words that stand elsewhere too."""
+    found = substrings.remove_repeats(_documents(spark, root).select("doc_id", "text"), window=35)
+    return found.select("row.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Links of every embedding to those with a cosine of 0.9 or more."""
+    found = embedding_dedup.link_vectors(spark.read.parquet(f"{root}/embeddings.parquet"), threshold=0.9)
+    return found.select("*", (F.col("vec_id") == F.col("component_id")).alias("kept"))
