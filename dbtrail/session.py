@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import zipfile
 
 from pyspark.sql import SparkSession
@@ -40,13 +41,13 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``dbtrail`` importable by Python workers (pandas state functions).
 
     Zips the package once per session into the scratch folder and adds it
-    with ``addPyFile``.  When the scratch folder is on a shared filesystem
-    (a URI such as ``hdfs://``) nothing is shipped: clusters install the
-    package on every node.
+    with ``addPyFile``.  When the scratch folder is not a mounted path (a URI
+    such as ``hdfs://``) nothing is shipped: clusters install the package on
+    every node.
     """
     if spark.conf.get(_SHIPPED, None):
         return
-    target = scratch_dir(spark, "pyfiles")
+    target = re.sub("^file:(//)?", "", scratch_dir(spark, "pyfiles"))
     if "://" in target:
         return  # a shared filesystem: the package is expected to be installed on the nodes
     pkg = os.path.dirname(os.path.abspath(__file__))
