@@ -85,15 +85,19 @@ def limits(measured: DataFrame) -> DataFrame:
     return stored(joined.select("lang", "source", *[limit(m, x) for m, x in MEASURES.items()]), "limits")
 
 
-def apply_rules(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
+def apply_rules(
+    docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source", keep: list[str] | None = None
+) -> DataFrame:
     """Each input row as struct ``row`` with its counts and the verdict ``kept``.
 
+    ``row`` holds the columns named in ``keep``, all if it is not given.
+
     ``base_failed`` holds for texts under 20 words and for those with over 30 %
     of their words in repeated passages; they are never kept.  Rows with a NULL
     language or source form groups of their own.  NULL texts fail.
     """
     m = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+        F.struct(*[F.col(f"`{c}`") for c in keep or docs.columns]).alias("row"),
         F.col(lang_col).cast("string").alias("lang"),
         F.col(source_col).cast("string").alias("source"),
         measures(F.col(text_col)).alias("m"),

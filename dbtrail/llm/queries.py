@@ -68,8 +68,8 @@ def license_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Counts of every document and whether the corpus's own limits keep it."""
-    docs = _documents(spark, root)
-    return rules.apply_rules(docs).select("row.doc_id", "*").drop("row")
+    found = rules.apply_rules(_documents(spark, root), keep=["doc_id"])
+    return found.select("row.doc_id", "*").drop("row")
 
 
 def line_dedup(spark: SparkSession, root: str) -> DataFrame:

@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dbtrail.llm.common import id_and_text, map_arrow, stored
+from dbtrail.llm.common import id_and_text, map_arrow, partitions, stored
 from dbtrail.llm.components import connected_components
 
 SEED = 42
@@ -124,7 +124,7 @@ def close_fingerprints(values: DataFrame, distance: int = 3) -> DataFrame:
     crowded = stored(halves.join(met.select("part", "word"), ["part", "word"], "left_semi").select("fingerprint").distinct(), "crowded")
     # a word is met by at most as many fingerprints as lie around it, so these lists are bounded
     groups = (
-        _words_around(crowded, 64, distance)
+        _words_around(crowded.repartition(partitions(values.sparkSession), "fingerprint"), 64, distance)
         .groupBy("word")
         .agg(F.min(F.when(F.col("near"), F.col("fingerprint"))).alias("a"), F.collect_list("fingerprint").alias("all"))
         .filter((F.size("all") > 1) & F.col("a").isNotNull())
