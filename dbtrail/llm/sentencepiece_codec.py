@@ -107,7 +107,8 @@ class PieceCodec:
 
     def decode(self, ids: list[int]) -> str:
         """Text of ids; each byte that is not valid UTF-8 becomes U+FFFD."""
-        data = b"".join(map(self.surface.__getitem__, ids))[bool(ids) and ids[0] in self.blank_first :]
+        first = next((i for i in ids if self.surface[i]), None)
+        data = b"".join(map(self.surface.__getitem__, ids))[first in self.blank_first :]
         try:
             return data.decode()
         except UnicodeDecodeError:
