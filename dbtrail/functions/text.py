@@ -19,7 +19,13 @@ def idiv(a: Column, b) -> Column:
 
 def rtrim_blanks(col: Column) -> Column:
     """Remove trailing U+0020 padding (program names, job names)."""
-    return F.regexp_replace(col, r" +$", "")
+    return F.rtrim(col)
+
+
+def name_like(col: Column, pattern: str) -> Column:
+    """LIKE with ``%`` and ``_`` only: a backslash is part of the name, as in
+    ``DOMAIN\\user``."""
+    return col.like(pattern.replace("\\", "\\\\"))
 
 
 def norm_status(col: Column) -> Column:

@@ -22,6 +22,7 @@ from dbtrail.functions.text import (
     idiv,
     is_zero_handle,
     norm_status,
+    name_like,
     rtrim_blanks,
 )
 from dbtrail.operators.common import (
@@ -110,7 +111,7 @@ def request_top_wait(processes: DataFrame) -> DataFrame:
 
 
 def _pattern_match(col: Column, value) -> Column:
-    return F.lower(col).like(str(value).lower())
+    return name_like(F.lower(col), str(value).lower())
 
 
 def session_keep(
@@ -239,14 +240,16 @@ def request_deltas(processes: DataFrame) -> DataFrame:
     )
     seq = snapshot_sequence(processes)
     cur = main.join(seq, S)
-    prev = main.select(
+    # a session recorded twice with different figures counts from the lowest
+    before = F.min(F.struct("cpu", "physical_io", "memory_usage")).alias("_before")
+    prev = main.groupBy("server", F.col("snapshot_ts").alias("prev_snapshot_ts"), "session_id", "login_time").agg(before).select(
         "server",
-        F.col("snapshot_ts").alias("prev_snapshot_ts"),
+        "prev_snapshot_ts",
         "session_id",
         "login_time",
-        F.col("cpu").alias("_cpu"),
-        F.col("physical_io").alias("_io"),
-        F.col("memory_usage").alias("_mem"),
+        F.col("_before.cpu").alias("_cpu"),
+        F.col("_before.physical_io").alias("_io"),
+        F.col("_before.memory_usage").alias("_mem"),
     )
     j = cur.join(prev, ["server", "prev_snapshot_ts", "session_id", "login_time"], "left")
 

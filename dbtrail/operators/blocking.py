@@ -227,14 +227,16 @@ def _chosen_rows(history: DataFrame) -> DataFrame:
 def chain_members(history: DataFrame, start=None, end=None, idle_roots: bool = True) -> DataFrame:
     """Every blocked session paired with the root at the top of its chain.
 
-    Roots are sessions recorded with blocker 0 (a request) or NULL (an idle
-    session holding a transaction).  A pure cycle has no root.  Besides the
+    Roots are sessions with a row that has blocker 0 (a request) or NULL (an
+    idle session holding a transaction).  All rows of a session count as
+    edges; its other columns come from the chosen row.  A pure cycle has no root.  Besides the
     published columns this carries ``root_login`` for per-login reports.
     With ``idle_roots=False`` only request roots (blocker 0) start a chain,
     so chains under an idle session holding a transaction are not walked.
     """
-    chosen = _chosen_rows(_history(history, start, end))
-    edges = chosen.filter(is_blocked(F.col("session_id"), F.col("blocker_session_id"))).select(
+    rows = _history(history, start, end)
+    chosen = _chosen_rows(rows)
+    edges = rows.filter(is_blocked(F.col("session_id"), F.col("blocker_session_id"))).select(
         *S, "session_id", F.col("blocker_session_id").alias("blocker")
     )
     chains = ancestor_pairs(blocker_walks(edges, S), S).select(
@@ -243,7 +245,7 @@ def chain_members(history: DataFrame, start=None, end=None, idle_roots: bool = T
     is_root = F.col("blocker_session_id") == 0
     if idle_roots:
         is_root = is_root | F.col("blocker_session_id").isNull()
-    roots = chosen.filter(is_root).select(
+    roots = chosen.join(rows.filter(is_root).select(*S, "session_id").distinct(), [*S, "session_id"]).select(
         *S,
         F.col("session_id").alias("root_session_id"),
         F.col("database_name").alias("root_database_name"),

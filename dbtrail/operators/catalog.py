@@ -41,16 +41,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dbtrail.functions.text import name_like
+
 D = ["server", "database_id"]
 
 # Permission states: G grant, D deny, R revoke, W grant with grant option.
 STATE_NAMES = {"G": "GRANT", "D": "DENY", "R": "REVOKE", "W": "GRANT_WITH_GRANT_OPTION"}
 
 # Principals every server or database has; they are not listed as logins.
-BUILTIN_LOGIN_PATTERNS = ("##%", "NT AUTHORITY\\%", "NT SERVICE\\%", "sa")
+BUILTIN_LOGIN_PATTERNS = ("##%##", "NT AUTHORITY\\%", "NT SERVICE\\%", "sa")
 
 # Tables kept out of table definitions: tooling and replication metadata.
-TOOL_TABLE_PATTERNS = ("sys%", "MSpeer_%", "MSpub_%", "dtproperties", "MSreplication%", "sysdiagrams")
+TOOL_TABLE_PATTERNS = ("sysmerge%", "MS%", "dtproperties")
 
 
 def _state(col):
@@ -154,7 +156,7 @@ def login_inventory(server_principals: DataFrame, sql_logins: DataFrame) -> Data
     language."""
     logins = server_principals.filter(F.col("type").isin("S", "U", "G"))
     for p in BUILTIN_LOGIN_PATTERNS:
-        logins = logins.filter(~F.col("name").like(p))
+        logins = logins.filter(~name_like(F.col("name"), p))
     flags = sql_logins.select("server", "principal_id", "is_policy_checked", "is_expiration_checked")
     kind = F.when(F.col("type") == "S", "SQL_LOGIN").when(F.col("type") == "U", "WINDOWS_LOGIN").otherwise("WINDOWS_GROUP")
     return logins.join(flags, ["server", "principal_id"], "left").select(
@@ -216,7 +218,7 @@ def database_principal_inventory(
 def _user_tables(objects: DataFrame) -> DataFrame:
     t = objects.filter(F.col("type") == "U")
     for p in TOOL_TABLE_PATTERNS:
-        t = t.filter(~F.col("name").like(p))
+        t = t.filter(~name_like(F.col("name"), p))
     return t
 
 

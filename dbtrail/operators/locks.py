@@ -78,7 +78,7 @@ def lock_rows(processes: DataFrame) -> DataFrame:
         "res",
         F.lit(None).cast("string").alias("request_mode"),
         F.lit("GRANT").alias("request_status"),
-    )
+    ).distinct()  # one lock however many wait for it
     return waits.unionByName(held)
 
 

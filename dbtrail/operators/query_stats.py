@@ -47,7 +47,7 @@ def cached_query_stats(query_stats: DataFrame, sql_text: DataFrame, pattern: str
         "execution_count",
         idiv(F.col("total_worker_time"), 1000).alias("total_cpu_ms"),
         ratio_half_up(F.col("total_worker_time"), ex * 1000, 4, 19).alias("avg_cpu_ms"),
-        ratio_half_up(F.col("total_logical_reads") + F.col("total_logical_writes"), ex, 4, 19).alias("avg_io"),
+        ratio_half_up(F.col("total_logical_reads").cast("decimal(20,0)") + F.col("total_logical_writes"), ex, 4, 19).alias("avg_io"),
         ratio_half_up(F.col("total_elapsed_time"), ex * 1000, 4, 19).alias("avg_duration_ms"),
         idiv(F.col("last_elapsed_time"), 1000).alias("last_duration_ms"),
         "last_execution_time",

@@ -181,8 +181,8 @@ SORT_KEYS = {
 }
 
 
-def _sort_key(name: str) -> Column:
-    c = F.col(name)
+def _sort_key(name: str, column: str) -> Column:
+    c = F.col(column)
     return c.asc_nulls_last() if SORT_KEYS[name] == "asc" else c.desc_nulls_last()
 
 
@@ -328,11 +328,12 @@ def activity_report(
         "blocked_session_count", F.coalesce("blocked_session_count", F.lit(0))
     )
     if get_avg_time and query_stats is not None:
-        rep = rep.join(act.historical_avg_runtime(processes, query_stats), SESSION, "left")
+        rep = rep.join(act.historical_avg_runtime(processes, query_stats).groupBy(*SESSION).agg(F.max("avg_elapsed_ms").alias("avg_elapsed_ms")), SESSION, "left")
     if get_deltas:
-        rep = rep.join(act.request_deltas(processes).drop("interval_ms"), SESSION, "left")
+        deltas = [F.max(c).alias(c) for c in ("cpu_delta", "io_delta", "memory_delta")]
+        rep = rep.join(act.request_deltas(processes).groupBy(*SESSION).agg(*deltas), SESSION, "left")
     if jobs is not None:
-        rep = rep.join(act.agent_job_sessions(processes, jobs).drop("job_id"), SESSION, "left")
+        rep = rep.join(act.agent_job_sessions(processes, jobs).drop("job_id").dropDuplicates(SESSION), SESSION, "left")
     if get_task_info:
         tasks = task_wait_summary(processes, database_catalog).select(
             *SESSION, "request_id", F.col("wait_info").alias("task_wait_info"), "runnable_tasks"
@@ -356,8 +357,9 @@ def activity_report(
             F.min("tran_start_time").alias("tran_start_time"),
         )
         rep = rep.join(tran, SESSION, "left")
-    rep = rep.drop("text", "_bmp", "_whole", "stmt_start", "stmt_end", "cmd").orderBy(*S, _sort_key(sort), "session_id")
-    out = format_activity(rep, format_mode)
+    rep = rep.drop("text", "_bmp", "_whole", "stmt_start", "stmt_end", "cmd")
+    out = format_activity(rep.withColumns({"_by": F.col(sort), "_id": F.col("session_id")}), format_mode)
+    out = out.orderBy(*S, _sort_key(sort, "_by"), "_id").drop("_by", "_id")
     return select_columns(out, columns) if columns else out
 
 

@@ -38,12 +38,12 @@ def _as_ts(value) -> Column:
 
 def trim_spaces(col: Column) -> Column:
     """Strip leading and trailing U+0020 only; tabs and other blanks stay."""
-    return F.regexp_replace(col, r"^ +| +$", "")
+    return F.trim(col)
 
 
 def rtrim_spaces(col: Column) -> Column:
     """Strip trailing U+0020 (fixed-width padding), nothing else."""
-    return F.regexp_replace(col, r" +$", "")
+    return F.rtrim(col)
 
 
 def clean_text_columns(df: DataFrame) -> DataFrame:

@@ -61,7 +61,24 @@ def test_blocking_report_has_one_row_per_chain_member(spark):
     assert rep.filter("resource IS NULL").count() == 0
 
 
-@pytest.mark.parametrize("key", ["login_name", "open_tran_count", "blocking_session_id"])
-def test_report_sorts_by_any_key(spark, key):
-    rows = report.activity_report(spark, data_dir("sf0.001"), sort=key, format_mode=0).collect()
-    assert len(rows) > 0
+@pytest.mark.parametrize("key, mode", [("login_name", 0), ("cpu", 1), ("cpu", 0)])
+def test_report_is_sorted_whatever_its_format(spark, key, mode):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = report.activity_report(spark, data_dir("sf0.001"), sort=key, format_mode=mode).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+    def place(r):
+        v = r[key]
+        if key == "cpu":
+            v = None if v is None else -int(str(v).replace(",", ""))
+        return (r.server, r.snapshot_ts, v is None, v or 0 if key == "cpu" else v or "", r.session_id)
+
+    assert len(rows) > 1
+    assert [place(r) for r in rows] == sorted(place(r) for r in rows)
+
+
+def test_report_lists_each_session_once(spark):
+    rep = report.activity_report(spark, data_dir("odd"))
+    assert rep.count() == rep.select("server", "snapshot_ts", "session_id").distinct().count()
