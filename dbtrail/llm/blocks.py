@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from dbtrail.llm.common import map_arrow, partitions, stored
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 SHARD_BYTES = 32 << 20  # text bytes per shard at most
 PRIME = 0x9E3779B97F4A7C15
 Keys = tuple[np.ndarray, np.ndarray]  # the keys and a second hash that picks their shards
@@ -34,13 +34,11 @@ def make_blocks(docs: DataFrame, text_col: str = "text") -> DataFrame:
     The stored table fixes which rows form a block.  A text larger than a
     block has one to itself.
     """
-    packed = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text_col).cast("string").alias("text")
-    )
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
+            ends = np.cumsum(pc.fill_null(pc.binary_length(texts_of(batch, text_col)), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
             at = 0
             while at < len(batch):
                 before = ends[at - 1] if at else 0
@@ -63,6 +61,10 @@ def rows_of(packed: bytes) -> pa.RecordBatch:
         return source.read_next_batch()
 
 
+def texts_of(rows: pa.RecordBatch, text_col: str = "text") -> pa.Array:
+    return pc.struct_field(rows.column("row"), [text_col])
+
+
 def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words between ASCII white space, and where each text's words end."""
     split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))

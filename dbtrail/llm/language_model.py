@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dbtrail.llm.blocks import PRIME, Keys, count_keys, count_shards, make_blocks, mix, name_words, rows_of, totals_of, words_of
+from dbtrail.llm.blocks import PRIME, Keys, count_keys, count_shards, make_blocks, mix, name_words, rows_of, texts_of, totals_of, words_of
 from dbtrail.llm.common import id_and_text, map_arrow
 
 BACKOFF = 0.4
@@ -57,7 +57,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     shards = count_shards(blocks)
 
     def keys_of(row: dict) -> Keys:
-        one, pair, follows, _ = _ngrams(rows_of(row["rows"]).column("text"))
+        one, pair, follows, _ = _ngrams(texts_of(rows_of(row["rows"])))
         return _keys(one, pair, follows)
 
     counts = count_keys(blocks.select("block", "rows"), keys_of, shards, "ngram_counts")
@@ -66,7 +66,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         for batch in batches:
             for i in range(len(batch)):
                 rows = rows_of(batch.column("rows")[i].as_py())
-                one, pair, follows, text = _ngrams(rows.column("text"))
+                one, pair, follows, text = _ngrams(texts_of(rows))
                 n = np.bincount(text, minlength=len(rows))
                 score, known = np.zeros(len(one)), np.zeros(len(one), bool)
                 if len(one):
@@ -99,7 +99,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 def _count_words(blocks: DataFrame) -> int:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n = sum(len(words_of(rows_of(r.as_py()).column("text"))[0]) for r in batch.column("rows"))
+            n = sum(len(words_of(texts_of(rows_of(r.as_py())))[0]) for r in batch.column("rows"))
             yield pa.RecordBatch.from_arrays([pa.array([n], pa.int64())], ["n"])
 
     return map_arrow(blocks.select("rows"), run, "n long").agg(F.sum("n")).first()[0] or 0

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from dbtrail.llm.blocks import PRIME, Keys, count_keys, count_shards, make_blocks, mix, name_words, rows_of, totals_of, words_of
+from dbtrail.llm.blocks import PRIME, Keys, count_keys, count_shards, make_blocks, mix, name_words, rows_of, texts_of, totals_of, words_of
 from dbtrail.llm.common import map_arrow
 
 ROUNDS = 5
@@ -135,7 +135,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, text_col: str = "text") ->
     blocks = blocks.select("block", "rows")
 
     def passages(row: dict) -> Passages:
-        return Passages(rows_of(row["rows"]).column("text"), window)
+        return Passages(texts_of(rows_of(row["rows"]), text_col), window)
 
     symbols = count_keys(blocks, lambda row: passages(row).shared_symbols()[2], shards, "symbols")
 
@@ -151,7 +151,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, text_col: str = "text") ->
             for i in range(len(batch)):
                 row = {c: batch.column(c)[i].as_py() for c in ("rows", "symbols", "windows")}
                 rows = rows_of(row["rows"])
-                found = Passages(rows.column("text"), window)
+                found = Passages(texts_of(rows, text_col), window)
                 starts, keys = windows(found, row)
                 starts = starts[totals_of(keys, shards, row["windows"]) > 1]
                 covered = np.zeros(found.n + 1, np.int64)
