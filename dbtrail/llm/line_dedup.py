@@ -217,7 +217,9 @@ def drop_common_lines(
     lines = F.split("_text", "\n")
     kept = F.filter(lines, lambda x, i: ~F.array_contains("dropped", i))
     n_dropped = F.coalesce(F.size("dropped"), F.lit(0))
-    return rows.join(stored(dropped, "dropped-lines"), F.col("_i").eqNullSafe(F.col("_id")) & (F.col("_d") == F.col("_digest")), "left").select(
+    # the list of dropped lines has no bound, so texts meet it by a shuffle at every size
+    dropped = stored(dropped, "dropped-lines").hint("merge")
+    return rows.join(dropped, F.col("_i").eqNullSafe(F.col("_id")) & (F.col("_d") == F.col("_digest")), "left").select(
         "row",
         F.when(F.col("dropped").isNull(), F.col("_text")).otherwise(F.array_join(kept, "\n")).alias("kept"),
         F.size(lines).cast("long").alias("n_lines"),
