@@ -82,12 +82,6 @@ def session_settings(spark: SparkSession, root: str) -> DataFrame:
     return report.session_settings(_t(spark, root, "processes"))
 
 
-def cpu_utilization(spark: SparkSession, root: str, latest: bool = False) -> DataFrame:
-    """CPU used by all sessions of a server between consecutive snapshots, from the
-    growth of their cumulative CPU counters (ms of CPU per second of wall time)."""
-    return report.server_cpu(_t(spark, root, "processes"), latest)
-
-
 def lock_summary(spark: SparkSession, root: str) -> DataFrame:
     """Lock counts per request, resource, mode and status with parsed ids."""
     return locks.lock_summary(_t(spark, root, "processes"))

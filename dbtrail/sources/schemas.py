@@ -72,6 +72,9 @@ SCHEMAS: dict[str, str] = {
     "event_log": (
         "server string, file_name string, file_offset bigint, event_name string, event_data string"
     ),
+    "scheduler_monitor": (
+        "server string, snapshot_ts timestamp_ntz, ms_ticks bigint, record_ticks bigint, record string"
+    ),
 }
 
 # Tables sampled at a point in time; their rows carry the snapshot key.
