@@ -16,6 +16,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
@@ -80,12 +81,15 @@ class PieceCodec:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
     def _word(self, word: str) -> Iterator[int]:
-        ends: list[list[str]] = [[c] if c not in self.ids else [] for c in word]
-        for end, piece in self.pieces.iter(word):
-            ends[end].append(piece)
-        last = [""]
-        for end, pieces in enumerate(ends, 1):
-            last.append(next(p for p in pieces if self.pairs[last[end - len(p)], p]))
+        matches = self.pieces.iter(word)
+        if not self.ids.keys() >= set(word):  # characters without a piece end a prefix too
+            bare = ((end, c) for end, c in enumerate(word) if c not in self.ids)
+            matches = sorted(chain(matches, bare), key=itemgetter(0))
+        last, pairs = [""] * (len(word) + 1), self.pairs
+        for end, piece in matches:
+            end += 1
+            if not last[end] and pairs[last[end - len(piece)], piece]:
+                last[end] = piece
         found, end = [], len(word)
         while end:
             found.append(last[end])
