@@ -288,6 +288,12 @@ def wait_labels(processes: DataFrame, database_catalog: DataFrame) -> DataFrame:
     """``(Nms)TYPE`` plus a suffix naming the page and its class, the
     parallel node, or nothing, for every waiting thread."""
     rows = distinct_by_snapshot(processes.filter(F.col("wait_type").isNotNull()))
+    label = F.concat(F.lit("("), F.col("wait_time").cast("string"), F.lit("ms)"), F.col("wait_name"))
+    return with_wait_names(rows, database_catalog).select(*S, "session_id", "ecid", label.alias("label"))
+
+
+def with_wait_names(rows: DataFrame, database_catalog: DataFrame) -> DataFrame:
+    """Add ``wait_name``: the wait type and what it waits on, if a page or a parallel node."""
     rows = rows.withColumn("_page", page_resource(F.col("wait_resource")))
     dbs = database_catalog.select(
         "server", F.col("database_id").alias("_db"), F.col("name").alias("_db_name")
@@ -310,8 +316,7 @@ def wait_labels(processes: DataFrame, database_catalog: DataFrame) -> DataFrame:
         .when(wt.isin("CXPACKET", "CXCONSUMER") & node.isNotNull(), F.concat(F.lit(":"), node))
         .otherwise(F.lit(""))
     )
-    label = F.concat(F.lit("("), F.col("wait_time").cast("string"), F.lit("ms)"), wt, suffix)
-    return j.select(*S, "session_id", "ecid", label.alias("label"))
+    return j.select(*rows.columns[:-1], F.concat(wt, suffix).alias("wait_name"))
 
 
 def latest_snapshot_at(events: DataFrame, marks: DataFrame, out: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from dbtrail.functions.chains import ancestor_pairs, blocker_walks
 from dbtrail.functions.resources import parse_lock_description
 from dbtrail.functions.text import add_recorded_statement, bmp_flag, norm_status, rtrim_blanks
+from dbtrail.operators.locks import name_objects
 from dbtrail.operators.common import (
     S,
     blocker_of,
@@ -387,11 +388,11 @@ def blocking_alerts(
     )
 
 
-def blocking_report(history: DataFrame, database_catalog: DataFrame, start=None, end=None) -> DataFrame:
+def blocking_report(history: DataFrame, database_catalog: DataFrame, objects: DataFrame, start=None, end=None) -> DataFrame:
     """Readable report per blocked session and sample: its blocker and root,
     the wait resource resolved to lock kind, database, object, heap or
-    index, file and page, the label ``database.object`` style resource,
-    both statements and the wait."""
+    index, file and page, the resource as ``database.schema.object``, both
+    statements and the wait."""
     chosen = _chosen_rows(_history(history, start, end))
     members = chain_members(history, start, end)
     blocked = chosen.select(
@@ -404,21 +405,20 @@ def blocking_report(history: DataFrame, database_catalog: DataFrame, start=None,
         F.col("object_id").cast("bigint").alias("recorded_object_id"),
     )
     parsed = members.select("*", *parse_lock_description(F.col("wait_resources")))
-    dbs = database_catalog.select(
-        "server", F.col("database_id").alias("dbid"), F.col("name").alias("resource_database")
-    ).dropDuplicates(["server", "dbid"])
-    out = parsed.join(blocked, [*S, "session_id"]).join(dbs, ["server", "dbid"], "left")
-    # Key, page and row locks name a heap or index, not an object; outside
-    # tempdb the object the recorder stored for the sample stands in.
+    # Key, page and row locks name a heap, index or page; outside tempdb the
+    # object that the recorder stored for the sample stands in for unknown ones.
+    out = parsed.join(blocked, [*S, "session_id"]).withColumnsRenamed({"dbid": "database_id", "database_name": "_session_database"})
     out = out.withColumn(
-        "object_id",
-        F.coalesce(F.col("object_id"), F.when(F.coalesce(F.col("dbid"), F.lit(0)) != 2, F.col("recorded_object_id"))),
+        "recorded_object_id", F.when(F.coalesce(F.col("database_id"), F.lit(0)) != 2, F.col("recorded_object_id"))
     )
+    out = name_objects(out, database_catalog, objects, "recorded_object_id")
+    database = F.col("database_name")
     label = (
-        F.when(F.col("dbid") == 2, F.lit("tempdb"))
-        .when(F.col("object_id").isNotNull(), F.concat_ws(".", F.col("resource_database"), F.col("object_id").cast("string")))
-        .when(F.col("hobt_id").isNotNull(), F.concat_ws(".", F.col("resource_database"), F.concat(F.lit("hobt:"), F.col("hobt_id").cast("string"))))
-        .when(F.col("page_id").isNotNull(), F.concat_ws(":", F.col("resource_database"), F.col("file_id").cast("string"), F.col("page_id").cast("string")))
+        F.when(F.col("database_id") == 2, F.lit("tempdb"))
+        .when(F.col("object_name").isNotNull(), F.concat_ws(".", database, "schema_name", "object_name"))
+        .when(F.col("object_id").isNotNull(), F.concat_ws(".", database, F.col("object_id").cast("string")))
+        .when(F.col("hobt_id").isNotNull(), F.concat_ws(".", database, F.concat(F.lit("hobt:"), F.col("hobt_id").cast("string"))))
+        .when(F.col("page_id").isNotNull(), F.concat_ws(":", database, F.col("file_id").cast("string"), F.col("page_id").cast("string")))
         .when(F.col("subresource").isNotNull(), F.concat(F.lit("["), F.col("subresource"), F.lit("]")))
         .otherwise(F.lit("n/a"))
     )
@@ -433,8 +433,11 @@ def blocking_report(history: DataFrame, database_catalog: DataFrame, start=None,
         "wait_type",
         "wait_time",
         "lock_kind",
-        F.coalesce(F.col("resource_database"), F.col("database_name")).alias("database_name"),
+        F.coalesce(database, F.col("_session_database")).alias("database_name"),
+        "schema_name",
+        "object_name",
         "object_id",
+        "index_id",
         "hobt_id",
         "file_id",
         "page_id",

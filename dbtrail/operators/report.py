@@ -18,7 +18,7 @@ from dbtrail.functions.text import add_active_statement, bmp_flag, idiv, is_zero
 from dbtrail.operators import activity as act
 from dbtrail.functions.chains import ancestor_pairs, blocker_walks
 from dbtrail.operators.common import S, distinct_by_snapshot, is_blocked, main_rows
-from dbtrail.operators.locks import lock_resource, nested_locks
+from dbtrail.operators.locks import inferred_locks, lock_resource, nested_locks
 from dbtrail.operators.operations import transaction_log_usage
 
 SESSION = [*S, "session_id"]
@@ -76,31 +76,12 @@ def enrich_requests(processes: DataFrame, database_catalog: DataFrame) -> DataFr
     )
 
 
-def _wait_label_type(label: Column) -> Column:
-    return F.regexp_replace(label, r"^\(\d+ms\)", "")
-
-
-def task_wait_summary(processes: DataFrame, database_catalog: DataFrame) -> DataFrame:
-    """Per awake request: task count, CPU and I/O, and a summary of its
-    waits per label as ``(Nx: min/avg/maxms)LABEL`` (one value when all are
-    equal, two when N is 2), lock waits first, then by count and label."""
-    rows = distinct_by_snapshot(processes)
-    status = norm_status(F.col("status"))
-    req = rows.filter(status != "sleeping")
-    totals = req.groupBy(*SESSION, "request_id").agg(
-        F.countDistinct("ecid").cast("int").alias("tasks"),
-        F.max("cpu").alias("cpu"),
-        F.max("physical_io").alias("reads"),
-        F.count(F.when(norm_status(F.col("status")) == "runnable", 1)).alias("runnable_tasks"),
-    )
-    labels = act.wait_labels(req, database_catalog).withColumn("wait_label", _wait_label_type(F.col("label")))
-    waits = req.select(*SESSION, "ecid", "request_id", "wait_time", "wait_type").join(
-        labels.select(*SESSION, "ecid", "wait_label"), [*SESSION, "ecid"]
+def _wait_summary(tasks: DataFrame, database_catalog: DataFrame) -> DataFrame:
+    """``wait_info`` per request from its tasks' ``wait_type``, ``wait_resource`` and ``wait_time``."""
+    waits = tasks.filter((F.col("wait_time") > 0) & (F.col("wait_type") != "OLEDB")).select(
+        *SESSION, "request_id", "wait_type", "wait_resource", "wait_time"
     )
-    waits = waits.filter(
-        (F.col("wait_time") > 0) & (F.col("wait_type") != "OLEDB")
-    )
-    stats = waits.groupBy(*SESSION, "request_id", "wait_label").agg(
+    stats = act.with_wait_names(waits, database_catalog).groupBy(*SESSION, "request_id", "wait_name").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("wait_time").alias("lo"),
         idiv(F.sum("wait_time"), F.count(F.lit(1))).alias("avg"),
@@ -112,16 +93,38 @@ def task_wait_summary(processes: DataFrame, database_catalog: DataFrame) -> Data
         .when(n == 2, F.concat_ws("/", F.col("lo").cast("string"), F.col("hi").cast("string")))
         .otherwise(F.concat_ws("/", F.col("lo").cast("string"), F.col("avg").cast("string"), F.col("hi").cast("string")))
     )
-    text = F.concat(F.lit("("), n.cast("string"), F.lit("x: "), values, F.lit("ms)"), F.col("wait_label"))
+    text = F.concat(F.lit("("), n.cast("string"), F.lit("x: "), values, F.lit("ms)"), F.col("wait_name"))
     key = F.struct(
-        (~F.col("wait_label").startswith("LCK_")).alias("not_lock"), (-n).alias("neg_n"), F.col("wait_label"), text.alias("text")
+        (~F.col("wait_name").startswith("LCK_")).alias("not_lock"), (-n).alias("neg_n"), F.col("wait_name"), text.alias("text")
     )
-    summary = stats.groupBy(*SESSION, "request_id").agg(F.array_sort(F.collect_list(key)).alias("_w")).select(
+    return stats.groupBy(*SESSION, "request_id").agg(F.array_sort(F.collect_list(key)).alias("_w")).select(
         *SESSION, "request_id", F.array_join(F.transform("_w", lambda x: x["text"]), ", ").alias("wait_info")
     )
-    return totals.join(summary, [*SESSION, "request_id"], "left").select(
-        *SESSION, "request_id", "tasks", "cpu", "reads", "runnable_tasks", "wait_info"
+
+
+def task_wait_summary(tasks: DataFrame, database_catalog: DataFrame) -> DataFrame:
+    """Per request: its tasks, their I/O, context switches and CPU, and a
+    summary of their waits as ``(Nx: min/avg/maxms)WAIT`` (one value when all
+    are equal, two when N is 2), lock waits first, then by count and name.
+    A task that waits for a processor waits on ``RUNNABLE``."""
+    runnable = (F.col("task_state") == "RUNNABLE") & F.col("wait_type").isNull()
+    rows = distinct_by_snapshot(tasks).withColumns({
+        "wait_time": F.when(runnable, F.col("runnable_ms")).otherwise(F.col("wait_ms")),
+        "wait_type": F.when(runnable, "RUNNABLE").otherwise(F.col("wait_type")),
+    })
+    sums = ("pending_io_count", "context_switches", "cpu_ms", "reads", "writes")
+    totals = rows.groupBy(*SESSION, "request_id").agg(
+        F.count(F.lit(1)).cast("int").alias("tasks"), *[F.sum(c).alias(c) for c in sums]
     )
+    return totals.join(_wait_summary(rows, database_catalog), [*SESSION, "request_id"], "left")
+
+
+def thread_wait_summary(processes: DataFrame, database_catalog: DataFrame) -> DataFrame:
+    """The wait summary of every awake request and its runnable threads, from thread snapshots."""
+    status = norm_status(F.col("status"))
+    rows = distinct_by_snapshot(processes.filter(status != "sleeping"))
+    totals = rows.groupBy(*SESSION, "request_id").agg(F.count(F.when(status == "runnable", 1)).alias("runnable_tasks"))
+    return totals.join(_wait_summary(rows, database_catalog), [*SESSION, "request_id"], "left")
 
 
 def format_duration(ms: Column) -> Column:
@@ -335,12 +338,12 @@ def activity_report(
     if jobs is not None:
         rep = rep.join(act.agent_job_sessions(processes, jobs).drop("job_id").dropDuplicates(SESSION), SESSION, "left")
     if get_task_info:
-        tasks = task_wait_summary(processes, database_catalog).select(
+        tasks = thread_wait_summary(processes, database_catalog).select(
             *SESSION, "request_id", F.col("wait_info").alias("task_wait_info"), "runnable_tasks"
         )
         rep = rep.join(tasks, [*SESSION, "request_id"], "left")
     if get_locks:
-        locks = nested_locks(processes, database_catalog).groupBy(*SESSION).agg(
+        locks = nested_locks(inferred_locks(processes), database_catalog).groupBy(*SESSION).agg(
             F.concat(F.lit("["), F.array_join(F.array_sort(F.collect_list("locks")), ","), F.lit("]")).alias("locks")
         )
         rep = rep.join(locks, SESSION, "left")

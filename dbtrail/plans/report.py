@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dbtrail.operators import activity, blocking, events, locks, query_stats, report, waits
+from dbtrail.operators.common import distinct_by_snapshot
 from dbtrail.sources.telemetry import read_table
 
 
@@ -21,10 +22,9 @@ def enrich_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def task_wait_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Per awake request: task count, CPU and I/O, and a summary of its waits per label
-    as ``(Nx: min/avg/maxms)LABEL`` (one value when all are equal, two when N is 2),
-    lock waits first, then by count and label."""
-    return report.task_wait_summary(_t(spark, root, "processes"), _t(spark, root, "database_catalog"))
+    """Per request: its tasks with their I/O, context switches and CPU, and a summary of
+    their waits as ``(Nx: min/avg/maxms)WAIT``, lock waits first."""
+    return report.task_wait_summary(_t(spark, root, "tasks"), _t(spark, root, "database_catalog"))
 
 
 def activity_formatting(spark: SparkSession, root: str, mode: int = 1) -> DataFrame:
@@ -82,38 +82,41 @@ def session_settings(spark: SparkSession, root: str) -> DataFrame:
     return report.session_settings(_t(spark, root, "processes"))
 
 
+def _locks(spark: SparkSession, root: str) -> DataFrame:
+    """The lock snapshots, each exported row once."""
+    return distinct_by_snapshot(_t(spark, root, "locks"))
+
+
 def lock_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Lock counts per request, resource, mode and status with parsed ids."""
-    return locks.lock_summary(_t(spark, root, "processes"))
+    """Number of locks held and awaited per request, database, object and lock kind."""
+    return locks.lock_summary(_locks(spark, root))
 
 
 def lock_object_names(spark: SparkSession, root: str) -> DataFrame:
-    """Give each locked entity its database name and, when an object catalog ``(server,
-    database_id, object_id, schema_name, object_name)`` is supplied, its schema and
-    object name."""
-    return locks.lock_object_names(_t(spark, root, "processes"), _t(spark, root, "database_catalog"))
+    """The lock summary with the names of the locked databases, schemas and objects, and
+    the id of the locked index."""
+    return locks.lock_object_names(_locks(spark, root), _t(spark, root, "database_catalog"), _t(spark, root, "objects"))
 
 
 def nested_locks(spark: SparkSession, root: str) -> DataFrame:
     """One JSON document per request: databases, the objects within them and their locks
     with mode, status and count, every list sorted."""
-    return locks.nested_locks(_t(spark, root, "processes"), _t(spark, root, "database_catalog"))
+    return locks.nested_locks(_locks(spark, root), _t(spark, root, "database_catalog"), _t(spark, root, "objects"))
 
 
 def blocked_object_info(spark: SparkSession, root: str) -> DataFrame:
-    """For every lock wait of a blocked request: the lock type, database, object, heap
-    or index, file and page, or metadata resource, with the object id the blocking
-    recorder stored for the same sample."""
+    """For every lock wait of a blocked request: the lock type and the named database,
+    object and index, the file and page, metadata resource or application lock."""
     return locks.blocked_object_info(
-        _t(spark, root, "processes"), _t(spark, root, "blocking_history"), _t(spark, root, "database_catalog")
+        *[_t(spark, root, name) for name in ("processes", "blocking_history", "database_catalog", "objects")]
     )
 
 
 def blocking_report(spark: SparkSession, root: str) -> DataFrame:
     """Readable report per blocked session and sample: its blocker and root, the wait
     resource resolved to lock kind, database, object, heap or index, file and page,
-    the label ``database.object`` style resource, both statements and the wait."""
-    return blocking.blocking_report(_t(spark, root, "blocking_history"), _t(spark, root, "database_catalog"))
+    the resource as ``database.schema.object``, both statements and the wait."""
+    return blocking.blocking_report(*[_t(spark, root, name) for name in ("blocking_history", "database_catalog", "objects")])
 
 
 def io_stalls(spark: SparkSession, root: str) -> DataFrame:

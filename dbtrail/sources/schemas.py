@@ -72,6 +72,23 @@ SCHEMAS: dict[str, str] = {
     "event_log": (
         "server string, file_name string, file_offset bigint, event_name string, event_data string"
     ),
+    "tasks": (
+        "server string, snapshot_ts timestamp_ntz, session_id int, request_id int, ecid int, "
+        "task_state string, runnable_ms bigint, wait_type string, wait_resource string, "
+        "wait_ms bigint, pending_io_count bigint, context_switches bigint, cpu_ms bigint, "
+        "reads bigint, writes bigint, tempdb_pages bigint"
+    ),
+    "locks": (
+        "server string, snapshot_ts timestamp_ntz, session_id int, request_id int, "
+        "resource_type string, resource_subtype string, database_id int, "
+        "resource_description string, entity_id bigint, request_mode string, "
+        "request_status string, transaction_id bigint, begin_time timestamp_ntz, "
+        "log_records bigint, log_bytes bigint"
+    ),
+    "objects": (
+        "server string, database_id int, resource_type string, file_id int, resource_id bigint, "
+        "object_id int, index_id int, schema_name string, object_name string, object_type string"
+    ),
     "scheduler_monitor": (
         "server string, snapshot_ts timestamp_ntz, ms_ticks bigint, record_ticks bigint, record string"
     ),

@@ -8,12 +8,15 @@ rows to a new location that the caller then reads from.
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 DATE_COL = "snapshot_date"
 
@@ -110,6 +113,30 @@ def purge_history(
     return spark.read.option("basePath", dest).parquet(dest)
 
 
+def store_days(df: DataFrame, path: str, days: list[dt.date] | None = None) -> None:
+    """Store rows with a ``server`` and a ``day`` so that they replace what
+    earlier runs stored of the same days.
+
+    Every run adds files of its own under ``day=…/run=…`` and
+    :func:`read_days` takes each day from its latest run, so nothing is
+    deleted and readers never meet a half-replaced day.  ``days`` names the
+    days that are replaced even if no row is left for them.
+    """
+    spark = df.sparkSession
+    if days:
+        emptied = spark.createDataFrame([(d,) for d in days], "day date")  # rows without a server
+        df = df.unionByName(emptied, allowMissingColumns=True)
+    run = F.lit(time.time_ns() // 1000).alias("run")
+    df.select("*", run).repartition("day").write.mode("append").partitionBy("day", "run").parquet(path)
+
+
+def read_days(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The days stored by :func:`store_days`, each from its latest run."""
+    rows = spark.read.schema(StructType([*schema.fields, StructField("run", LongType())])).parquet(path)
+    latest = rows.groupBy("day").agg(F.max("run").alias("run"))
+    return rows.join(latest, ["day", "run"], "left_semi").filter(F.col("server").isNotNull()).select(*schema.names)
+
+
 def export_report(df: DataFrame, path: str) -> None:
     """CSV export with every field quoted and inner quotes doubled."""
     (

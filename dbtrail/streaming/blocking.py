@@ -13,6 +13,9 @@ no blocked snapshot can follow within the gap.  A snapshot that reaches the
 point threshold is flagged (``early_alert``) in the micro-batch that brings
 it; every snapshot gets its final alert row as it is folded.  Both go to one Parquet table partitioned by
 ``kind``, written by the exactly-once file sink.
+
+Point alerts alone need no episode state: :func:`start_point_alerts` counts
+the blocked sessions of each snapshot in an append-mode aggregation.
 """
 
 from __future__ import annotations
@@ -191,6 +194,34 @@ def start_blocking_episodes(
     return with_trigger(writer, trigger).start()
 
 
+def point_alert_stream(rows: DataFrame, point: int = 20, delay: str = DEFAULT_WATERMARK) -> DataFrame:
+    """Every snapshot with blocked sessions, once it is complete: how many
+    there are, and whether they are ``point`` or more."""
+    rows = rows.filter(or_heartbeat(is_blocked(F.col("session_id"), F.col("blocker_session_id"))))
+    blocked = F.size(F.collect_set("session_id"))
+    return (
+        watermarked(rows, delay)
+        .groupBy("server", "snapshot_ts", EVENT_TIME)
+        .agg(blocked.alias("blocked_sessions"))
+        .select(*S, "blocked_sessions", (F.col("blocked_sessions") >= point).alias("point_alert"))
+    )
+
+
+def start_point_alerts(
+    spark: SparkSession,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    point: int = 20,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Write the point alert of every recorded snapshot as history files arrive."""
+    out = point_alert_stream(read_stream(spark, source, "blocking_history", max_files_per_trigger), point)
+    writer = out.writeStream.outputMode("append").format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, trigger).start()
+
+
 def read_episodes(spark: SparkSession, sink: str) -> DataFrame:
     """Closed episodes written by :func:`start_blocking_episodes`."""
     return (

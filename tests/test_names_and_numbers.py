@@ -60,7 +60,7 @@ def test_one_held_lock_counts_once(spark):
     threads = spark.createDataFrame(
         rows, "server string, snapshot_ts timestamp_ntz, session_id int, ecid int, request_id int, blocked int, wait_type string, wait_resource string"
     )
-    held = locks.lock_summary(threads).filter("request_status = 'GRANT'").collect()
+    held = locks.lock_summary(locks.inferred_locks(threads)).filter("request_status = 'GRANT'").collect()
     assert [(r.session_id, r.lock_count) for r in held] == [(50, 1)]
 
 

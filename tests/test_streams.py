@@ -133,3 +133,25 @@ def test_request_delta_stream_equals_batch(spark):
     got = sorted(tuple(r) for r in spark.read.parquet(f"{work}/out").collect())
     exp = sorted(tuple(r) for r in request_deltas(rows).collect())
     assert got == exp and len(got) > 0
+
+
+def test_point_alert_stream_equals_batch_across_a_restart(spark):
+    from conftest import data_dir
+    from pyspark.sql import functions as F
+
+    from dbtrail.operators.blocking import blocking_alerts
+    from dbtrail.sources.telemetry import read_table
+    from dbtrail.streaming.blocking import start_point_alerts
+
+    work = scratch_dir(spark, "stream-point-alerts")
+    hist = read_table(spark, data_dir("sf0.001"), "blocking_history")
+    cut = F.lit("2026-03-05 00:00:00").cast("timestamp_ntz")
+    hist.filter(F.col("snapshot_ts") < cut).write.parquet(f"{work}/in/a")
+    start_point_alerts(spark, f"{work}/in/*/*.parquet", f"{work}/out", f"{work}/ck", point=3).awaitTermination()
+    hist.filter(F.col("snapshot_ts") >= cut).write.parquet(f"{work}/in/b")
+    start_point_alerts(spark, f"{work}/in/*/*.parquet", f"{work}/out", f"{work}/ck", point=3).awaitTermination()
+    _write(spark, _heartbeat(SCHEMAS["blocking_history"], dt.datetime(2026, 3, 12)), SCHEMAS["blocking_history"], f"{work}/in/c")
+    start_point_alerts(spark, f"{work}/in/*/*.parquet", f"{work}/out", f"{work}/ck", point=3).awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{work}/out").collect())
+    exp = sorted(tuple(r) for r in blocking_alerts(hist, point=3).drop("continuous_alert").collect())
+    assert got == exp and {r[3] for r in got} == {True, False}
