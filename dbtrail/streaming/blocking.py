@@ -71,12 +71,11 @@ def start_blocking_capture(
     snaps = whole_snapshots(read_stream(spark, source, "processes", max_files_per_trigger))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         batch = batch.persist()
         try:
-            rows = blocking_capture(batch, sql_text, database_catalog)
-            append_history(batch.sparkSession, rows, history, CAPTURE_KEY)
+            if not batch.isEmpty():
+                rows = blocking_capture(batch, sql_text, database_catalog)
+                append_history(batch.sparkSession, rows, history, CAPTURE_KEY)
         finally:
             batch.unpersist()
 
