@@ -3,43 +3,52 @@
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
 
 import numpy as np
-import tiktoken
+from tokenizers import Tokenizer
 
-#: How byte-level BPE splits a text before it merges bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Between a visible ASCII character and a blank or line feed: no token of a byte-level vocabulary
+#: spans such a place, and what stands on one side never changes the ids of the other.
+CUTS = re.compile(r"(?=[ \n])(?<=[!-~])")
+WORD_CHARS, WORDS = 40, 1 << 18  # length and number of the words whose ids are remembered
 
 
-def _byte_of_letter() -> dict[str, int]:
-    """Vocabulary files write bytes as letters: printable ones as themselves,
-    the others as the letters from U+0100 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [b for b in range(256) if b not in set(printable)]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
+class _Words(dict):
+    """The ids of words as bytes, by the ``tokenizers`` library when first asked for."""
 
+    def __init__(self, vocabulary: str):
+        self.encoder = Tokenizer.from_file(vocabulary)
+        spec = json.loads(self.encoder.to_str())
+        split = spec["pre_tokenizer"] or {}
+        self.apart = (
+            split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
+            and not any(spec[k] for k in ("normalizer", "truncation", "padding"))
+            and not any(t["rstrip"] or re.search(r"\s", t["content"]) for t in spec["added_tokens"])
+        )
 
-@lru_cache(maxsize=2)
-def byte_bpe(vocabulary: str) -> tiktoken.Encoding:
-    """The encoder of a byte-level BPE ``tokenizer.json``, once per process.
+    def __missing__(self, word: str) -> bytes:
+        ids = np.array(self.encoder.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if len(word) <= WORD_CHARS:
+            if len(self) >= WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
 
-    Every entry of such a vocabulary is made by one merge, ranked by its id,
-    so merging by rank gives the ids that the ``tokenizers`` library gives,
-    about four times as fast.
-    """
-    letters = _byte_of_letter()
-    with open(vocabulary, encoding="utf-8") as f:
-        spec = json.load(f)
-    special = {t["content"] for t in spec["added_tokens"]}
-    ranks = {bytes(letters[c] for c in piece): i for piece, i in spec["model"]["vocab"].items() if piece not in special}
-    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+@lru_cache(maxsize=2)
+def _words(vocabulary: str) -> _Words:
+    return _Words(vocabulary)
 
 
 def encode(text: str | None, vocabulary: str, end_id: int) -> np.ndarray:
     """Ids of a whole text and ``end_id`` behind them, as uint32.
 
-    NULL counts as empty; names of special tokens in a text are plain text.
+    They are those of the ``tokenizers`` library without added special tokens;
+    the name of a special token in a text gives that token's id.  NULL counts
+    as empty.
     """
-    ids = byte_bpe(vocabulary).encode_to_numpy(text, disallowed_special=()) if text else np.empty(0, np.uint32)
-    return np.append(ids, np.uint32(end_id)).astype("<u4")
+    words = _words(vocabulary)
+    parts = CUTS.split(text or "") if words.apart else [text or ""]
+    return np.frombuffer(b"".join([*map(words.__getitem__, parts), np.uint32(end_id).astype("<u4").tobytes()]), "<u4")

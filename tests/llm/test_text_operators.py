@@ -5,6 +5,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -15,7 +16,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from dbtrail.llm import (
-    language_model, license_scan, line_dedup, packing, quality_rules, sentencepiece_codec, simhash, substring_dedup, token_files,
+    language_model, license_scan, line_dedup, packing, quality_rules, sentencepiece_codec, simhash, substring_dedup, token_files, tokens,
 )
 from dbtrail.sources.sinks import scratch_dir
 
@@ -210,9 +211,22 @@ def test_cuckoo_filter_holds_and_forgets():
     assert made.contains(keys[1500:3000]).all() and made.contains(keys[:1500]).mean() < 0.01
 
 
+@cache
+def _library():
+    return tokenizers.Tokenizer.from_file(BYTE_BPE)
+
+
 def _ids(text, end):
-    encoder = tokenizers.Tokenizer.from_file(BYTE_BPE)
-    return np.array([*encoder.encode(text or "", add_special_tokens=False).ids, end], "<u4")
+    return np.array([*_library().encode(text or "", add_special_tokens=False).ids, end], "<u4")
+
+
+def test_token_ids_are_those_of_the_library():
+    r = random.Random(2)
+    parts = ["a", "the", "'s", "'", " ", "  ", "\n", "\t", "é", "語", "😀", "\x00", "\x1c", "\x85", "\xa0", "1", "!", "==", "<|endoftext|>", "<|endo"]
+    some = ["".join(r.choice(parts) for _ in range(r.randint(0, 12))) for _ in range(3000)]
+    for text in ["a <|endoftext|> b", "a" + " " * 1_200_000 + "b", "\n" * 1_200_000, *some]:
+        assert np.array_equal(tokens.encode(text, BYTE_BPE, 2), _ids(text, 2))
+    assert tokens.encode("a <|endoftext|> b", BYTE_BPE, 2).tolist() == [64, 220, 50256, 275, 2]
 
 
 def test_packing_places_every_id_once(docs, rows, none):
