@@ -1,16 +1,17 @@
 """Language-model scores from the corpus's own n-gram counts.
 
-A text is scored by stupid backoff: a word after another has the share of that
-pair among all places of the first word; where the pair is unknown, a fixed
-part of the second word's own share.  The counts come from all other texts: a
-document's own n-grams are taken off first, else every pair would be known.
-The count table is spread over shards by hash and joined to the n-grams of
-each block of texts; scores are summed per document.
+A text is scored by stupid backoff: a word has the share of the longest known
+n-gram that ends at it among all places of the words before it; for each word
+by which the context had to be shortened, a fixed part of that.  The counts
+come from all other texts: a document's own n-grams are taken off first, else
+every n-gram would be known.  The n-grams of each length are counted on their
+own, spread over shards by hash, and the answers joined to the blocks of
+texts; scores are summed per document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,19 +24,24 @@ from dbtrail.llm.common import id_and_text, map_arrow
 BACKOFF = 0.4
 
 
-def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word names, pair names (pair i ends at word i), whether word i ends a
-    pair, and each word's text."""
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's name and its text."""
     words, ends = words_of(texts)
-    one = name_words(words)
-    text = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
-    pair = np.concatenate((one[:1], mix(one[:-1] * np.uint64(PRIME) + one[1:]))) if len(one) else one
-    return one, pair, np.concatenate(([False], text[1:] == text[:-1]))[: len(one)], text
+    return name_words(words), np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
 
 
-def _keys(one: np.ndarray, pair: np.ndarray, follows: np.ndarray) -> Keys:
-    keys = np.concatenate((one, pair[follows]))
-    return keys, mix(keys) >> np.uint64(16)
+def _ngrams(one: np.ndarray, text: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length up to ``order``: the names of the n-grams that end at
+    each word, and whether the word's text has one there."""
+    names, real = one, np.ones(len(one), bool)
+    for n in range(1, order + 1):
+        yield names, real
+        names = np.concatenate((names[:1], mix(names[:-1] * np.uint64(PRIME) + one[1:])))
+        real = np.concatenate((np.zeros(min(n, len(one)), bool), text[n:] == text[:-n]))
+
+
+def _keys(names: np.ndarray) -> Keys:
+    return names, mix(names) >> np.uint64(16)
 
 
 def _own(keys: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -45,41 +51,49 @@ def _own(keys: np.ndarray, text: np.ndarray) -> np.ndarray:
     return counts[place]
 
 
-def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = 5) -> DataFrame:
     """(doc_id, n_words, n_known_pairs, log_score, mean_log_score), one row per input row.
 
-    ``log_score`` sums the natural logarithms of all words' scores, in which a
-    word that no other text has counts as half a word; ``mean_log_score`` is
-    per word.  Both are NULL for texts without words.  Rows that repeat are
-    other texts to each other.
+    N-grams of up to ``order`` words count.  ``log_score`` sums the natural
+    logarithms of all words' scores, in which a word that no other text has
+    counts as half a word; ``mean_log_score`` is per word.  Both are NULL for
+    texts without words.  Rows that repeat are other texts to each other.
     """
+    if order < 1:
+        raise ValueError("order must be 1 or more")
     blocks = make_blocks(id_and_text(docs, id_col, text_col))
     shards = count_shards(blocks)
 
-    def keys_of(row: dict) -> Keys:
-        one, pair, follows, _ = _ngrams(texts_of(rows_of(row["rows"])))
-        return _keys(one, pair, follows)
+    def keys_of(n: int) -> Callable[[dict], Keys]:
+        def keys(row: dict) -> Keys:
+            *_, (names, real) = _ngrams(*_words(texts_of(rows_of(row["rows"]))), n)
+            return _keys(names[real])
 
-    counts = count_keys(blocks.select("block", "rows"), keys_of, shards, "ngram_counts")
+        return keys
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
                 rows = rows_of(batch.column("rows")[i].as_py())
-                one, pair, follows, text = _ngrams(texts_of(rows))
+                one, text = _words(texts_of(rows))
                 n = np.bincount(text, minlength=len(rows))
                 score, known = np.zeros(len(one)), np.zeros(len(one), bool)
-                if len(one):
-                    totals = totals_of(_keys(one, pair, follows), shards, batch.column("ngram_counts")[i].as_py())
-                    single = totals[: len(one)] - _own(one, text)
-                    double = np.zeros(len(one), np.int64)
-                    if follows.any():
-                        double[follows] = totals[len(one) :] - _own(pair[follows], text[follows])
-                    known = double > 0
-                    others = np.maximum(1, batch.column("all_words")[i].as_py() - n[text])
-                    alone = np.maximum(single, 0.5) / others
-                    before = np.maximum(1, np.concatenate(([1], single[:-1])))
-                    score = np.log(np.where(known, double / before, np.where(follows, BACKOFF, 1.0) * alone))
+                others = np.maximum(1, batch.column("all_words")[i].as_py() - n[text])
+                shorter = np.empty(0, np.int64)
+                for length, (names, real) in enumerate(_ngrams(one, text, order) if len(one) else (), 1):
+                    found = np.zeros(len(one), np.int64)
+                    if real.any():
+                        totals = totals_of(_keys(names[real]), shards, batch.column(f"counts_{length}")[i].as_py())
+                        found[real] = totals - _own(names[real], text[real])
+                    if length == 1:
+                        score = np.log(np.maximum(found, 0.5) / others)
+                    else:
+                        seen = found > 0
+                        before = np.concatenate(([1], shorter[:-1]))
+                        score[real] += np.log(BACKOFF)
+                        score[seen] = np.log(found[seen] / before[seen])
+                        known = seen if length == 2 else known
+                    shorter = found
                 total = np.bincount(text, score, minlength=len(rows))
                 empty = n == 0
                 yield pa.RecordBatch.from_arrays(
@@ -92,7 +106,11 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                 )
 
     words = _count_words(blocks)
-    joined = blocks.join(counts, "block", "left").select("rows", "ngram_counts", F.lit(words).cast("long").alias("all_words"))
+    joined = blocks.withColumn("all_words", F.lit(words).cast("long"))
+    for length in range(1, order + 1):
+        counts = count_keys(blocks.select("block", "rows"), keys_of(length), shards, f"counts_{length}")
+        joined = joined.join(counts, "block", "left")
+    joined = joined.drop("block", "size")
     return map_arrow(joined, run, "doc_id long, n_words long, n_known_pairs long, log_score double, mean_log_score double")
 
 

@@ -79,7 +79,7 @@ def line_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
-    """How well every document is predicted by the word pairs of all others."""
+    """How well every document is predicted by the n-grams of all others."""
     return language_model.score_texts(_documents(spark, root))
 
 

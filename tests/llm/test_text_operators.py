@@ -6,7 +6,6 @@ import re
 import zlib
 from collections import Counter
 from functools import cache
-from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -273,17 +272,37 @@ def test_repeated_passages_go(docs, rows, none):
     assert substring_dedup.remove_repeats(none).count() == 0
 
 
-def test_language_model_scores(docs, rows, none):
+@pytest.mark.parametrize("order", [1, 2, 5])
+def test_language_model_scores(docs, rows, none, order):
     split = [_words(r[1]) for r in rows]
-    one, two = Counter(w for ws in split for w in ws), Counter(p for ws in split for p in pairwise(ws))
-    total, expected = sum(one.values()), []
-    for r, ws in zip(rows, split, strict=True):
-        own, pairs, score = Counter(ws), Counter(pairwise(ws)), 0.0
-        for i, w in enumerate(ws):
-            known = i and two[ws[i - 1], w] - pairs[ws[i - 1], w]
-            alone = max(one[w] - own[w], 0.5) / (total - len(ws))
-            score += np.log(known / (one[ws[i - 1]] - own[ws[i - 1]]) if known else (0.4 if i else 1) * alone)
-        expected.append((r[0], len(ws), round(score, 6) if ws else None))
-    found = language_model.score_texts(docs).collect()
-    _same([(r.doc_id, r.n_words, r.log_score if r.log_score is None else round(r.log_score, 6)) for r in found], expected)
-    assert language_model.score_texts(none).count() == 0
+
+    def count(ws):
+        return Counter(tuple(ws[i : i + n]) for n in range(1, order + 1) for i in range(len(ws) - n + 1))
+
+    each = [count(ws) for ws in split]
+    everywhere = Counter()
+    for own in each:
+        everywhere.update(own)
+    total, expected = sum(map(len, split)), []
+    for r, ws, own in zip(rows, split, each, strict=True):
+        score = 0.0
+        for i in range(len(ws)):
+            longest = min(order, i + 1)
+            for n in range(longest, 0, -1):
+                gram = tuple(ws[i - n + 1 : i + 1])
+                known = everywhere[gram] - own[gram]
+                if known or n == 1:
+                    whole = everywhere[gram[:-1]] - own[gram[:-1]] if n > 1 else total - len(ws)
+                    score += np.log(0.4 ** (longest - n) * max(known, 0.5) / whole)
+                    break
+        expected.append((r[0], len(ws), round(score, 5) if ws else None))
+    found = language_model.score_texts(docs, order=order).collect()
+    _same([(r.doc_id, r.n_words, r.log_score if r.log_score is None else round(r.log_score, 5)) for r in found], expected)
+    assert language_model.score_texts(none, order=order).count() == 0
+
+
+def test_language_model_sees_long_contexts(spark):
+    texts = ["a b c d", "a b c d", "x b c e", "x b c e", "a b c e"]  # only the word three places back tells d from e
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    score = {n: {r.doc_id: r.log_score for r in language_model.score_texts(docs, order=n).collect()} for n in (3, 4)}
+    assert score[4][4] < score[3][4]
