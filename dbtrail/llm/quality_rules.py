@@ -18,10 +18,10 @@ from dbtrail.llm.common import UPPER, let, stored
 SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
-#: Share of a text's words or letters, and the least distance from the median
-#: at which a text is unusual: groups of near-equal texts have no spread.
-MEASURES = {"symbol_share": 0.05, "capital_share": 0.2, "repeat_share": 0.3, "dup_line_share": 0.5}
-SPREADS = 4.0  # limit: median + this many times the distance from the median to the upper quartile
+#: Share of a text's words, letters or lines, and how far a few symbols or one
+#: repeated passage or line move it: groups of near-equal texts have no spread.
+MEASURES = {"symbol_share": 0.01, "capital_share": 0.01, "repeat_share": 0.05, "dup_line_share": 0.05}
+SPREADS = 3.0  # limit: median + this many times the distance from the median to the upper tenth
 SMALL_GROUP = 200  # texts below which a source takes its language's limits
 
 
@@ -79,7 +79,7 @@ def limits(measured: DataFrame) -> DataFrame:
 
     def limit(measure: str, least: float) -> Column:
         used = F.when(F.col("n") < SMALL_GROUP, F.col(f"_{measure}")).otherwise(F.col(measure))
-        middle, high = (F.kll_sketch_get_quantile_double(used, F.lit(q)) for q in (0.5, 0.75))
+        middle, high = (F.kll_sketch_get_quantile_double(used, F.lit(q)) for q in (0.5, 0.9))
         return (middle + F.greatest(F.lit(least), SPREADS * (high - middle))).alias(f"{measure}_limit")
 
     return stored(joined.select("lang", "source", *[limit(m, x) for m, x in MEASURES.items()]), "limits")
@@ -119,12 +119,13 @@ def apply_rules(
         ),
         "measured",
     )
-    bounds = limits(counted).withColumnsRenamed({"lang": "_lang", "source": "_source"})
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    # failed texts would widen the limits of the others; a group without others needs none
+    bounds = limits(counted.filter(~failed)).withColumnsRenamed({"lang": "_lang", "source": "_source"})
     usual = F.lit(True)
     for measure in MEASURES:
         usual &= F.col(measure) <= F.col(f"{measure}_limit")
-    return counted.join(bounds, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))).select(
+    return counted.join(bounds, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left").select(
         "row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", *MEASURES,
         failed.alias("base_failed"), (~failed & usual).alias("kept"),
     )

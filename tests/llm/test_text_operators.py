@@ -129,6 +129,25 @@ def test_quality_limits_follow_the_group(spark):
     assert {r.doc_id for r in found.filter("not kept").select("row.doc_id").collect()} == {1000, 1001}
 
 
+def test_quality_limits_follow_the_spread(spark):
+    shares = [(source, 0.15 + width * (i - 150) / 150) for source, width in (("narrow", 0.04), ("wide", 0.12)) for i in range(301)]
+    measured = spark.createDataFrame(shares, "source string, share double").select(
+        F.lit("en").alias("lang"), "source", *[F.col("share").alias(m) for m in quality_rules.MEASURES]
+    )
+    found = {r.source: r for r in quality_rules.limits(measured).collect()}
+    for m in quality_rules.MEASURES:
+        assert found["wide"][f"{m}_limit"] > found["narrow"][f"{m}_limit"] + 0.1
+
+
+def test_quality_drops_unusual_repeats(spark):
+    clean = [(i, "\n".join(f"plain{j} text{j}" for j in range(i, i + 60)), "en", "a") for i in range(300)]
+    words = " ".join(f"w{j}" for j in range(80))
+    odd = [(1000, f"{words} {words[:39]}", "en", "a"), (1001, "\n".join(f"line{j} x" if j % 3 else "same" for j in range(60)), "en", "a")]
+    found = quality_rules.apply_rules(spark.createDataFrame(clean + odd, "doc_id long, text string, lang string, source string"))
+    dropped = found.filter("not kept and not base_failed").select("row.doc_id").collect()
+    assert {r.doc_id for r in dropped} == {1000, 1001}
+
+
 def _simhash(text):
     w = _words(_low(text))
     hashes = [xxhash.xxh64_intdigest(" ".join(w[i : i + 3]).encode(), 42) for i in range(max(1, len(w) - 2))] if w else []
