@@ -1,7 +1,8 @@
 """The training-data operators applied to a folder of tables.
 
-Each function takes a session and a folder that holds ``documents.parquet``
-and ``embeddings.parquet`` and returns one row per document, piece or vector.
+Each function takes a session and a folder that holds ``documents.parquet``,
+``embeddings.parquet`` and ``benchmark.parquet`` and returns one row per
+document, piece, vector or hit.
 """
 
 from __future__ import annotations
@@ -12,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dbtrail.llm import license_scan as licenses
-from dbtrail.llm import embedding_dedup, language_model, substring_dedup as substrings
+from dbtrail.llm import embedding_dedup, language_model, lexical_search, substring_dedup as substrings
 from dbtrail.llm import line_dedup as lines
-from dbtrail.llm import packing, quality_rules as rules, sentencepiece_codec, simhash, token_files
+from dbtrail.llm import packing, quality_rules as rules, sentencepiece_codec, simhash, token_files, vector_search
 from dbtrail.sources.sinks import scratch_dir
 
 
@@ -93,3 +94,14 @@ def embedding_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Links of every embedding to those with a cosine of 0.9 or more."""
     found = embedding_dedup.link_vectors(spark.read.parquet(f"{root}/embeddings.parquet"), threshold=0.9)
     return found.select("*", (F.col("vec_id") == F.col("component_id")).alias("kept"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five largest inner products of every fiftieth embedding with all others."""
+    table = spark.read.parquet(f"{root}/embeddings.parquet")
+    return vector_search.largest_products(table, table.filter("vec_id % 50 = 0"), k=5, scale=256)
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return lexical_search.rank_texts(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"), k=10)
