@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dbtrail.sources.day_table import DayTable
 from dbtrail.sources.sinks import DATE_COL, append_history, scratch_dir
 from dbtrail.sources.telemetry import read_table
 
@@ -25,7 +26,7 @@ def blocking_history_append(spark: SparkSession, root: str, target: str | None =
     rows = read_table(spark, root, "blocking_history")
     target = target or scratch_dir(spark, "blocking-history")
     append_history(spark, rows, target, BLOCKING_HISTORY_KEY)
-    return spark.read.option("basePath", target).parquet(target).select(*rows.columns)
+    return DayTable(spark, target).read().select(*rows.columns)
 
 
 __all__ = ["blocking_history_append", "BLOCKING_HISTORY_KEY", "DATE_COL"]

@@ -2,21 +2,20 @@
 
 History tables are Parquet directories partitioned by ``snapshot_date``, so
 readers prune whole days and writers touch only the days in their batch.
-Nothing here deletes data it was pointed at: a purge writes the retained
-rows to a new location that the caller then reads from.
+Nothing here deletes data it was pointed at: a purge takes expired dates out
+of the table, and their files stay until an administrator removes them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import tempfile
-import time
 import uuid
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+
+from dbtrail.sources.day_table import DayTable
 
 DATE_COL = "snapshot_date"
 
@@ -40,16 +39,6 @@ def with_snapshot_date(df: DataFrame) -> DataFrame:
     return df.withColumn(DATE_COL, F.to_date("snapshot_ts"))
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored history at ``path``, or None when nothing was stored yet."""
-    try:
-        return spark.read.option("basePath", path).parquet(path)
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return None
-        raise
-
-
 def _null_safe_key_join(left: DataFrame, right: DataFrame, keys: list[str]):
     r = right.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
     cond = [left[k].eqNullSafe(r[f"_k_{k}"]) for k in keys]
@@ -60,13 +49,11 @@ def append_history(spark: SparkSession, df: DataFrame, path: str, keys: list[str
     """Append ``df`` to the history at ``path``, skipping stored keys.
 
     Keys compare NULL equal to NULL.  Repeated keys inside the batch are
-    reduced to the row that comes first in the batch.  Only the dates the batch touches are read back for
-    the check (partition pruning), and the write adds files under those
-    dates only, so a retried or replayed batch changes nothing.  Returns the
-    number of rows written.  The stored keys are read only for the batch's
-    dates and, within them, its snapshot-time range, so Parquet row groups
-    outside the range are skipped and the check does not grow through the
-    day.
+    reduced to the row that comes first in the batch.  Stored keys are read
+    only for the batch's dates and, within them, its snapshot-time range, so
+    the check does not grow through the day, and the write adds files under
+    those dates only.  A retried or replayed batch changes nothing.  Returns
+    the number of rows written.
     """
     order = Window.partitionBy(*keys).orderBy("_seq")
     batch = (
@@ -75,66 +62,35 @@ def append_history(spark: SparkSession, df: DataFrame, path: str, keys: list[str
         .withColumn("_first", F.row_number().over(order))
         .filter(F.col("_first") == 1)
         .drop("_seq", "_first")
+        .persist()  # its bounds are needed before it is written
     )
-    stored = read_history(spark, path)
-    if stored is not None:
+    try:
         bounds = batch.agg(
             F.collect_set(DATE_COL).alias("dates"), F.min("snapshot_ts").alias("lo"), F.max("snapshot_ts").alias("hi")
         ).first()
-        stored = stored.filter(F.col(DATE_COL).isin(bounds.dates or []))
-        if bounds.lo is not None:
+        new, known = batch, DayTable.exists(spark, path)
+        table = DayTable(spark, path, batch.schema)
+        if known and bounds.lo is not None:
             lo, hi = (F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz") for t in (bounds.lo, bounds.hi))
-            stored = stored.filter(F.col("snapshot_ts").between(lo, hi))
-        r, cond = _null_safe_key_join(batch, stored.select(*keys), keys)
-        batch = batch.join(r, cond, "left_anti")
-    batch = batch.persist()
-    try:
-        n = batch.count()
-        if n:
-            batch.write.mode("append").partitionBy(DATE_COL).parquet(path)
+            stored = table.read().filter(F.col(DATE_COL).isin(bounds.dates) & F.col("snapshot_ts").between(lo, hi))
+            r, cond = _null_safe_key_join(batch, stored.select(*keys), keys)
+            new = batch.join(r, cond, "left_anti")
+        written = Observation()
+        table.append(new.observe(written, F.count(F.lit(1)).alias("n")), bounds.dates)
+        return written.get["n"]
     finally:
         batch.unpersist()
-    return n
-
-
-def purge_history(
-    spark: SparkSession, path: str, dest: str, as_of: str, days: int = 30
-) -> DataFrame:
-    """Write the history at ``path`` without rows at or before ``as_of - days``.
-
-    Whole expired dates are skipped by partition pruning and never read;
-    the boundary date is filtered row by row; later dates are copied
-    unchanged.  The retained table is written to ``dest`` and returned.
-    """
-    cutoff = F.lit(as_of).cast("timestamp_ntz") - F.make_dt_interval(F.lit(days))
-    stored = read_history(spark, path)
-    kept = stored.filter(F.col(DATE_COL) >= F.to_date(cutoff)).filter(F.col("snapshot_ts") > cutoff)
-    kept.write.mode("errorifexists").partitionBy(DATE_COL).parquet(dest)
-    return spark.read.option("basePath", dest).parquet(dest)
 
 
-def store_days(df: DataFrame, path: str, days: list[dt.date] | None = None) -> None:
-    """Store rows with a ``server`` and a ``day`` so that they replace what
-    earlier runs stored of the same days.
+def purge_history(spark: SparkSession, path: str, as_of: str, days: int = 30) -> DataFrame:
+    """Drop the history's rows at or before ``as_of - days`` and return the rest.
 
-    Every run adds files of its own under ``day=…/run=…`` and
-    :func:`read_days` takes each day from its latest run, so nothing is
-    deleted and readers never meet a half-replaced day.  ``days`` names the
-    days that are replaced even if no row is left for them.
+    Whole expired dates are dropped without being read; only the boundary
+    date is written anew, and files of later dates stay as they are.
     """
-    spark = df.sparkSession
-    if days:
-        emptied = spark.createDataFrame([(d,) for d in days], "day date")  # rows without a server
-        df = df.unionByName(emptied, allowMissingColumns=True)
-    run = F.lit(time.time_ns() // 1000).alias("run")
-    df.select("*", run).repartition("day").write.mode("append").partitionBy("day", "run").parquet(path)
-
-
-def read_days(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The days stored by :func:`store_days`, each from its latest run."""
-    rows = spark.read.schema(StructType([*schema.fields, StructField("run", LongType())])).parquet(path)
-    latest = rows.groupBy("day").agg(F.max("run").alias("run"))
-    return rows.join(latest, ["day", "run"], "left_semi").filter(F.col("server").isNotNull()).select(*schema.names)
+    table = DayTable(spark, path)
+    table.drop_before(dt.datetime.fromisoformat(as_of) - dt.timedelta(days=days))
+    return table.read()
 
 
 def export_report(df: DataFrame, path: str) -> None:

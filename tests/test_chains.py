@@ -2,9 +2,12 @@
 
 import datetime as dt
 import random
+import time
 
+from dbtrail.functions.chains import ancestor_pairs, blocker_walks
 from dbtrail.operators.activity import include_blockers
 from dbtrail.operators.blocking import blocked_session_counts
+from dbtrail.operators.common import S
 from dbtrail.sources.schemas import SCHEMAS
 
 COLS = [f.split()[0] for f in SCHEMAS["processes"].split(", ")]
@@ -96,3 +99,16 @@ def test_blockers_of_selected_sessions_are_added(spark):
     rows = [_row("a", ts, 70, 0, host_process=None), _row("a", ts, 71, 70), _row("a", ts, 72, 71), _row("a", ts, 73, 0)]
     got = {(r.session_id, r.is_selected) for r in include_blockers(spark.createDataFrame(rows, SCHEMAS["processes"])).collect()}
     assert got == {(70, False), (71, True), (72, True), (73, True)}
+
+
+def test_a_blocking_storm_takes_no_longer_than_its_chains(spark):
+    ts = dt.datetime(2026, 3, 2)
+    # 10,000 sessions that block one and wait for one of 10,000 others, and a chain of 500
+    edges = [("a", ts, 40000 + i, i) for i in range(10000)] + [("a", ts, i, 20000 + i) for i in range(10000)]
+    edges += [("b", ts, i, i + 1) for i in range(500)]
+    walks = blocker_walks(spark.createDataFrame(edges, "server string, snapshot_ts timestamp_ntz, session_id int, blocker int"), S)
+    began = time.monotonic()
+    pairs = ancestor_pairs(walks, S).groupBy("server", "depth").count().collect()
+    assert time.monotonic() - began < 60
+    found = {(r.server, r.depth): r["count"] for r in pairs}
+    assert found == {("a", 1): 20000, ("a", 2): 10000} | {("b", d): 501 - d for d in range(1, 501)}
