@@ -7,31 +7,24 @@ runs the batch capture and is appended idempotently to the history, so a
 replayed micro-batch or a restarted job adds no key twice.  A snapshot's
 group is bounded by one server's sessions at one instant.
 
-Episodes.  Per server, blocked snapshots are buffered until the watermark
-passes them and then folded in time order into runs; a run is emitted once
-no blocked snapshot can follow within the gap.  A snapshot that reaches the
-point threshold is flagged (``early_alert``) in the micro-batch that brings
-it; every snapshot gets its final alert row as it is folded.  Both go to one Parquet table partitioned by
-``kind``, written by the exactly-once file sink.
-
-Point alerts alone need no episode state: :func:`start_point_alerts` counts
-the blocked sessions of each snapshot in an append-mode aggregation.
+Episodes.  One aggregation counts the blocked sessions of each snapshot and a
+second one, chained to it, joins snapshots into session windows.  Both release
+their rows when the watermark has passed them, and the state is one row per
+snapshot and one per open episode.
+
+Alerts.  :func:`start_point_alerts` writes the final count of every snapshot;
+:func:`start_early_alerts` does not wait for the snapshot to be complete.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from dbtrail.operators.blocking import EPISODE_GAP_SECONDS, blocking_capture
-from dbtrail.operators.common import S, is_blocked
+from dbtrail.operators.common import S, is_blocked, whole_seconds
 from dbtrail.sources.sinks import append_history
-from dbtrail.session import ship_package
 from dbtrail.streaming.common import (
     DEFAULT_WATERMARK,
     EVENT_TIME,
@@ -83,127 +76,30 @@ def start_blocking_capture(
     return with_trigger(writer, trigger).start()
 
 
-EPISODE_SCHEMA = (
-    "kind string, server string, block_start_time timestamp_ntz, block_end_time timestamp_ntz, "
-    "sessions_blocked int, time_blocked_secs bigint, snapshot_ts timestamp_ntz, blocked_sessions int, "
-    "point_alert boolean"
-)
-_EPISODE_COLUMNS = [f.split()[0] for f in EPISODE_SCHEMA.split(", ")]
-
-
-def _episode_row(server, ep):
-    return (
-        "episode", server, pd.Timestamp(ep["start"] * 1000), pd.Timestamp(ep["end"] * 1000),
-        ep["peak"], (ep["end"] - ep["start"]) // 1_000_000, None, None, None,
-    )
-
-
-def episode_step_factory(gap_seconds: int, point: int):
-    gap_us = gap_seconds * 1_000_000
-
-    def episode_step(key, batches, state):
-        """applyInPandasWithState function folding blocked snapshots into runs."""
-        server = key[0]
-        st = json.loads(state.get[0]) if state.exists else {"pending": {}, "open": None, "done": None}
-        pending = st["pending"]
-        alerted = set(st.get("alerted", []))
-        out = []
-        if not state.hasTimedOut:
-            for pdf in batches:
-                for ts, session in zip(pdf["snapshot_ts"], pdf["session_id"]):
-                    us = pd.Timestamp(ts).value // 1000
-                    if st["done"] is not None and us <= st["done"]:
-                        continue  # a repeat of a snapshot already folded
-                    pending.setdefault(str(us), [])
-                    if int(session) not in pending[str(us)]:
-                        pending[str(us)].append(int(session))
-            for ts, sessions in sorted(pending.items(), key=lambda kv: int(kv[0])):
-                if ts not in alerted and len(sessions) >= point:
-                    # Flagged as soon as it arrives; the final alert row follows
-                    # once the watermark has passed the snapshot.
-                    out.append(("early_alert", server, None, None, None, None, pd.Timestamp(int(ts) * 1000), len(sessions), True))
-                    alerted.add(ts)
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        for ts in sorted(pending, key=int):
-            t = int(ts)
-            if t >= watermark_us:
-                break
-            blocked = len(pending.pop(ts))
-            alerted.discard(ts)
-            out.append(("alert", server, None, None, None, None, pd.Timestamp(t * 1000), blocked, blocked >= point))
-            ep = st["open"]
-            if ep is not None and t - ep["end"] > gap_us:
-                out.append(_episode_row(server, ep))
-                ep = None
-            if ep is None:
-                ep = {"start": t, "end": t, "peak": blocked}
-            else:
-                ep["end"], ep["peak"] = t, max(ep["peak"], blocked)
-            st["open"], st["done"] = ep, t
-        ep = st["open"]
-        if ep is not None and watermark_us > ep["end"] + gap_us:
-            out.append(_episode_row(server, ep))
-            st["open"] = None
-        st["alerted"] = sorted(alerted)
-        state.update((json.dumps(st),))
-        wake = [int(t) // 1000 for t in pending]
-        if st["open"] is not None:
-            wake.append((st["open"]["end"] + gap_us) // 1000)
-        if wake:
-            state.setTimeoutTimestamp(max(min(wake), state.getCurrentWatermarkMs() + 1))
-        if out:
-            yield pd.DataFrame(out, columns=_EPISODE_COLUMNS)
-
-    return episode_step
-
-
-def blocking_episode_stream(
-    rows: DataFrame, gap_seconds: int = EPISODE_GAP_SECONDS, point: int = 20, delay: str = DEFAULT_WATERMARK
-) -> DataFrame:
-    """Episodes and point alerts from a stream of blocking-history rows."""
+def blocked_snapshots(rows: DataFrame, delay: str = DEFAULT_WATERMARK) -> DataFrame:
+    """(server, snapshot_ts, event time, blocked_sessions) of recorded snapshots with blocked sessions."""
     rows = rows.filter(or_heartbeat(is_blocked(F.col("session_id"), F.col("blocker_session_id"))))
-    blocked = watermarked(rows, delay).select("server", "snapshot_ts", "session_id", EVENT_TIME)
-    return blocked.groupBy("server").applyInPandasWithState(
-        episode_step_factory(gap_seconds, point),
-        EPISODE_SCHEMA,
-        "payload string",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
+    counted = watermarked(rows, delay).groupBy("server", "snapshot_ts", EVENT_TIME)
+    return counted.agg(F.size(F.collect_set("session_id")).alias("blocked_sessions"))
 
 
-def start_blocking_episodes(
-    spark: SparkSession,
-    source: str,
-    sink: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
-) -> StreamingQuery:
-    """Track blocking episodes and point alerts as history files arrive."""
-    ship_package(spark)
-    out = blocking_episode_stream(read_stream(spark, source, "blocking_history", max_files_per_trigger))
-    writer = (
-        out.writeStream.outputMode("append")
-        .format("parquet")
-        .partitionBy("kind")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
+def episode_stream(rows: DataFrame, gap_seconds: int = EPISODE_GAP_SECONDS, delay: str = DEFAULT_WATERMARK) -> DataFrame:
+    """What :func:`dbtrail.operators.blocking.blocking_episodes` returns, as a stream."""
+    window = F.session_window(EVENT_TIME, f"{gap_seconds} seconds")
+    found = blocked_snapshots(rows, delay).groupBy("server", window).agg(
+        F.min("snapshot_ts").alias("block_start_time"), F.max("snapshot_ts").alias("block_end_time"),
+        F.max("blocked_sessions").alias("sessions_blocked"),
+    )
+    return found.select(
+        "server", "block_start_time", "block_end_time", "sessions_blocked",
+        whole_seconds(F.col("block_start_time"), F.col("block_end_time")).alias("time_blocked_secs"),
     )
-    return with_trigger(writer, trigger).start()
 
 
 def point_alert_stream(rows: DataFrame, point: int = 20, delay: str = DEFAULT_WATERMARK) -> DataFrame:
     """Every snapshot with blocked sessions, once it is complete: how many
     there are, and whether they are ``point`` or more."""
-    rows = rows.filter(or_heartbeat(is_blocked(F.col("session_id"), F.col("blocker_session_id"))))
-    blocked = F.size(F.collect_set("session_id"))
-    return (
-        watermarked(rows, delay)
-        .groupBy("server", "snapshot_ts", EVENT_TIME)
-        .agg(blocked.alias("blocked_sessions"))
-        .select(*S, "blocked_sessions", (F.col("blocked_sessions") >= point).alias("point_alert"))
-    )
+    return blocked_snapshots(rows, delay).select(*S, "blocked_sessions", (F.col("blocked_sessions") >= point).alias("point_alert"))
 
 
 def start_point_alerts(
@@ -221,27 +117,36 @@ def start_point_alerts(
     return with_trigger(writer, trigger).start()
 
 
-def read_episodes(spark: SparkSession, sink: str) -> DataFrame:
-    """Closed episodes written by :func:`start_blocking_episodes`."""
-    return (
-        spark.read.parquet(sink)
-        .filter(F.col("kind") == "episode")
-        .select("server", "block_start_time", "block_end_time", "sessions_blocked", "time_blocked_secs")
-    )
+def start_early_alerts(
+    spark: SparkSession,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    point: int = 20,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Flag a snapshot in the very micro-batch in which its blocked sessions
+    reach ``point``, before it is known to be complete.  A snapshot is
+    appended to the history at ``sink`` once."""
+    counted = blocked_snapshots(read_stream(spark, source, "blocking_history", max_files_per_trigger))
 
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        append_history(batch.sparkSession, batch.filter(F.col("blocked_sessions") >= point).drop(EVENT_TIME), sink, list(S))
 
-def read_point_alerts(spark: SparkSession, sink: str) -> DataFrame:
-    return (
-        spark.read.parquet(sink)
-        .filter(F.col("kind") == "alert")
-        .select("server", "snapshot_ts", "blocked_sessions", "point_alert")
-    )
+    writer = counted.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    return with_trigger(writer, trigger).start()
 
 
-def read_early_alerts(spark: SparkSession, sink: str) -> DataFrame:
-    """Snapshots flagged on arrival by :func:`start_blocking_episodes`."""
-    return (
-        spark.read.parquet(sink)
-        .filter(F.col("kind") == "early_alert")
-        .select("server", "snapshot_ts", "blocked_sessions")
-    )
+def start_blocking_episodes(
+    spark: SparkSession,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Write every blocking episode, once it has ended, as history files arrive."""
+    out = episode_stream(read_stream(spark, source, "blocking_history", max_files_per_trigger))
+    writer = out.writeStream.outputMode("append").format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, trigger).start()

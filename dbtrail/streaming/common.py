@@ -40,9 +40,13 @@ def event_time(ts: Column) -> Column:
     return F.timestamp_micros(epoch_micros(ts))
 
 
+def from_micros(us: Column) -> Column:
+    return F.timestamp_add("MICROSECOND", us, _epoch_ntz())
+
+
 def to_ntz(et: Column) -> Column:
     """Back from a zoned event time to ``timestamp_ntz`` (UTC)."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(et), _epoch_ntz())
+    return from_micros(F.unix_micros(et))
 
 
 def read_stream(

@@ -1,103 +1,130 @@
-"""Continuous wait-counter deltas, holding each server's previous snapshot.
+"""Continuous deltas against each server's previous snapshot.
 
 Rows of a snapshot may arrive in any order, in several files, and repeated.
-Per server the state buffers the counters of snapshots the watermark has
-not yet passed and keeps the last finished snapshot.  Once the watermark
-passes a snapshot no more of its rows can arrive, so it is compared with the
-previous one exactly as :func:`dbtrail.operators.waits.wait_stats_delta`
-does, in time order.  State per server is bounded by the wait types of the
-snapshots inside the watermark delay plus one previous snapshot.
+Once the watermark has passed a snapshot no more of its rows can arrive, so
+each of its counters is compared with the one of the snapshot before.  The
+state keeps one entry per server and counter: the value that counter had in
+the last finished snapshot.  Beside it stand only the rows of snapshots inside
+the watermark delay, and a timer wakes the server when the next of them is
+finished.  Which changes count is decided afterwards, by plain column
+expressions.
 """
 
 from __future__ import annotations
 
-import json
+from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from dbtrail.session import ship_package
-from dbtrail.streaming.common import DEFAULT_WATERMARK, read_stream, watermarked, with_trigger
+from dbtrail.streaming.common import DEFAULT_WATERMARK, EVENT_TIME, epoch_micros, from_micros, read_stream, watermarked, with_trigger
 
-DELTA_SCHEMA = (
-    "server string, snapshot_ts timestamp_ntz, prev_snapshot_ts timestamp_ntz, wait_type string, "
-    "wait_ms bigint, signal_ms bigint, tasks bigint"
-)
-STATE_SCHEMA = "payload string"
+#: Keyed state with timers needs this store.
+STATE_STORE = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+WITH_PREVIOUS = "server string, us long, previous_us long, item string, value string, before string"
 
-_COLUMNS = ["server", "snapshot_ts", "prev_snapshot_ts", "wait_type", "wait_ms", "signal_ms", "tasks"]
 
+class WithPrevious(StatefulProcessor):
+    """Adds to each row of a finished snapshot its value in the server's snapshot before.
 
-def _micros(ts) -> int:
-    return pd.Timestamp(ts).value // 1000
-
-
-def _ts(us: int) -> pd.Timestamp:
-    return pd.Timestamp(us * 1000)
+    Rows have ``us`` (the snapshot's time), ``item`` and ``value``, which is
+    not looked into.
+    """
 
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.waiting = handle.getListState("waiting", "us long, item string, value string")
+        self.last = handle.getMapState("last", "item string", "value string")
+        self.previous = handle.getValueState("previous", "us long")
+
+    def _wake(self, us: int) -> None:
+        self.handle.registerTimer(-(-us // 1000))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        first = None
+        for part in rows:
+            self.waiting.appendList(list(part[["us", "item", "value"]].itertuples(index=False, name=None)))
+            first = min(int(part["us"].min()), first or 1 << 62)
+        self._wake(first)
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        passed = timerValues.getCurrentWatermarkInMs() * 1000
+        rows = pd.DataFrame([tuple(r) for r in self.waiting.get()], columns=["us", "item", "value"])
+        done = rows[rows["us"] <= passed].drop_duplicates(["us", "item"], keep="last")
+        later = rows[rows["us"] > passed]
+        self.waiting.put(list(later.itertuples(index=False, name=None))) if len(later) else self.waiting.clear()
+        if len(later):
+            self._wake(int(later["us"].min()))
+        held = self.previous.get()
+        if held is not None:
+            done = done[done["us"] > held[0]]
+        if done.empty:
+            return
+        times = sorted(done["us"].unique())
+        before = dict(zip(times, [held[0] if held else None, *times], strict=False))
+        known = pd.DataFrame([(held[0], k[0], v[0]) for k, v in self.last.iterator()] if held else [], columns=["us", "item", "value"])
+        both = pd.concat([known, done]).sort_values(["item", "us"], kind="stable")
+        earlier = both.groupby("item")[["us", "value"]].shift()
+        both["previous_us"] = both["us"].map(before).astype("Int64")
+        both["before"] = earlier["value"].where(earlier["us"].astype("Int64") == both["previous_us"], None)
+        self.last.clear()
+        for row in done[done["us"] == times[-1]].itertuples():
+            self.last.updateValue((row.item,), (row.value,))
+        self.previous.update((int(times[-1]),))
+        found = both[both["us"] > held[0]] if held else both
+        yield found.assign(server=key[0])[["server", "us", "previous_us", "item", "value", "before"]]
+
+
+def with_previous(rows: DataFrame, item: str, values: list[str], delay: str) -> DataFrame:
+    """(server, snapshot_ts, prev_snapshot_ts, ``item``, now, before) of all finished snapshots.
+
+    ``now`` and ``before`` are structs of the ``values``; ``before`` is NULL
+    where the previous snapshot doesn't hold the item.
+    """
+    kind = {f.name: f.dataType.simpleString() for f in rows.schema}
+    found = (
+        watermarked(rows, delay)
+        .select("server", EVENT_TIME, epoch_micros(F.col("snapshot_ts")).alias("us"), F.col(item).cast("string").alias("item"), F.to_json(F.struct(*values)).alias("value"))
+        .groupBy("server").transformWithStateInPandas(WithPrevious(), WITH_PREVIOUS, "append", "EventTime")
+    )
+    struct = ", ".join(f"{v} {kind[v]}" for v in values)
+    return found.select(
+        "server", from_micros(F.col("us")).alias("snapshot_ts"), from_micros(F.col("previous_us")).alias("prev_snapshot_ts"),
+        F.col("item").cast(kind[item]).alias(item), F.from_json("value", struct).alias("now"), F.from_json("before", struct).alias("before"),
+    )
 
-def compare_snapshots(prev: dict, cur: dict) -> list[tuple]:
-    """Deltas of one snapshot against the previous one of its server.
 
-    Counters are ``{wait_type: [tasks, wait_ms, signal_ms]}``.  A new wait
-    type counts in full if it has waited; an existing one only if both its
-    task count and wait time grew (a restart resets counters).
-    """
-    out = []
-    for wait_type, (tasks, wait, signal) in sorted(cur.items()):
-        before = prev.get(wait_type)
-        if before is None:
-            if wait > 0:
-                out.append((wait_type, wait, signal, tasks))
-        elif tasks > before[0] and wait > before[1]:
-            out.append((wait_type, wait - before[1], signal - before[2], tasks - before[0]))
-    return out
-
-
-def wait_delta_step(key, batches, state):
-    """applyInPandasWithState function: buffer, then diff finished snapshots."""
-    server = key[0]
-    st = json.loads(state.get[0]) if state.exists else {"pending": {}, "prev_ts": None, "prev": {}}
-    pending = st["pending"]
-    if not state.hasTimedOut:
-        for pdf in batches:
-            cols = zip(
-                pdf["snapshot_ts"], pdf["wait_type"], pdf["waiting_tasks_count"],
-                pdf["wait_time_ms"], pdf["signal_wait_time_ms"],
-            )
-            for ts, wait_type, tasks, wait, signal in cols:
-                us = _micros(ts)
-                if st["prev_ts"] is not None and us <= st["prev_ts"]:
-                    continue  # a repeat of a snapshot already compared
-                pending.setdefault(str(us), {})[wait_type] = [int(tasks), int(wait), int(signal)]
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    rows = []
-    for ts in sorted(pending, key=int):
-        if int(ts) >= watermark_us:
-            break
-        snap = pending.pop(ts)
-        if st["prev_ts"] is not None:
-            for wait_type, wait, signal, tasks in compare_snapshots(st["prev"], snap):
-                rows.append((server, _ts(int(ts)), _ts(st["prev_ts"]), wait_type, wait, signal, tasks))
-        st["prev_ts"], st["prev"] = int(ts), snap
-    state.update((json.dumps(st),))
-    if pending:
-        first_ms = min(int(t) for t in pending) // 1000
-        state.setTimeoutTimestamp(max(first_ms, state.getCurrentWatermarkMs() + 1))
-    if rows:
-        yield pd.DataFrame(rows, columns=_COLUMNS)
+def _append_to(out: DataFrame, sink: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Start the query with the state store it needs; other queries of the session keep theirs."""
+    conf = out.sparkSession.conf
+    before = {k: conf.get(k, None) for k in STATE_STORE}
+    for k, v in STATE_STORE.items():
+        conf.set(k, v)
+    try:
+        writer = out.writeStream.outputMode("append").format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
+        return with_trigger(writer, trigger).start()
+    finally:
+        for k, v in before.items():
+            conf.unset(k) if v is None else conf.set(k, v)
 
 
 def wait_deltas(rows: DataFrame, delay: str = DEFAULT_WATERMARK) -> DataFrame:
-    """Streaming wait deltas keyed by server (see module docstring)."""
-    rows = watermarked(rows, delay).select(
-        "server", "snapshot_ts", "wait_type", "waiting_tasks_count", "wait_time_ms", "signal_wait_time_ms", F.col("_et")
-    )
-    return rows.groupBy("server").applyInPandasWithState(
-        wait_delta_step, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    """What :func:`dbtrail.operators.waits.wait_stats_delta` returns, as a stream.
+
+    A wait type that the previous snapshot lacks counts in full if it has
+    waited; others only if their tasks and wait time both grew, as a restart
+    resets the counters.
+    """
+    counters = ["waiting_tasks_count", "wait_time_ms", "signal_wait_time_ms"]
+    found = with_previous(rows, "wait_type", counters, delay)
+    tasks, wait, signal = (F.col(f"now.{c}") - F.coalesce(f"before.{c}", F.lit(0)) for c in counters)
+    counts = F.when(F.col("before").isNull(), F.col("now.wait_time_ms") > 0).otherwise((tasks > 0) & (wait > 0))
+    return found.filter(F.col("prev_snapshot_ts").isNotNull() & counts).select(
+        "server", "snapshot_ts", "prev_snapshot_ts", "wait_type", wait.alias("wait_ms"), signal.alias("signal_ms"), tasks.alias("tasks")
     )
 
 
@@ -111,82 +138,26 @@ def start_wait_deltas(
 ) -> StreamingQuery:
     """Compute wait deltas as wait snapshots arrive; append them to a table."""
     ship_package(spark)
-    out = wait_deltas(read_stream(spark, source, "wait_stats", max_files_per_trigger))
-    writer = (
-        out.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-    )
-    return with_trigger(writer, trigger).start()
-
-
-REQUEST_DELTA_SCHEMA = (
-    "server string, snapshot_ts timestamp_ntz, session_id int, cpu_delta bigint, io_delta bigint, "
-    "memory_delta bigint, interval_ms bigint"
-)
-_REQUEST_COLUMNS = ["server", "snapshot_ts", "session_id", "cpu_delta", "io_delta", "memory_delta", "interval_ms"]
-
-
-def _non_negative(a, b):
-    return a - b if a is not None and b is not None and a - b >= 0 else None
-
-
-def request_delta_step(key, batches, state):
-    """applyInPandasWithState function: per server, buffer main-thread rows
-    until the watermark passes their snapshot, then compare each session
-    with the previous snapshot (same id and login time)."""
-    server = key[0]
-    st = json.loads(state.get[0]) if state.exists else {"pending": {}, "prev_ts": None, "prev": {}}
-    pending = st["pending"]
-    if not state.hasTimedOut:
-        for pdf in batches:
-            cols = zip(pdf["snapshot_ts"], pdf["session_id"], pdf["login_time"], pdf["cpu"], pdf["physical_io"], pdf["memory_usage"])
-            for ts, session, login, cpu, io, mem in cols:
-                us = _micros(ts)
-                if st["prev_ts"] is not None and us <= st["prev_ts"]:
-                    continue  # a repeat of a snapshot already compared
-                vals = [None if v is None or pd.isna(v) else int(v) for v in (cpu, io, mem)]
-                login_us = None if login is None or pd.isna(login) else _micros(login)
-                pending.setdefault(str(us), {})[str(int(session))] = [login_us, *vals]
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    rows = []
-    for ts in sorted(pending, key=int):
-        t = int(ts)
-        if t >= watermark_us:
-            break
-        snap = pending.pop(ts)
-        interval = None if st["prev_ts"] is None else (t - st["prev_ts"]) // 1000
-        for session, (login, cpu, io, mem) in sorted(snap.items(), key=lambda kv: int(kv[0])):
-            before = st["prev"].get(session)
-            same = before is not None and before[0] == login and login is not None
-            rows.append((
-                server, _ts(t), int(session),
-                _non_negative(cpu, before[1]) if same else None,
-                _non_negative(io, before[2]) if same else None,
-                _non_negative(mem, before[3]) if same else None,
-                interval,
-            ))
-        st["prev_ts"], st["prev"] = t, snap
-    state.update((json.dumps(st),))
-    if pending:
-        first_ms = min(int(x) for x in pending) // 1000
-        state.setTimeoutTimestamp(max(first_ms, state.getCurrentWatermarkMs() + 1))
-    if rows:
-        yield pd.DataFrame(rows, columns=_REQUEST_COLUMNS)
+    return _append_to(wait_deltas(read_stream(spark, source, "wait_stats", max_files_per_trigger)), sink, checkpoint, trigger)
 
 
 def request_deltas_stream(rows: DataFrame, delay: str = DEFAULT_WATERMARK) -> DataFrame:
-    """Streaming per-session CPU, I/O and memory deltas keyed by server.
+    """What :func:`dbtrail.operators.activity.request_deltas` returns, as a stream.
 
     Only main-thread rows are kept (before the watermark, heartbeats pass);
-    a server's snapshots are the ones that carry main rows."""
+    a server's snapshots are the ones that carry main rows.
+    """
     rows = rows.filter(F.col("server").isNull() | (F.col("ecid") == 0))
-    rows = watermarked(rows, delay).select(
-        "server", "snapshot_ts", "session_id", "login_time", "cpu", "physical_io", "memory_usage", F.col("_et")
-    )
-    return rows.groupBy("server").applyInPandasWithState(
-        request_delta_step, REQUEST_DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    found = with_previous(rows, "session_id", ["login_time", "cpu", "physical_io", "memory_usage"], delay)
+
+    def grown(column: str) -> Column:
+        delta = F.col(f"now.{column}") - F.col(f"before.{column}")
+        return F.when((F.col("now.login_time") == F.col("before.login_time")) & (delta >= 0), delta)
+
+    return found.select(
+        "server", "snapshot_ts", "session_id",
+        grown("cpu").alias("cpu_delta"), grown("physical_io").alias("io_delta"), grown("memory_usage").alias("memory_delta"),
+        F.timestamp_diff("MILLISECOND", F.col("prev_snapshot_ts"), F.col("snapshot_ts")).alias("interval_ms"),
     )
 
 
@@ -200,11 +171,4 @@ def start_request_deltas(
 ) -> StreamingQuery:
     """Compute session deltas as thread snapshots arrive; append them to a table."""
     ship_package(spark)
-    out = request_deltas_stream(read_stream(spark, source, "processes", max_files_per_trigger))
-    writer = (
-        out.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-    )
-    return with_trigger(writer, trigger).start()
+    return _append_to(request_deltas_stream(read_stream(spark, source, "processes", max_files_per_trigger)), sink, checkpoint, trigger)

@@ -92,7 +92,7 @@ def test_episode_stream_survives_a_restart(spark):
 
     from dbtrail.operators.blocking import blocking_episodes
     from dbtrail.sources.telemetry import read_table
-    from dbtrail.streaming.blocking import read_early_alerts, read_episodes, read_point_alerts, start_blocking_episodes
+    from dbtrail.streaming.blocking import start_blocking_episodes
 
     work = scratch_dir(spark, "stream-episodes")
     hist = read_table(spark, data_dir("sf0.001"), "blocking_history")
@@ -103,14 +103,46 @@ def test_episode_stream_survives_a_restart(spark):
     schema = SCHEMAS["blocking_history"]
     _write(spark, _heartbeat(schema, dt.datetime(2026, 3, 12)), schema, f"{work}/in/c")
     start_blocking_episodes(spark, f"{work}/in/*/*.parquet", f"{work}/out", f"{work}/ck", max_files_per_trigger=1).awaitTermination()
-    got = sorted(tuple(r) for r in read_episodes(spark, f"{work}/out").collect())
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{work}/out").collect())
     exp = sorted(tuple(r) for r in blocking_episodes(hist).collect())
     assert got == exp and len(got) > 0
-    alerts = read_point_alerts(spark, f"{work}/out")
-    assert alerts.count() == alerts.select("server", "snapshot_ts").distinct().count()
-    early = read_early_alerts(spark, f"{work}/out").select("server", "snapshot_ts")
-    final = alerts.filter("point_alert").select("server", "snapshot_ts")
-    assert early.subtract(final).count() == 0  # an early flag is always confirmed
+
+
+def test_early_alerts_come_once_and_are_confirmed(spark):
+    from conftest import data_dir
+    from pyspark.sql import functions as F
+
+    from dbtrail.operators.blocking import blocking_alerts
+    from dbtrail.sources.telemetry import read_table
+    from dbtrail.streaming.blocking import start_early_alerts
+
+    work = scratch_dir(spark, "stream-early")
+    hist = read_table(spark, data_dir("sf0.001"), "blocking_history")
+    for part in range(2):  # every snapshot arrives in two files
+        hist.filter(F.pmod(F.xxhash64("session_id"), F.lit(2)) == part).write.parquet(f"{work}/in/{part}")
+        start_early_alerts(spark, f"{work}/in/*/*.parquet", f"{work}/out", f"{work}/ck", point=3).awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{work}/out").select("server", "snapshot_ts").collect())
+    exp = sorted(tuple(r) for r in blocking_alerts(hist, point=3).filter("point_alert").select("server", "snapshot_ts").collect())
+    assert len(got) == len(set(got)) and set(got) <= set(exp) and got
+
+
+def test_episodes_join_at_the_gap_and_part_beyond_it(spark):
+    from dbtrail.operators.blocking import blocking_episodes
+    from dbtrail.streaming.blocking import start_blocking_episodes
+
+    names = _rows("blocking_history")
+    start = dt.datetime(2026, 3, 2)
+    rows = []
+    for us in (0, 150_000_000, 300_000_001, 600_000_000, 750_000_000):
+        rec = dict.fromkeys(names) | {"server": "s", "snapshot_ts": start + dt.timedelta(microseconds=us), "session_id": 60, "blocker_session_id": 61}
+        rows.append(tuple(rec[n] for n in names))
+    schema, work = SCHEMAS["blocking_history"], scratch_dir(spark, "stream-gap")
+    for part, data in enumerate((rows, _heartbeat(schema, dt.datetime(2026, 3, 3)))):
+        _write(spark, data, schema, f"{work}/in/{part}")
+        start_blocking_episodes(spark, f"{work}/in/*/*.parquet", f"{work}/out", f"{work}/ck").awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{work}/out").collect())
+    exp = sorted(tuple(r) for r in blocking_episodes(spark.createDataFrame(rows, schema)).collect())
+    assert got == exp and len(got) == 3
 
 
 def test_request_delta_stream_equals_batch(spark):
