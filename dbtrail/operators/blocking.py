@@ -23,6 +23,7 @@ from dbtrail.operators.common import (
     distinct_by_snapshot,
     is_blocked,
     main_rows,
+    number_in_steps,
     whole_seconds,
 )
 
@@ -294,14 +295,17 @@ def blocking_pairs(history: DataFrame) -> DataFrame:
         F.sum("wait_time").alias("total_wait_ms"),
         F.min("wait_resources").alias("resource"),
     )
-    w = Window.partitionBy("server").orderBy(
+    order = [
         F.col("samples").desc(),
         F.col("total_wait_ms").desc(),
         F.col("root_statement").asc_nulls_first(),
         F.col("blocked_statement").asc_nulls_first(),
         F.col("root_database_name").asc_nulls_first(),
-    )
-    return groups.withColumn("rank", F.row_number().over(w))
+    ]
+    # most pairs are seen once or twice, so these are parted by the magnitude of their wait
+    magnitude = F.floor(F.log2(F.greatest(F.col("total_wait_ms"), F.lit(0)) + 1) * 8)
+    ranked = number_in_steps(groups, ["server"], [-F.col("samples"), -magnitude], order)
+    return ranked.select(*groups.columns, "rank")
 
 
 def blocking_impact_by_login(history: DataFrame) -> DataFrame:
@@ -364,6 +368,21 @@ def blocking_episodes(history: DataFrame, gap_seconds: int = EPISODE_GAP_SECONDS
     )
 
 
+def session_blocking_episodes(history: DataFrame, gap_seconds: int = EPISODE_GAP_SECONDS) -> DataFrame:
+    """When each session, with its host and program, became blocked, for how
+    long, when that was last seen, and by how many different sessions."""
+    who = ["server", "session_id", "host_name", "program_name"]
+    rows = history.filter(is_blocked(F.col("session_id"), F.col("blocker_session_id"))).select(*who, "snapshot_ts", "blocker_session_id").distinct()
+    in_time = Window.partitionBy(*who).orderBy("snapshot_ts")
+    gap = F.timestamp_diff("MICROSECOND", F.lag("snapshot_ts").over(in_time), F.col("snapshot_ts"))
+    opens = rows.withColumn("_opens", (gap.isNull() | (gap > gap_seconds * 1_000_000)).cast("int"))
+    episodes = opens.withColumn("_episode", F.sum("_opens").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
+    return episodes.groupBy(*who, "_episode").agg(
+        F.min("snapshot_ts").alias("block_start_time"), F.max("snapshot_ts").alias("last_updated"),
+        F.count_distinct("snapshot_ts").alias("samples"), F.count_distinct("blocker_session_id").alias("blockers"),
+    ).select(*who, "block_start_time", "last_updated", whole_seconds(F.col("block_start_time"), F.col("last_updated")).alias("time_blocked_secs"), "samples", "blockers")
+
+
 def blocking_alerts(
     history: DataFrame,
     point: int = 20,

@@ -51,3 +51,19 @@ def dense_rank_global(df: DataFrame, value: str, out: str = "rank") -> DataFrame
     w = Window.orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
     ranks = hist.select(value, (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int").alias(out))
     return df.join(ranks, value, "left")
+
+
+def number_in_steps(df: DataFrame, group: list[str], steps: list[Column], order: list[Column], out: str = "rank") -> DataFrame:
+    """``row_number`` of each group's rows by ``order``, without a task that sees a whole group.
+
+    ``steps`` are ascending, never NULL, and follow from ``order``: rows of a
+    lower step come first.  Rows are numbered within their step, and the
+    number of rows in all lower steps is added.
+    """
+    names = [f"_step{i}" for i in range(len(steps))]
+    df = df.select("*", *[c.alias(n) for c, n in zip(steps, names, strict=True)])
+    lower = Window.partitionBy(*group).orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = df.groupBy(*group, *names).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = sizes.select(*group, *names, F.coalesce(F.sum("_n").over(lower), F.lit(0)).alias("_lower"))
+    own = F.row_number().over(Window.partitionBy(*group, *names).orderBy(*order))
+    return df.withColumn("_own", own).join(sizes, [*group, *names]).withColumn(out, (F.col("_own") + F.col("_lower")).cast("int")).drop(*names, "_own", "_lower")

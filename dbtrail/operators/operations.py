@@ -1,5 +1,5 @@
-"""Fleet operations: settings, snapshot files, job schedules, deploy queues,
-tempdb and transaction-log usage.
+"""Fleet operations: settings, snapshot files, job schedules, deploy queues
+and tempdb usage.
 
 Expected inputs besides the telemetry tables:
 
@@ -15,8 +15,6 @@ Expected inputs besides the telemetry tables:
   start_time, modified_time
 * ``task_space`` / ``session_space``: server, snapshot_ts, session_id,
   [request_id,] user_alloc, internal_alloc, user_dealloc, internal_dealloc (pages)
-* ``transactions``: server, snapshot_ts, session_id, request_id,
-  transaction_id, database_id, log_record_count, log_bytes_used, begin_time
 """
 
 from __future__ import annotations
@@ -182,24 +180,3 @@ def tempdb_usage(requests: DataFrame, task_space: DataFrame, session_space: Data
         *S, "session_id", "request_id", alloc.alias("tempdb_allocations"),
         F.greatest(alloc - dealloc, F.lit(0)).alias("tempdb_current"),
     )
-
-
-def transaction_log_usage(transactions: DataFrame, database_names: DataFrame) -> DataFrame:
-    """Per request: log records, whole kB and earliest begin time of its
-    open transactions in each database, as ``db: n (k kB)`` ordered by
-    database name, plus the earliest begin over all databases."""
-    per_db = transactions.groupBy(*S, "session_id", "request_id", "database_id").agg(
-        F.sum("log_record_count").alias("records"),
-        idiv(F.sum("log_bytes_used"), 1024).alias("kb"),
-        F.min("begin_time").alias("begin_time"),
-    ).join(database_names, ["server", "database_id"], "left")
-    item = F.struct(
-        F.coalesce(F.col("database_name"), F.col("database_id").cast("string")).alias("db"),
-        F.format_string("%s: %d (%d kB)", F.coalesce(F.col("database_name"), F.col("database_id").cast("string")),
-                        F.col("records"), F.col("kb")).alias("text"),
-    )
-    return per_db.groupBy(*S, "session_id", "request_id").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(item)), lambda x: x["text"]), ", ").alias("tran_log_writes"),
-        F.min("begin_time").alias("tran_start_time"),
-        F.sum("records").alias("log_records"),
-    )

@@ -18,8 +18,9 @@ from dbtrail.functions.text import add_active_statement, bmp_flag, idiv, is_zero
 from dbtrail.operators import activity as act
 from dbtrail.functions.chains import ancestor_pairs, blocker_walks
 from dbtrail.operators.common import S, distinct_by_snapshot, is_blocked, main_rows
+from dbtrail.operators.health import cpu_utilization
 from dbtrail.operators.locks import inferred_locks, lock_resource, nested_locks
-from dbtrail.operators.operations import transaction_log_usage
+from dbtrail.operators.transactions import transaction_log_usage
 
 SESSION = [*S, "session_id"]
 
@@ -257,8 +258,8 @@ def activity_report(
     (``get_locks``), the outer batch (``get_outer_command``), the cached plan
     of the statement (``get_plans=1``) or batch (``2``), the connection
     record (``get_additional_info``), and the log usage of open
-    transactions (``transactions``, see
-    :func:`dbtrail.operators.operations.transaction_log_usage`).
+    transactions (``transactions``: lock rows, see
+    :func:`dbtrail.operators.transactions.transaction_log_usage`).
     ``columns`` lists name patterns (``*`` wildcards); the output keeps the
     matching columns, placed by the first pattern each one matches.
 
@@ -355,7 +356,8 @@ def activity_report(
     if get_additional_info:
         rep = rep.join(session_settings(processes).withColumnRenamed("settings", "additional_info"), SESSION, "left")
     if transactions is not None:
-        tran = transaction_log_usage(transactions, _db_names(database_catalog)).groupBy(*SESSION).agg(
+        requests = main.select(*SESSION, "request_id", F.lit(None).cast("long").alias("transaction_id"))
+        tran = transaction_log_usage(transactions, requests, database_catalog).groupBy(*SESSION).agg(
             F.array_join(F.array_sort(F.collect_list("tran_log_writes")), ", ").alias("tran_log_writes"),
             F.min("tran_start_time").alias("tran_start_time"),
         )
@@ -377,104 +379,65 @@ def select_columns(df: DataFrame, patterns: list[str]) -> DataFrame:
     return df.select(*chosen)
 
 
-def _minute_floor(c: Column) -> Column:
-    return F.try_make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.lit(0))
+def server_cpu_at(snapshots: DataFrame, scheduler_monitor: DataFrame) -> DataFrame:
+    """(server, snapshot_ts, server_cpu): percent of processor time in use at each
+    snapshot, from the latest record within the hours before it."""
 
+    def hour(ts: str) -> Column:
+        return F.timestamp_diff("HOUR", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(ts))
 
-def open_transactions(processes: DataFrame, database_catalog: DataFrame) -> DataFrame:
-    """Sessions with begun transactions, per database, with the age in whole
-    minutes (minute boundaries crossed since the last batch), oldest first."""
-    main = one_row_per_session(processes).filter(F.col("open_tran") > 0)
-    minute = _minute_floor
-    return (
-        main.join(_db_names(database_catalog), ["server", "database_id"], "left")
-        .select(
-            *SESSION,
-            "database_id",
-            "database_name",
-            F.col("open_tran").alias("open_transactions"),
-            norm_status(F.col("status")).alias("status"),
-            "login_name",
-            F.col("last_batch").alias("since"),
-            F.timestamp_diff("MINUTE", minute(F.col("last_batch")), minute(F.col("snapshot_ts"))).alias("age_minutes"),
-        )
-        .orderBy(*S, F.col("since").asc_nulls_last(), "session_id")
+    # a record serves the snapshots of its own hour and of the next one
+    records = cpu_utilization(scheduler_monitor).filter("total_cpu IS NOT NULL").select(
+        "server", "event_time", "total_cpu", F.explode(F.array(hour("event_time"), hour("event_time") + 1)).alias("_hour")
     )
-
-
-def server_cpu(processes: DataFrame, latest: bool = False) -> DataFrame:
-    """CPU used by all sessions of a server between consecutive snapshots,
-    from the growth of their cumulative CPU counters (ms of CPU per second
-    of wall time).  With ``latest`` only each server's last snapshot."""
-    deltas = act.request_deltas(processes)
-    per = deltas.groupBy(*S).agg(
-        F.sum("cpu_delta").alias("cpu_ms"),
-        F.count(F.when(F.col("cpu_delta") > 0, 1)).alias("busy_sessions"),
-        F.first("interval_ms", ignorenulls=True).alias("interval_ms"),
-    )
-    per = per.withColumn(
-        "cpu_ms_per_sec", F.try_divide(F.col("cpu_ms").cast("double") * 1000, F.col("interval_ms").cast("double"))
+    at = snapshots.select(*S).distinct().withColumn("_hour", hour("snapshot_ts"))
+    return at.join(records, ["server", "_hour"]).filter("event_time <= snapshot_ts").groupBy(*S).agg(
+        F.max_by("total_cpu", F.struct("event_time", "total_cpu")).alias("server_cpu")
     )
-    if latest:
-        last = per.groupBy("server").agg(F.max("snapshot_ts").alias("snapshot_ts"))
-        per = per.join(last, S, "left_semi")
-    return per.select(*S, "interval_ms", "cpu_ms", "cpu_ms_per_sec", "busy_sessions")
 
 
-def request_resource_rollup(processes: DataFrame, jobs: DataFrame, sql_text: DataFrame) -> DataFrame:
-    """Running, runnable and suspended requests with their resources summed
-    over threads first (so parallel requests are not multiplied), the
-    server's CPU rate, the agent job, and the blocker's statement and the
-    object it holds.  Highest CPU first."""
-    rows = distinct_by_snapshot(processes)
-    status = norm_status(F.col("status"))
-    req = rows.filter(status.isin("running", "runnable", "suspended"))
-    per_request = req.groupBy(*SESSION, "request_id").agg(
-        F.countDistinct("ecid").cast("int").alias("threads"),
-        F.max("cpu").alias("cpu"),
-        F.max("physical_io").alias("reads"),
-        F.max("memory_usage").alias("memory_pages"),
-        F.max(F.when(F.col("ecid") == 0, F.col("blocked"))).alias("blocked"),
+def request_resource_rollup(
+    processes: DataFrame, tasks: DataFrame, jobs: DataFrame, sql_text: DataFrame, scheduler_monitor: DataFrame
+) -> DataFrame:
+    """Running, runnable and suspended requests with the work of all their
+    tasks, the processor use of their server, the agent job, and the blocker's
+    statement and the object it holds.  Highest CPU first.
+
+    Memory belongs to the session, so it is not summed over its threads.
+    """
+    request = [*SESSION, "request_id"]
+    main = main_rows(processes.select(*request, "ecid", "status", "blocked", "memory_usage", "wait_type", "wait_resource"))
+    active = main.filter(norm_status(F.col("status")).isin("running", "runnable", "suspended")).groupBy(*request).agg(
+        F.max("memory_usage").alias("memory_pages"), F.max("blocked").alias("blocked"),
         F.max(F.when(F.col("wait_type").startswith("LCK_M_"), F.col("wait_resource"))).alias("lock_resource"),
     )
-    # Statements are cut only for sessions that block one of these requests,
-    # not for every session of every snapshot.
-    blocker_keys = per_request.filter(is_blocked(F.col("session_id"), F.col("blocked"))).select(
-        *S, F.col("blocked").alias("session_id")
-    ).distinct()
-    texts = sql_text.select("server", "sql_handle", "text").dropDuplicates(["server", "sql_handle"]).withColumn(
-        "_bmp", bmp_flag(F.col("text"))
-    )
-    blocker_rows = (
-        main_rows(processes)
-        .filter(~is_zero_handle(F.col("sql_handle")))
-        .join(blocker_keys, SESSION, "left_semi")
-        .join(texts, ["server", "sql_handle"], "left")
-    )
-    blockers = add_active_statement(blocker_rows, "text", "stmt_start", "stmt_end", "cmd", bmp="_bmp").select(
-        *S, F.col("session_id").alias("blocked"), F.col("statement").alias("blocker_statement")
-    )
+    work = tasks.groupBy(*request).agg(
+        F.count(F.lit(1)).cast("int").alias("tasks"), F.sum("cpu_ms").alias("cpu"), F.sum("reads").alias("reads"),
+        F.sum("writes").alias("writes"), F.sum("tempdb_pages").alias("tempdb_pages"),
+    )
+    # Statements are cut only for sessions that block one of these requests.
+    blocking = active.filter(is_blocked(F.col("session_id"), F.col("blocked"))).select(*S, F.col("blocked").alias("session_id")).distinct()
+    texts = sql_text.select("server", "sql_handle", "text").dropDuplicates(["server", "sql_handle"]).withColumn("_bmp", bmp_flag(F.col("text")))
+    blockers = (
+        processes.filter("ecid = 0").select(*SESSION, "sql_handle", "stmt_start", "stmt_end", "cmd")
+        .filter(~is_zero_handle(F.col("sql_handle"))).join(blocking, SESSION, "left_semi").join(texts, ["server", "sql_handle"], "left")
+    )
+    statements = add_active_statement(blockers, "text", "stmt_start", "stmt_end", "cmd", bmp="_bmp").groupBy(
+        *S, F.col("session_id").alias("blocked")
+    ).agg(F.min("statement").alias("blocker_statement"))
+    job = act.agent_job_sessions(processes, jobs).groupBy(*SESSION).agg(F.min(F.struct("job_name", "step_id")).alias("_job"))
     res = lock_resource(F.col("lock_resource"))
-    out = (
-        per_request.join(blockers, [*S, "blocked"], "left")
-        .join(act.agent_job_sessions(processes, jobs).select(*SESSION, "job_name", "step_id"), SESSION, "left")
-        .join(server_cpu(processes).select(*S, "cpu_ms_per_sec"), S, "left")
+    return (
+        active.join(work, request, "left").join(statements, [*S, "blocked"], "left").join(job, SESSION, "left")
+        .join(server_cpu_at(active, scheduler_monitor), S, "left")
+        .select(
+            *request, "tasks", "cpu", "reads", "writes", "tempdb_pages", "memory_pages", "server_cpu", "_job.job_name", "_job.step_id",
+            F.when(is_blocked(F.col("session_id"), F.col("blocked")), F.col("blocked")).alias("blocking_session_id"), "blocker_statement",
+            res.getField("database_id").alias("blocked_database_id"),
+            F.coalesce(res.getField("object_id"), res.getField("hobt_id")).alias("blocked_object_id"),
+        )
+        .orderBy(*S, F.col("cpu").desc_nulls_last(), "session_id")
     )
-    return out.select(
-        *SESSION,
-        "request_id",
-        "threads",
-        "cpu",
-        "reads",
-        "memory_pages",
-        F.col("cpu_ms_per_sec").alias("server_cpu_ms_per_sec"),
-        "job_name",
-        "step_id",
-        F.when(is_blocked(F.col("session_id"), F.col("blocked")), F.col("blocked")).alias("blocking_session_id"),
-        "blocker_statement",
-        res.getField("database_id").alias("blocked_database_id"),
-        F.coalesce(res.getField("object_id"), res.getField("hobt_id")).alias("blocked_object_id"),
-    ).orderBy(*S, F.col("cpu").desc_nulls_last(), "session_id")
 
 
 def outer_command(processes: DataFrame, sql_text: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dbtrail.operators import activity, blocking, events, locks, query_stats, report, waits
-from dbtrail.operators.common import distinct_by_snapshot
+from dbtrail.functions.text import norm_status
+from dbtrail.operators import activity, blocking, events, locks, operations, query_stats, report, tasks, transactions, waits
+from dbtrail.operators.common import S, distinct_by_snapshot
 from dbtrail.sources.telemetry import read_table
 
 
@@ -48,18 +49,52 @@ def activity_report(spark: SparkSession, root: str, **options) -> DataFrame:
 
 
 def open_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """Sessions with begun transactions, per database, with the age in whole minutes
-    (minute boundaries crossed since the last batch), oldest first."""
-    return report.open_transactions(_t(spark, root, "processes"), _t(spark, root, "database_catalog"))
+    """Begun transactions per session and database with their age in minutes, oldest first."""
+    return transactions.open_transactions(_t(spark, root, "locks"), _t(spark, root, "database_catalog"))
+
+
+def _requests(spark: SparkSession, root: str) -> DataFrame:
+    """Every session's request, and the transaction that lock rows show it in."""
+    request = [*S, "session_id", "request_id"]
+    named = _t(spark, root, "locks").filter("transaction_id IS NOT NULL").select(*request, "transaction_id")
+    main = _t(spark, root, "processes").filter("ecid = 0").select(*request, F.lit(None).cast("long").alias("transaction_id"))
+    return named.unionByName(main).distinct()
+
+
+def transaction_log_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Log records and bytes written by each request's open transactions, listed per database."""
+    return transactions.transaction_log_usage(_t(spark, root, "locks"), _requests(spark, root), _t(spark, root, "database_catalog"))
+
+
+def transaction_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Every open transaction with its age, log, held locks and the sessions it blocks, to
+    decide which to end."""
+    return transactions.transaction_impact(_t(spark, root, "locks"), _t(spark, root, "processes"))
+
+
+def tempdb_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Tempdb pages of every request, from its tasks.  The export has no space used by
+    sleeping sessions, so these have none."""
+    request = [*S, "session_id", "request_id"]
+    awake = F.when(norm_status(F.col("status")) != "sleeping", F.col("request_id"))
+    requests = _t(spark, root, "processes").filter("ecid = 0").select(*S, "session_id", awake.alias("request_id")).distinct()
+    none = F.lit(0).cast("long")
+    space = [F.col("tempdb_pages").alias("user_alloc"), none.alias("internal_alloc"), none.alias("user_dealloc"), none.alias("internal_dealloc")]
+    used = _t(spark, root, "tasks").select(*request, *space)
+    return operations.tempdb_usage(requests, used, used.drop("request_id").limit(0))
+
+
+def request_task_deltas(spark: SparkSession, root: str) -> DataFrame:
+    """Change in each request's reads, writes, context switches, CPU and tempdb pages since
+    the server's previous snapshot, summed over its tasks."""
+    return tasks.request_task_deltas(_t(spark, root, "tasks"), _t(spark, root, "processes"))
 
 
 def request_resource_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Running, runnable and suspended requests with their resources summed over threads
-    first (so parallel requests are not multiplied), the server's CPU rate, the agent
-    job, and the blocker's statement and the object it holds."""
-    return report.request_resource_rollup(
-        _t(spark, root, "processes"), _t(spark, root, "jobs"), _t(spark, root, "sql_text")
-    )
+    """Active requests with the CPU, reads, writes and tempdb pages of all their tasks, the
+    processor use of the server, the agent job, and the blocker's statement and the object
+    it holds."""
+    return report.request_resource_rollup(*[_t(spark, root, name) for name in ("processes", "tasks", "jobs", "sql_text", "scheduler_monitor")])
 
 
 def outer_command(spark: SparkSession, root: str) -> DataFrame:
@@ -139,7 +174,7 @@ def troubleshoot_pack(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
             "snapshot_ts", F.col("event_utc")
         ),
         "running_requests": activity.running_requests(p, _t(spark, root, "sql_text")),
-        "open_transactions": report.open_transactions(p, _t(spark, root, "database_catalog")),
+        "open_transactions": open_transactions(spark, root),
         "top_waits": waits.wait_ranking(_t(spark, root, "wait_stats")).filter(F.col("rank") <= n),
         "top_queries": query_stats.top_queries(
             _t(spark, root, "query_stats"), _t(spark, root, "sql_text"), _t(spark, root, "database_catalog"), n

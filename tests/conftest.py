@@ -16,7 +16,7 @@ DATA_DIR = os.environ["TEST_DATA_DIR"]
 TABLES = [
     "processes", "blocking_history", "connection_history", "wait_stats", "query_stats", "sql_text",
     "database_catalog", "backups", "media", "jobs", "job_history", "event_log",
-    "scheduler_monitor",
+    "scheduler_monitor", "tasks", "locks", "objects",
 ]
 
 
