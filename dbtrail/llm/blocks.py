@@ -105,12 +105,14 @@ def count_shards(blocks: DataFrame) -> int:
     return max(2 * partitions(blocks.sparkSession), total // SHARD_BYTES)
 
 
-def count_keys(frame: DataFrame, keys_of: Callable[[dict], Keys], shards: int, name: str) -> DataFrame:
+def count_keys(frame: DataFrame, keys_of: Callable[[dict], Keys], shards: int, name: str, mark_first: bool = False) -> DataFrame:
     """(block, <name>): how often the keys of each block occur in all blocks.
 
     ``keys_of`` gets a row of ``frame`` as a dictionary and returns the keys;
     ``totals_of`` reads the answer.  Keys are compared within their shard, so
     the second hash makes equal keys of different things rarer as shards grow.
+    With ``mark_first``, the first block that has a key gets its total as a
+    negative number.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +140,13 @@ def count_keys(frame: DataFrame, keys_of: Callable[[dict], Keys], shards: int, n
         distinct, place = np.unique(np.frombuffer(b"".join(sent), np.uint64), return_inverse=True)
         totals = np.zeros(len(distinct), np.int64)
         np.add.at(totals, place, counts)
-        parts = np.split(totals[place], np.cumsum([len(k) // 8 for k in sent])[:-1])
+        told = totals[place]
+        if mark_first:
+            block = np.repeat(group["block"].to_numpy(), [len(k) // 8 for k in sent])
+            first = np.full(len(distinct), np.iinfo(np.int64).max)
+            np.minimum.at(first, place, block)
+            told = np.where(block == first[place], -told, told)
+        parts = np.split(told, np.cumsum([len(k) // 8 for k in sent])[:-1])
         return pa.table({"block": group["block"], "shard": group["shard"], "totals": [zstd.compress(p.tobytes()) for p in parts]})
 
     messages = map_arrow(frame, send, "shard int, block long, keys binary, counts binary")

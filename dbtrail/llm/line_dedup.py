@@ -125,13 +125,16 @@ def _shard(shards: int):
 
 def make_filters(counts: DataFrame, min_docs: int, shards: int | None = None) -> DataFrame:
     """(shard, shards, filter): a cuckoo filter of the common lines of each shard."""
-    shards = shards or partitions(counts.sparkSession)
+    return _filters(counts, min_docs, shards or partitions(counts.sparkSession))
 
+
+def _filters(counts: DataFrame, min_docs: int, shards: int, only: DataFrame | None = None) -> DataFrame:
     def make(group: pa.Table) -> pa.Table:
         made = CuckooFilter.of(group["key"].to_pylist())
         return pa.table({"shard": group["shard"][:1], "shards": pa.array([shards], pa.int32()), "filter": [made.table.tobytes()]})
 
     common = counts.filter(F.col("docs") >= min_docs).select("key", _shard(shards))
+    common = common if only is None else common.join(only, "shard", "left_semi")
     return common.groupBy("shard").applyInArrow(make, "shard int, shards int, filter binary")
 
 
@@ -152,11 +155,15 @@ def update_filters(filters: DataFrame, before: DataFrame, after: DataFrame, min_
         for key, common in sorted(zip(changes["key"].to_pylist(), changes["common"].to_pylist(), strict=True), key=lambda x: x[1]):
             if not common:
                 made.delete(key)
-            elif not made.insert(key):  # full: say "maybe" to every line of the shard from now on
+            elif not made.insert(key):  # full: to be made anew
                 return pa.table({"shard": shard, "shards": pa.array([shards], pa.int32()), "filter": pa.array([None], pa.binary())})
         return pa.table({"shard": shard, "shards": pa.array([shards], pa.int32()), "filter": [made.table.tobytes()]})
 
-    return filters.groupBy("shard").cogroup(changed.groupBy("shard")).applyInArrow(change, "shard int, shards int, filter binary")
+    found = filters.groupBy("shard").cogroup(changed.groupBy("shard")).applyInArrow(change, "shard int, shards int, filter binary")
+    found = stored(found, "changed-filters")
+    full = found.filter("filter IS NULL").select("shard")
+    # full filters are made from the exact counts of their shards
+    return found.filter("filter IS NOT NULL").unionByName(_filters(after, min_docs, shards, full))
 
 
 def _loaded(filters: DataFrame) -> tuple[int, dict[int, bytes | None]]:
@@ -167,13 +174,15 @@ def _loaded(filters: DataFrame) -> tuple[int, dict[int, bytes | None]]:
 
 
 def drop_common_lines(
-    docs: DataFrame, counts: DataFrame, filters: DataFrame, min_docs: int, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, counts: DataFrame, filters: DataFrame, min_docs: int, id_col: str = "doc_id", text_col: str = "text", keep_first: bool = False
 ) -> DataFrame:
     """Each input row as struct ``row`` with ``kept``, ``n_lines`` and ``n_dropped``.
 
     ``kept`` is the text without the lines that at least ``min_docs`` counted
     documents hold.  A NULL or empty text is one blank line and stays empty.
-    Blank lines are never dropped; rows that repeat get equal results.
+    Blank lines are never dropped; rows that repeat get equal results.  With
+    ``keep_first``, such a line stays in the document with the smallest id
+    that holds it, so nothing is lost altogether.
     """
     spark = docs.sparkSession
     shards, loaded = _loaded(filters)
@@ -205,8 +214,15 @@ def drop_common_lines(
     texts = id_and_text(docs, id_col, text_col).withColumn("digest", F.xxhash64("text"))
     candidates = map_arrow(texts, run, "doc_id long, digest long, line int, key binary")
     common = counts.filter(F.col("docs") >= min_docs).select("key")
+    if keep_first:
+        candidates = stored(candidates, "common-lines")
+        first = candidates.groupBy("key").agg(F.min(F.struct("doc_id", "digest")).alias("first"))
+        common = common.join(first, "key")
+    hits = candidates.join(common, "key")
+    if keep_first:
+        hits = hits.filter(~F.struct("doc_id", "digest").eqNullSafe(F.col("first")))
     dropped = (
-        candidates.join(common, "key").groupBy(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"))
+        hits.groupBy(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"))
         .agg(F.collect_set("line").alias("dropped"))
     )
     rows = docs.select(
@@ -233,9 +249,11 @@ def _signed_hash(key: bytes) -> int:
     return h - (1 << 64) if h >> 63 else h
 
 
-def deduplicate_lines(docs: DataFrame, min_docs: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def deduplicate_lines(
+    docs: DataFrame, min_docs: int = 10, id_col: str = "doc_id", text_col: str = "text", keep_first: bool = False
+) -> DataFrame:
     """Index ``docs`` and drop the lines that ``min_docs`` or more of them share;
     columns as in ``drop_common_lines``."""
     counts = stored(count_lines(docs, text_col), "line-counts")
     filters = stored(make_filters(counts, min_docs), "line-filters")
-    return drop_common_lines(docs, counts, filters, min_docs, id_col, text_col)
+    return drop_common_lines(docs, counts, filters, min_docs, id_col, text_col, keep_first)

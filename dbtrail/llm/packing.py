@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from dbtrail.llm.common import id_and_text, map_arrow
-from dbtrail.llm.tokens import encode
+from dbtrail.llm.common import id_and_text, map_arrow, text_slices
+from dbtrail.llm.tokens import encode_all
 
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -149,9 +149,8 @@ def pack(
                 names = [c.split()[0] for c in SCHEMA.split(", ")]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
 
-        for batch in batches:
-            for i, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = encode(text.as_py(), vocabulary, separator)
+        for batch in text_slices(batches):
+            for i, ids in zip(batch.column("doc_id").to_pylist(), encode_all(batch.column("text"), vocabulary, separator), strict=True):
                 packer.add(Piece(i, 0, ids, len(ids)))
                 if len(packer.done) >= 2000:
                     yield from closed()

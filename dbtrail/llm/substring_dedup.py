@@ -122,13 +122,14 @@ class Passages:
         return np.flatnonzero(fits & (np.cumsum(ruled[:-1]) == 0))
 
 
-def remove_repeats(docs: DataFrame, window: int = 35, text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 35, text_col: str = "text", keep_first: bool = False) -> DataFrame:
     """Each input row as struct ``row`` with ``kept``, ``n_words`` and ``n_removed``.
 
     A word is removed when it lies in ``window`` consecutive words of its text
     that also start anywhere else in ``docs``, the same text included; all
     copies go.  ``kept`` joins the other words by single blanks.  A NULL text
-    has no words.  Rows that repeat are copies of each other.
+    has no words.  Rows that repeat are copies of each other.  With
+    ``keep_first``, the copy that comes first in the table stays.
     """
     blocks = make_blocks(docs, text_col)
     shards = count_shards(blocks)
@@ -144,7 +145,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, text_col: str = "text") ->
         return starts, found.name(starts, starts + window)
 
     known = blocks.join(symbols, "block", "left")
-    copies = count_keys(known, lambda row: windows(passages(row), row)[1], shards, "windows")
+    copies = count_keys(known, lambda row: windows(passages(row), row)[1], shards, "windows", mark_first=keep_first)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,7 +154,12 @@ def remove_repeats(docs: DataFrame, window: int = 35, text_col: str = "text") ->
                 rows = rows_of(row["rows"])
                 found = Passages(texts_of(rows, text_col), window)
                 starts, keys = windows(found, row)
-                starts = starts[totals_of(keys, shards, row["windows"]) > 1]
+                totals = totals_of(keys, shards, row["windows"])
+                again = np.abs(totals) > 1
+                if keep_first:
+                    _, once = np.unique(keys[0], return_index=True)
+                    again[once] &= totals[once] > 0
+                starts = starts[again]
                 covered = np.zeros(found.n + 1, np.int64)
                 covered[starts] += 1
                 covered[starts + window] -= 1

@@ -20,8 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dbtrail.llm.common import id_and_text, map_arrow, partitions
-from dbtrail.llm.tokens import encode
+from dbtrail.llm.common import id_and_text, map_arrow, partitions, text_slices
+from dbtrail.llm.tokens import encode_all
 
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 20
@@ -86,9 +86,9 @@ def write_token_files(
             types = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row.values(), types, strict=True)], list(row))
 
-        for batch in batches:
-            for i, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                held.append(encode(text.as_py(), vocabulary, end_id))
+        for batch in text_slices(batches):
+            for i, ids in zip(batch.column("doc_id").to_pylist(), encode_all(batch.column("text"), vocabulary, end_id), strict=True):
+                held.append(ids)
                 names.append(i)
                 size += len(held[-1])
                 if size >= CHUNK_IDS:

@@ -7,16 +7,15 @@ import re
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Between a visible ASCII character and a blank or line feed: no token of a byte-level vocabulary
-#: spans such a place, and what stands on one side never changes the ids of the other.
-CUTS = re.compile(r"(?=[ \n])(?<=[!-~])")
-WORD_CHARS, WORDS = 40, 1 << 18  # length and number of the words whose ids are remembered
+WORD_BYTES, WORDS = 40, 1 << 20  # length and number of the words whose ids are remembered, some 200 MB at most
 
 
 class _Words(dict):
-    """The ids of words as bytes, by the ``tokenizers`` library when first asked for."""
+    """The ids of UTF-8 words as bytes, by the ``tokenizers`` library when first asked for."""
 
     def __init__(self, vocabulary: str):
         self.encoder = Tokenizer.from_file(vocabulary)
@@ -28,9 +27,9 @@ class _Words(dict):
             and not any(t["rstrip"] or re.search(r"\s", t["content"]) for t in spec["added_tokens"])
         )
 
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.encoder.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(word) <= WORD_CHARS:
+    def __missing__(self, word: bytes) -> bytes:
+        ids = np.array(self.encoder.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        if len(word) <= WORD_BYTES:
             if len(self) >= WORDS:
                 self.clear()
             self[word] = ids
@@ -42,13 +41,47 @@ def _words(vocabulary: str) -> _Words:
     return _Words(vocabulary)
 
 
-def encode(text: str | None, vocabulary: str, end_id: int) -> np.ndarray:
-    """Ids of a whole text and ``end_id`` behind them, as uint32.
+def _split(texts: pa.Array, apart: bool) -> tuple[pa.Array, np.ndarray]:
+    """The texts' words, each with the blank before it, and where each text's words end.
+
+    Texts are cut between a visible ASCII character and a blank or line feed:
+    no token of a byte-level vocabulary spans such a place, and what stands on
+    one side never changes the ids of the other.
+    """
+    _, offsets, data = texts.buffers()
+    ends = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    cuts = np.empty(0, np.int64)
+    if apart and ends[-1] > ends[0]:
+        chars = np.frombuffer(data, np.uint8)[ends[0] : ends[-1]]
+        blank = (chars[1:] == 32) | (chars[1:] == 10)
+        cuts = np.flatnonzero(blank & (chars[:-1] > 32) & (chars[:-1] < 127)) + 1 + ends[0]
+    bounds = np.union1d(cuts, ends).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), data or pa.py_buffer(b"")])
+    return words, np.searchsorted(bounds, ends[1:])
+
+
+def encode_all(texts: pa.Array, vocabulary: str, end_id: int) -> list[np.ndarray]:
+    """Ids of each whole text and ``end_id`` behind them, as uint32.
 
     They are those of the ``tokenizers`` library without added special tokens;
     the name of a special token in a text gives that token's id.  NULL counts
-    as empty.
+    as empty.  Each different word is looked up once.
     """
-    words = _words(vocabulary)
-    parts = CUTS.split(text or "") if words.apart else [text or ""]
-    return np.frombuffer(b"".join([*map(words.__getitem__, parts), np.uint32(end_id).astype("<u4").tobytes()]), "<u4")
+    if not len(texts):
+        return []
+    known = _words(vocabulary)
+    words, ends = _split(pc.fill_null(texts, ""), known.apart)
+    coded = words.dictionary_encode()
+    found = [*map(known.__getitem__, coded.dictionary.to_pylist()), np.uint32(end_id).astype("<u4").tobytes()]
+    lengths = np.array([len(ids) // 4 for ids in found])
+    lists = pa.ListArray.from_arrays(
+        pa.array(np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)), pa.array(np.frombuffer(b"".join(found), "<u4"))
+    )
+    places = np.insert(coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), ends, len(found) - 1)
+    stops = np.cumsum(lengths[places])[ends + np.arange(len(texts))]
+    return np.split(lists.take(pa.array(places)).flatten().to_numpy(), stops[:-1])
+
+
+def encode(text: str | None, vocabulary: str, end_id: int) -> np.ndarray:
+    """The ids of one text, see :func:`encode_all`."""
+    return encode_all(pa.array([text], pa.string()), vocabulary, end_id)[0]

@@ -220,6 +220,31 @@ def test_line_index_can_be_taken_back(spark):
     assert {r.kept for r in line_dedup.drop_common_lines(more, back, again, 2).select("kept").collect()} == {"old 1\nnew", "new"}
 
 
+def test_line_index_survives_full_filters(spark):
+    def texts(n, copies):
+        return spark.createDataFrame([(i, "\n".join(f"line {k}" for k in range(n))) for i in range(copies)], "doc_id long, text string")
+
+    counts = line_dedup.count_lines(texts(3, 2))
+    filters = line_dedup.make_filters(counts, 2, shards=2)
+    for n in (300, 3000):
+        grown = line_dedup.add_lines(counts, texts(n, 2))
+        filters, counts = line_dedup.update_filters(filters, counts, grown, 2), grown
+        kept = line_dedup.drop_common_lines(texts(n + 1, 1), counts, filters, 2).first()
+        assert (kept.kept, kept.n_dropped) == (f"line {n}", n)
+
+
+def test_first_copies_can_stay(spark):
+    passage = " ".join(f"w{i}" for i in range(40))
+    rows = [(3, f"menu\n{passage}"), (1, "menu\nown"), (2, "menu"), (5, f"x {passage} y"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    lines = line_dedup.deduplicate_lines(docs, min_docs=3, keep_first=True)
+    assert {r.row.doc_id: r.kept for r in lines.collect()} == {1: "menu\nown", 2: "", 3: passage, 5: f"x {passage} y", None: ""}
+    found = substring_dedup.remove_repeats(docs, window=35, keep_first=True)
+    assert {r.row.doc_id: r.kept for r in found.collect()} == {1: "menu own", 2: "menu", 3: f"menu {passage}", 5: "x y", None: ""}
+    twice = spark.createDataFrame([(1, f"{passage} and {passage}")], "doc_id long, text string")
+    assert substring_dedup.remove_repeats(twice, window=35, keep_first=True).first().kept == f"{passage} and"
+
+
 def test_cuckoo_filter_holds_and_forgets():
     keys = [xxhash.xxh3_128_digest(str(i)) for i in range(5000)]
     made = line_dedup.CuckooFilter.of(keys[:3000])
