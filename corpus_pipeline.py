@@ -24,13 +24,16 @@ def _with_text(found: DataFrame, text: Column) -> DataFrame:
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules.  NULL, empty and very short texts do not; rows that repeat fare alike."""
     return quality_rules.apply_rules(docs).filter("kept").select("row.*")
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the lines that ten or more of them share."""
-    found = line_dedup.deduplicate_lines(docs, min_docs=10)
+    """All documents; a line that ten or more of them share stays only in the one with the smallest id.
+
+    NULL and empty texts stay as they are, and rows that repeat get equal texts.
+    """
+    found = line_dedup.deduplicate_lines(docs, min_docs=10, keep_first=True)
     return _with_text(found, F.when(F.col("n_dropped") > 0, F.col("kept")).otherwise(F.col("row.text")))
 
 
@@ -38,6 +41,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """One document of each group of near-duplicates.
 
     Rows are numbered first, so rows that share an id, or have none, are told apart.
+    NULL and empty texts form one group.
     """
     rows = stored(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.monotonically_increasing_id().alias("n")), "rows")
     found = simhash.near_duplicates(rows.select("n", "row.text"), shingle=3, distance=3, id_col="n")
@@ -46,13 +50,16 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without passages of 35 words or more that stand elsewhere too."""
-    found = substring_dedup.remove_repeats(docs, window=35)
+    """All documents; of a passage of 35 words or more that stands in several places only the first stays.
+
+    A text that loses nothing keeps its layout; a NULL text stays NULL.
+    """
+    found = substring_dedup.remove_repeats(docs, window=35, keep_first=True)
     return _with_text(found, F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("row.text")))
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token ids, packed into windows of 1,024."""
+    """The documents' token ids, packed into windows of 1,024; a NULL or empty text has its separator alone."""
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), window=1024)
 
 
