@@ -8,6 +8,8 @@ Multilingual Plane then counts as two units, as it does on the server.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +24,42 @@ def rtrim_blanks(col: Column) -> Column:
     return F.rtrim(col)
 
 
-def name_like(col: Column, pattern: str) -> Column:
-    """LIKE with ``%`` and ``_`` only: a backslash is part of the name, as in
-    ``DOMAIN\\user``."""
-    return col.like(pattern.replace("\\", "\\\\"))
+def _as_regex(pattern: str, escape: str | None) -> str | None:
+    """The regular expression of a LIKE pattern, None if nothing can match it."""
+    out, i = "", 0
+    while i < len(pattern):
+        c = pattern[i]
+        if c == escape and i + 1 < len(pattern):
+            out += re.escape(pattern[i + 1])
+            i += 2
+        elif c == "[":
+            end = pattern.find("]", i + 1)
+            inner = pattern[i + 1 : end]
+            negated = inner.startswith("^")
+            parts = re.findall(r"(?s)(.)-(.)|(.)", inner[negated:])
+            if end < 0 or not parts:
+                return None
+            members = (f"{re.escape(a)}-{re.escape(b)}" if a else f"\\{one}" if one in "[]^-&\\" else re.escape(one) for a, b, one in parts)
+            out += f"[{'^' * negated}{''.join(members)}]"
+            i = end + 1
+        else:
+            out += {"%": ".*", "_": "."}.get(c, re.escape(c))
+            i += 1
+    return out
+
+
+def name_like(col: Column, pattern: str, escape: str | None = None) -> Column:
+    """LIKE as database servers match names.
+
+    ``%`` is any text and ``_`` any character; ``[abc]`` and ``[a-f]`` are one
+    of some characters and ``[^x]`` any other one.  ``escape`` takes the
+    meaning from the character behind it.  A backslash is part of the name,
+    as in ``DOMAIN\\user``.  A bracket that is never closed matches nothing.
+    """
+    if escape is None and "[" not in pattern:
+        return col.like(pattern.replace("\\", "\\\\"))
+    regex = _as_regex(pattern, escape)
+    return F.lit(False) if regex is None else F.regexp_like(col, F.lit(rf"\A(?s:{regex})\z"))
 
 
 def norm_status(col: Column) -> Column:

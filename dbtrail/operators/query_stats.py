@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dbtrail.functions.numeric import ratio_half_up
-from dbtrail.functions.text import add_recorded_statement, bmp_flag, idiv
+from dbtrail.functions.text import add_recorded_statement, bmp_flag, idiv, name_like
 from dbtrail.operators.activity import snapshot_sequence
 from dbtrail.operators.common import S
 from dbtrail.operators.waits import latest_snapshot
@@ -36,7 +36,7 @@ def cached_query_stats(query_stats: DataFrame, sql_text: DataFrame, pattern: str
     j = latest.join(texts, ["server", "sql_handle"])
     j = add_recorded_statement(j, "text", "start_offset", "end_offset", "statement", bmp="_bmp")
     if pattern is not None:
-        j = j.filter(F.lower(F.col("statement")).contains(pattern.lower()))
+        j = j.filter(name_like(F.lower(F.col("statement")), f"%{pattern.lower()}%"))
     ex = F.col("execution_count")
     return j.select(
         "server",

@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from dbtrail.functions.numeric import ratio_half_up
@@ -19,6 +20,16 @@ def test_patterns_take_backslashes_as_they_are(spark):
     assert df.filter(name_like(F.col("name"), "fleetx\\%")).count() == 1
 
 
+@pytest.mark.parametrize("pattern, escape, names", [
+    ("db[1-3]", None, {"db1", "db3"}), ("db[^1-3]", None, {"db4", "db_", "db]"}), ("db[13]", None, {"db1", "db3"}),
+    ("db[_]", None, {"db_"}), ("db!_", "!", {"db_"}), ("%[[]x]", None, {"a[x]"}), ("a![x]", "!", {"a[x]"}), ("db[1", None, set()),
+    ("l1\nl[2]", None, {"l1\nl2"}), ("d[a-c]_", None, {"db1", "db3", "db4", "db_", "db]"}), ("db[-^]", None, set()), ("D\\[u]", None, {"D\\u"}),
+])
+def test_patterns_with_character_classes(spark, pattern, escape, names):
+    df = spark.createDataFrame([(n,) for n in ("db1", "db3", "db4", "db_", "db]", "a[x]", "l1\nl2", "D\\u", None)], "name string")
+    assert {r.name for r in df.filter(name_like(F.col("name"), pattern, escape)).collect()} == names
+
+
 def test_built_in_logins_are_skipped(spark):
     names = ["NT AUTHORITY\\SYSTEM", "NT SERVICE\\agent", "##policy##", "sa", "##own", "FLEETX\\u7"]
     logins = spark.createDataFrame(
