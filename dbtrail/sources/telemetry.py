@@ -103,3 +103,27 @@ def read_event_log(spark: SparkSession, path_glob: str, event_name: str | None =
     if event_name is not None:
         df = df.filter(F.col("event_name") == F.lit(event_name))
     return df
+
+
+BROKEN = "_broken_record"
+
+
+def read_export(spark: SparkSession, path: str, table: str, kind: str = "json", **options: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of a table exported as JSON lines or CSV, and the lines that can't be read.
+
+    A line that is no record of the table, such as one that was cut off or
+    holds text in place of a number, costs only itself: it stands in the
+    second table (``server`` if it could be read, ``record``) and not in the
+    first.  CSV files may start with the column names.  ``options`` are those
+    of Spark's reader for the kind.
+    """
+    if kind not in ("json", "csv"):
+        raise ValueError("kind must be json or csv")
+    settings = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": BROKEN} | ({"escape": '"'} if kind == "csv" else {}) | options
+    read = F.from_json if kind == "json" else F.from_csv
+    header = ",".join(f.split()[0] for f in SCHEMAS[table].split(", "))
+    # each line is read whole, whichever columns are asked for later
+    lines = spark.read.text(path).filter((F.trim("value") != "") & (F.replace("value", F.lit('"'), F.lit("")) != header))
+    found = lines.select(read("value", f"{SCHEMAS[table]}, {BROKEN} string", settings).alias("_row")).select("_row.*")
+    sound = F.col(BROKEN).isNull()
+    return found.filter(sound).drop(BROKEN), found.filter(~sound).select("server", F.col(BROKEN).alias("record"))
