@@ -11,6 +11,7 @@ hashes of different words never count.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,11 +23,12 @@ from dbtrail.llm.common import LOWER, UPPER, id_and_text, let
 GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 DRIFT = 3  # diagonals at most this far apart are merged
 SHARE = 0.8  # of a notice's word pairs that must be found
+PLACES = 64  # of a notice whose hits one integer holds
 
 
 class Notice(NamedTuple):
     label: str
-    words: str  # lower case, 2 to 60 words
+    words: str  # lower case, two words or more
     exact: bool = False  # all words must stand consecutively
 
 
@@ -43,6 +45,61 @@ NOTICES = [
     Notice("mit", "released under the mit license"),
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     Notice("mpl-2.0", "subject to the terms of the mozilla public license v 2 0"),
+    # whole notices: texts that quote a later part of them are found too
+    Notice(
+        "apache-2.0",
+        "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license "
+        "you may obtain a copy of the license at http www apache org licenses license 2 0 unless required by applicable law or agreed "
+        "to in writing software distributed under the license is distributed on an as is basis without warranties or conditions of any "
+        "kind either express or implied see the license for the specific language governing permissions and limitations under the license",
+    ),
+    Notice(
+        "bsd",
+        "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer "
+        "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer "
+        "in the documentation and or other materials provided with the distribution",
+    ),
+    Notice(
+        "bsd",
+        "this software is provided by the copyright holders and contributors as is and any express or implied warranties including but "
+        "not limited to the implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall "
+        "the copyright holder or contributors be liable for any direct indirect incidental special exemplary or consequential damages "
+        "including but not limited to procurement of substitute goods or services loss of use data or profits or business interruption "
+        "however caused and on any theory of liability whether in contract strict liability or tort including negligence or otherwise "
+        "arising in any way out of the use of this software even if advised of the possibility of such damage",
+    ),
+    Notice(
+        "gpl",
+        "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as "
+        "published by the free software foundation",
+    ),
+    Notice(
+        "gpl",
+        "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of "
+        "merchantability or fitness for a particular purpose see the gnu general public license for more details",
+    ),
+    Notice(
+        "isc",
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided "
+        "that the above copyright notice and this permission notice appear in all copies",
+    ),
+    Notice(
+        "mit",
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files "
+        "the software to deal in the software without restriction including without limitation the rights to use copy modify merge "
+        "publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do "
+        "so subject to the following conditions the above copyright notice and this permission notice shall be included in all copies or "
+        "substantial portions of the software the software is provided as is without warranty of any kind express or implied including "
+        "but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement in no event shall the "
+        "authors or copyright holders be liable for any claim damages or other liability whether in an action of contract tort or "
+        "otherwise arising from out of or in connection with the software or the use or other dealings in the software",
+    ),
+    Notice(
+        "unlicense",
+        "this is free and unencumbered software released into the public domain anyone is free to copy modify publish use compile sell or "
+        "distribute this software either in source code form or as a compiled binary for any purpose commercial or non commercial and by "
+        "any means",
+    ),
 ]
 
 
@@ -96,6 +153,7 @@ def scan_licenses(
     rows = id_and_text(docs, id_col, text_col).select("doc_id", F.xxhash64("text").alias("digest"), words_of(F.col("text")).alias("words"))
     # the list of notices is fixed, not taken from the data, so it can be broadcast
     places = F.broadcast(_places(docs.sparkSession, notices))
+    masks = [f"found_{i}" for i in range(1 + max(len(n.words.split()) - 2 for n in notices) // PLACES)]
     hits = (
         rows.select("doc_id", "digest", F.posexplode(_pairs(F.col("words"))).alias("position", "pair"))
         .select("doc_id", "digest", "position", "pair.hash", "pair.both")
@@ -103,12 +161,14 @@ def scan_licenses(
     )
     diagonals = hits.groupBy(
         "doc_id", "digest", "notice", "label", "exact", "pairs", (F.col("position") - F.col("place")).alias("start")
-    ).agg(F.expr("bit_or(shiftleft(1L, place))").alias("found"))
+    ).agg(*[F.bit_or(F.when(F.floor(F.col("place") / PLACES) == i, F.expr(f"shiftleft(1L, place % {PLACES})"))).alias(m) for i, m in enumerate(masks)])
     near = Window.partitionBy("doc_id", "digest", "notice").orderBy("start").rangeBetween(-DRIFT, DRIFT)
-    spans = diagonals.withColumn(
-        "share",
-        F.when(F.col("exact"), F.bit_count("found")).otherwise(F.bit_count(F.expr("bit_or(found)").over(near))) / F.col("pairs"),
-    )
+
+    def total(found: list[Column]) -> Column:
+        return reduce(Column.__add__, [F.coalesce(F.bit_count(x), F.lit(0)) for x in found])
+
+    places_found = F.when(F.col("exact"), total([F.col(m) for m in masks])).otherwise(total([F.bit_or(m).over(near) for m in masks]))
+    spans = diagonals.withColumn("share", places_found / F.col("pairs"))
     whole = F.col("exact") & (F.col("share") == 1)
     found = spans.groupBy("doc_id", "digest").agg(
         F.count(F.when(whole, 1)).alias("n_exact"),
