@@ -3,9 +3,9 @@
 Each text is measured (symbols, capitals, repeated passages and lines), the
 measures are summed up per language and source in quantile sketches, and a
 text is rejected when a measure lies far outside its own group.  Sketches
-merge, so a source with few texts borrows its language's limits without a
-second pass over the texts, and a source with a third of all rows is one more
-partial aggregate.
+merge, so a source leans on its language's limits, the more the fewer texts it
+has, without a second pass over the texts, and a source with a third of all
+rows is one more partial aggregate.
 """
 
 from __future__ import annotations
@@ -18,11 +18,12 @@ from dbtrail.llm.common import UPPER, let, stored
 SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
-#: Share of a text's words, letters or lines, and how far a few symbols or one
-#: repeated passage or line move it: groups of near-equal texts have no spread.
-MEASURES = {"symbol_share": 0.01, "capital_share": 0.01, "repeat_share": 0.05, "dup_line_share": 0.05}
+#: Share of a text's words, letters or lines, and how many of them say nothing
+#: about a text, however short: a few symbols, a short name in capitals, one
+#: repeated passage, two repeated lines.
+MEASURES = {"symbol_share": 4, "capital_share": 8, "repeat_share": 3 * WINDOW, "dup_line_share": 2}
 SPREADS = 3.0  # limit: median + this many times the distance from the median to the upper tenth
-SMALL_GROUP = 200  # texts below which a source takes its language's limits
+BORROWED = 200  # texts' weight that the language's limit has beside a source's own
 
 
 def _covered(words: Column) -> Column:
@@ -77,12 +78,15 @@ def limits(measured: DataFrame) -> DataFrame:
     languages = groups.groupBy(F.col("lang").alias("_lang")).agg(*[F.kll_merge_agg_double(m).alias(f"_{m}") for m in MEASURES])
     joined = groups.join(languages, F.col("lang").eqNullSafe(F.col("_lang")))
 
-    def limit(measure: str, least: float) -> Column:
-        used = F.when(F.col("n") < SMALL_GROUP, F.col(f"_{measure}")).otherwise(F.col(measure))
-        middle, high = (F.kll_sketch_get_quantile_double(used, F.lit(q)) for q in (0.5, 0.9))
-        return (middle + F.greatest(F.lit(least), SPREADS * (high - middle))).alias(f"{measure}_limit")
+    def far_out(sketch: str) -> Column:
+        middle, high = (F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(q)) for q in (0.5, 0.9))
+        return middle + SPREADS * (high - middle)
 
-    return stored(joined.select("lang", "source", *[limit(m, x) for m, x in MEASURES.items()]), "limits")
+    def limit(measure: str) -> Column:
+        both = F.col("n") * far_out(measure) + BORROWED * far_out(f"_{measure}")
+        return (both / (F.col("n") + BORROWED)).alias(f"{measure}_limit")
+
+    return stored(joined.select("lang", "source", *[limit(m) for m in MEASURES]), "limits")
 
 
 def apply_rules(
@@ -93,8 +97,10 @@ def apply_rules(
     ``row`` holds the columns named in ``keep``, all if it is not given.
 
     ``base_failed`` holds for texts under 20 words and for those with over 30 %
-    of their words in repeated passages; they are never kept.  Rows with a NULL
-    language or source form groups of their own.  NULL texts fail.
+    of their words in repeated passages; they are never kept.  Others are kept
+    unless they hold more than their group's share of something and the few
+    that ``MEASURES`` allows besides.  Rows with a NULL language or source form
+    groups of their own.  NULL texts fail.
     """
     m = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in keep or docs.columns]).alias("row"),
@@ -116,6 +122,7 @@ def apply_rules(
             share(F.col("m.n_capitals"), F.col("m.word_chars")).alias("capital_share"),
             share(F.col("m.words.repeated"), n_words).alias("repeat_share"),
             share(F.col("m.lines.repeated"), F.col("m.lines.n")).alias("dup_line_share"),
+            F.col("m.lines.n").alias("n_lines"),
         ),
         "measured",
     )
@@ -123,9 +130,9 @@ def apply_rules(
     # failed texts would widen the limits of the others; a group without others needs none
     bounds = limits(counted.filter(~failed)).withColumnsRenamed({"lang": "_lang", "source": "_source"})
     usual = F.lit(True)
-    for measure in MEASURES:
-        usual &= F.col(measure) <= F.col(f"{measure}_limit")
+    for (measure, allowed), whole in zip(MEASURES.items(), ("word_chars", "word_chars", "n_words", "n_lines"), strict=True):
+        usual &= (F.col(measure) - F.col(f"{measure}_limit")) * F.col(whole) < allowed + 0.5  # shares are rounded, counts are not
     return counted.join(bounds, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left").select(
-        "row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", *MEASURES,
-        failed.alias("base_failed"), (~failed & usual).alias("kept"),
+        "row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & usual).alias("kept"), *MEASURES,
     )
