@@ -29,6 +29,7 @@ from dbtrail.llm.common import id_and_text, map_arrow
 SPACE = "▁"  # stands for a blank in pieces
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 REMEMBERED = 400_000  # words and pairs a process remembers before it starts anew
+SHORT = 32  # characters up to which a word is remembered; text without blanks is one long word
 
 
 class _Memory(dict):
@@ -39,9 +40,11 @@ class _Memory(dict):
         self.compute = compute
 
     def __missing__(self, key):
-        if len(self) >= REMEMBERED:
-            self.clear()
-        value = self[key] = self.compute(key)
+        value = self.compute(key)
+        if len(key) <= SHORT:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[key] = value
         return value
 
 
