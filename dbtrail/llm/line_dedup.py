@@ -14,11 +14,12 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dbtrail.llm.common import id_and_text, map_arrow, partitions, stored
@@ -168,9 +169,10 @@ def update_filters(filters: DataFrame, before: DataFrame, after: DataFrame, min_
 
 def _loaded(filters: DataFrame) -> tuple[int, dict[int, bytes | None]]:
     """Filters for the executors, FILTER_BYTES at most; a shard left out maps to None."""
-    size = F.sum(F.coalesce(F.length("filter"), F.lit(0))).over(Window.orderBy("shard"))
-    rows = filters.select("shard", "shards", F.when(size <= FILTER_BYTES, F.col("filter")).alias("filter")).collect()
-    return (rows[0].shards if rows else 1), {r.shard: r["filter"] and bytes(r["filter"]) for r in rows}
+    sizes = filters.select("shard", "shards", F.length("filter").alias("size")).orderBy("size", "shard").collect()
+    fits = [r.shard for r, total in zip(sizes, accumulate(r["size"] for r in sizes), strict=True) if total <= FILTER_BYTES]
+    loaded = {r.shard: bytes(r["filter"]) for r in filters.filter(F.col("shard").isin(fits)).select("shard", "filter").collect()}
+    return (sizes[0].shards if sizes else 1), {r.shard: loaded.get(r.shard) for r in sizes}
 
 
 def drop_common_lines(
