@@ -11,10 +11,12 @@ the first of them only, so links are summed without listing pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,9 +37,11 @@ class Split(NamedTuple):
     right: Split | int
 
 
-def fit_forest(sample: np.ndarray, leaf: float, threshold: float, trees: int = TREES, seed: int = 7) -> tuple[list, int, float]:
-    """Trees over unit vectors, how many leaves they have, and the overlap of their splits."""
-    random, leaves = np.random.default_rng(seed), iter(range(1 << 62))
+def fit_forest(
+    sample: np.ndarray, leaf: float, threshold: float, leaves: Iterator[int], trees: int = TREES, seed: int = 7
+) -> tuple[list, float]:
+    """Trees over unit vectors, their leaves numbered from ``leaves``, and the overlap of their splits."""
+    random = np.random.default_rng(seed)
     overlap = OVERLAP * np.sqrt(2 * (1 - threshold) / max(1, sample.shape[1]))
 
     def grow(rows: np.ndarray) -> Split | int:
@@ -51,8 +55,7 @@ def fit_forest(sample: np.ndarray, leaf: float, threshold: float, trees: int = T
                 return Split(direction, at, grow(left), grow(right))
         return next(leaves)
 
-    forest = [grow(np.arange(len(sample))) for _ in range(trees)]
-    return forest, next(leaves), overlap
+    return [grow(np.arange(len(sample))) for _ in range(trees)], overlap
 
 
 def leaves_of(vectors: np.ndarray, forest: list, overlap: float) -> list[np.ndarray]:
@@ -75,12 +78,20 @@ def leaves_of(vectors: np.ndarray, forest: list, overlap: float) -> list[np.ndar
     return np.split(leaf[order], np.cumsum(np.bincount(row, minlength=len(vectors)))[:-1])
 
 
-def _matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
-    """Unit vectors in double precision."""
-    m = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dimensions)
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    """Unit vectors in double precision; all must have the same length."""
+    m = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
     return m / np.linalg.norm(m, axis=1, keepdims=True)
 
 
+def _by_length(vectors: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length of vectors, which have it and their matrix."""
+    lengths = pc.list_value_length(vectors).to_numpy(zero_copy_only=False)
+    for length in np.unique(lengths).tolist():
+        at = np.flatnonzero(lengths == length)
+        yield length, at, _matrix(vectors.take(pa.array(at)))
+
+
 def _met_before(leaves: list[np.ndarray], a: np.ndarray, b: np.ndarray, leaf: int) -> np.ndarray:
     """For rows ``a`` and ``b`` whether each two share a leaf below ``leaf``."""
     both = np.concatenate((a, b))
@@ -112,30 +123,32 @@ def link_vectors(
     Two vectors link when their cosine is ``threshold`` or more.  ``n_links``
     counts the other vectors linked directly, ``component_id`` is the smallest
     id that links lead to, the vector's own included.  Vectors that are NULL,
-    zero, of another length than most, or hold NULL or non-finite components
-    link with nothing, and neither do those with a NULL id.  Equal vectors are
-    compared once, however many there are.
+    zero, or hold NULL or non-finite components link with nothing, and neither
+    do those with a NULL id.  Vectors link with others of their own length
+    only; each length has a forest.  Equal vectors are compared once, however
+    many there are.
     """
     spark = table.sparkSession
     rows = table.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     sound = rows.filter(F.col("vec_id").isNotNull() & finite)
-    common = sound.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    dimensions = common["size"] if common else 0
-    sound = sound.filter(F.size("vector") == dimensions)
     classes = stored(sound.groupBy("vector").agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies")), "vectors")
     n = classes.count()
 
     picked = classes.select("vector", "first_id").orderBy(F.xxhash64("first_id"), "first_id").limit(SAMPLE).select("vector").toArrow()
-    sample = _matrix(picked["vector"].combine_chunks(), dimensions) if n else np.empty((0, 1))
-    forest, n_leaves, overlap = fit_forest(sample, LEAF * len(sample) / max(n, 1), threshold)
-    shared = spark.sparkContext.broadcast((forest, overlap))
+    leaf, numbers = LEAF * len(picked) / max(n, 1), count()
+    sample = _by_length(picked["vector"].combine_chunks()) if n else ()
+    shared = spark.sparkContext.broadcast({length: fit_forest(m, leaf, threshold, numbers) for length, _, m in sample})
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees, margin = shared.value
         for batch in batches:
             if len(batch):
-                found = leaves_of(_matrix(batch.column("vector"), dimensions), trees, margin)
+                found = [None] * len(batch)
+                for length, at, m in _by_length(batch.column("vector")):
+                    # a length too rare for the sample has one leaf, whose number is negative
+                    leaves = leaves_of(m, *shared.value[length]) if length in shared.value else [[-length]] * len(at)
+                    for i, x in zip(at, leaves, strict=True):
+                        found[i] = x
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.int32()))], [*batch.schema.names, "leaves"])
 
     placed = stored(map_arrow(classes, lead, "vector array<double>, first_id long, copies long, leaves array<int>"), "placed")
@@ -153,7 +166,7 @@ def link_vectors(
     def compare(group: pa.Table) -> pa.Table:
         group = group.sort_by("first_id").combine_chunks()
         ids, copies = group["first_id"].to_numpy(), group["copies"].to_numpy()
-        vectors = _matrix(group["vector"].combine_chunks(), dimensions)
+        vectors = _matrix(group["vector"].combine_chunks())
         side, same = group["tile"].to_numpy(), group["one"][0] == group["two"][0]
         a, b = (np.arange(len(ids)),) * 2 if same else (np.flatnonzero(side == side.min()), np.flatnonzero(side != side.min()))
         near = vectors[a] @ vectors[b].T >= threshold
