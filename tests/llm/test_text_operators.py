@@ -106,6 +106,24 @@ def test_license_quoted_with_a_changed_word(spark):
     assert row.labels == ["mit"] and 0.8 <= row.score < 1
 
 
+def test_long_notices_are_found_whole(spark):
+    r = random.Random(8)
+    long = [f"{r.choice('abcdefgh')}{r.randrange(300)}" for _ in range(1000)]  # made up for the test
+    notices = [*license_scan.PHRASES, license_scan.Notice("long", " ".join(long))]
+    changed = [w for i, w in enumerate(long) if i != 500]
+    texts = ["see " + " ".join(long).upper() + " end", " ".join(changed), " ".join(long[:700]), "Cc by " + " ".join(long[100:])]
+    found = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), notices)
+    labels = {r.doc_id: (r.labels, round(r.score, 2)) for r in found.collect()}
+    assert labels == {0: (["long"], 1.0), 1: (["long"], 1.0), 2: ([], 0.7), 3: (["cc-by", "long"], 1.0)}
+
+
+def test_every_notice_is_found_in_its_own_text(spark):
+    notices = license_scan.PHRASES + license_scan.NOTICES
+    rows = [(i, n.words) for i, n in enumerate(notices)]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == len(notices) and all(notices[r.doc_id].label in r.labels and r.score == 1 for r in found)
+
+
 def test_quality_counts(docs, rows, none):
     expected = []
     for r in rows:
@@ -141,13 +159,21 @@ def test_quality_limits_follow_the_spread(spark):
 
 def test_quality_drops_unusual_repeats(spark):
     clean = [(i, "\n".join(f"plain{j} text{j}" for j in range(i, i + 60)), "en", "a") for i in range(300)]
-    words = " ".join(f"w{j}" for j in range(80))
-    odd = [(1000, f"{words} {words[:39]}", "en", "a"), (1001, "\n".join(f"line{j} x" if j % 3 else "same" for j in range(60)), "en", "a")]
+    words = [f"w{j}" for j in range(160)]
+    odd = [(1000, " ".join(words + words[:24]), "en", "a"), (1001, "\n".join(f"line{j} x" if j % 3 else "same" for j in range(60)), "en", "a")]
     found = quality_rules.apply_rules(spark.createDataFrame(clean + odd, "doc_id long, text string, lang string, source string"))
     dropped = found.filter("not kept and not base_failed").select("row.doc_id").collect()
     assert {r.doc_id for r in dropped} == {1000, 1001}
 
 
+def test_quality_keeps_short_texts_with_one_repeat(spark):
+    clean = [(i, "\n".join(f"plain{j} text{j}" for j in range(i, i + 60)), "en", "a") for i in range(300)]
+    words = [f"w{j}" for j in range(60)]
+    short = [(1000, " ".join(words + words[:9]), "en", "b"), (1001, "\n".join(["same old line", *map(" ".join, zip(words[::2], words[1::2])), "same old line"]), "en", "b")]
+    found = quality_rules.apply_rules(spark.createDataFrame(clean + short, "doc_id long, text string, lang string, source string"))
+    assert found.filter("not kept").count() == 0
+
+
 def _simhash(text):
     w = _words(_low(text))
     hashes = [xxhash.xxh64_intdigest(" ".join(w[i : i + 3]).encode(), 42) for i in range(max(1, len(w) - 2))] if w else []

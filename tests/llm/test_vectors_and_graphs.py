@@ -55,5 +55,17 @@ def _spread(near):
         low = new
 
 
+def test_each_length_of_vectors_is_compared(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "SAMPLE", 50)
+    r = np.random.default_rng(4)
+    rows = [(i, r.normal(size=16).tolist()) for i in range(200)]
+    rows += [(300 + i, r.normal(size=8).tolist()) for i in range(100)] + [(500, [1.0, 2.0]), (501, [1.0, 2.1]), (502, [2.0, -1.0]), (503, [1.0, 2.0])]
+    rows += [(600, rows[5][1]), (601, rows[210][1])]
+    table = spark.createDataFrame([(i, v, 1) for i, v in rows], "vec_id long, embedding array<double>, vector int")
+    found = {x.vec_id: (x.n_links, x.component_id) for x in embedding_dedup.link_vectors(table).collect()}
+    assert [found[i] for i in (500, 501, 502, 503)] == [(2, 500), (2, 500), (0, 502), (2, 500)]
+    assert found[600][1] == 5 and found[601][1] == 310 and len(found) == len(rows)
+
+
 def test_no_vectors(spark):
     assert embedding_dedup.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
