@@ -291,12 +291,16 @@ def statistics_inventory(stats: DataFrame, stats_columns: DataFrame, objects: Da
     )
 
 
-def index_usage_report(key_columns: DataFrame, index_usage: DataFrame, objects: DataFrame, columns: DataFrame) -> DataFrame:
+def index_usage_report(
+    key_columns: DataFrame, index_usage: DataFrame, objects: DataFrame, columns: DataFrame, primary_keys: bool = False
+) -> DataFrame:
     """Indexes other than heaps per table, least used (seeks + lookups)
     first, with ordered key columns and direction, included columns,
-    uniqueness, kind and seek, scan, lookup and update counts."""
+    uniqueness, kind and seek, scan, lookup and update counts.  Primary keys,
+    which cannot be dropped for want of use, are listed only on request."""
     names = columns.select(*D, "object_id", "column_id", F.col("name").alias("column_name"))
-    kc = key_columns.filter(F.col("index_type") != 0).join(names, [*D, "object_id", "column_id"])
+    listed = (F.col("index_type") != 0) & (F.lit(primary_keys) | ~F.col("is_primary_key"))
+    kc = key_columns.filter(listed).join(names, [*D, "object_id", "column_id"])
     keys = F.filter(F.array_sort(F.collect_list(F.struct("is_included", "key_ordinal", "column_name", "is_descending"))),
                     lambda k: ~k["is_included"])
     inc = F.filter(F.array_sort(F.collect_list(F.struct("is_included", "column_name"))), lambda k: k["is_included"])
