@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -166,30 +168,27 @@ def snapshots_on_secondaries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def troubleshoot_pack(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    """The troubleshooting bundle as one table: every finding is a row with
-    its section, server, snapshot (when it has one) and details as JSON."""
-    p = _t(spark, root, "processes")
-    sections = {
-        "deadlocks": events.deadlock_events(_t(spark, root, "event_log")).withColumn(
-            "snapshot_ts", F.col("event_utc")
-        ),
-        "running_requests": activity.running_requests(p, _t(spark, root, "sql_text")),
-        "open_transactions": open_transactions(spark, root),
-        "top_waits": waits.wait_ranking(_t(spark, root, "wait_stats")).filter(F.col("rank") <= n),
-        "top_queries": query_stats.top_queries(
-            _t(spark, root, "query_stats"), _t(spark, root, "sql_text"), _t(spark, root, "database_catalog"), n
-        ).withColumn("snapshot_ts", F.lit(None).cast("timestamp_ntz")),
-        "io_stalls": waits.io_stalls(p, _t(spark, root, "database_catalog")).withColumn(
-            "snapshot_ts", F.lit(None).cast("timestamp_ntz")
-        ),
-    }
-    out = None
-    for name, df in sections.items():
-        rows = df.select(
-            F.lit(name).alias("section"),
-            "server",
-            "snapshot_ts",
-            F.to_json(F.struct(*[c for c in df.columns if c not in ("server", "snapshot_ts")])).alias("details"),
+    """The troubleshooting bundle as one table: recorded deadlocks, what ran,
+    which transactions were open and what was waited for at each server's
+    latest snapshot, and its ``n`` top statements by CPU and by reads.
+
+    Each finding is a row with its subject, one figure (victims, seconds,
+    minutes, wait milliseconds or CPU time) and the rest as JSON.  Index usage
+    is a table of its own: ``catalog.index_usage_report``.
+    """
+    texts, databases = _t(spark, root, "sql_text"), _t(spark, root, "database_catalog")
+    sections = [
+        ("deadlocks", events.deadlock_events(_t(spark, root, "event_log")), "file_offset", "victim_count"),
+        ("requests", activity.running_requests(waits.latest_snapshot(_t(spark, root, "processes")), texts), "session_id", "seconds"),
+        ("transactions", transactions.open_transactions(waits.latest_snapshot(_t(spark, root, "locks")), databases), "session_id", "age_minutes"),
+        ("waits", waits.wait_ranking(waits.latest_snapshot(_t(spark, root, "wait_stats"))), "wait_type", "wait_time_ms"),
+        ("queries", query_stats.top_queries(_t(spark, root, "query_stats"), texts, databases, n), "sql_handle", "total_cpu"),
+    ]
+    parts = [
+        found.select(
+            F.lit(name).alias("section"), "server", F.col(subject).cast("string").alias("subject"), F.col(figure).cast("bigint").alias("figure"),
+            F.to_json(F.struct(*[c for c in found.columns if c not in ("server", subject, figure)])).alias("details"),
         )
-        out = rows if out is None else out.unionByName(rows)
-    return out
+        for name, found, subject, figure in sections
+    ]
+    return reduce(DataFrame.unionByName, parts)

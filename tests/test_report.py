@@ -1,10 +1,12 @@
 """The activity report and the troubleshooting bundle."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from dbtrail.plans import activity, report
+from dbtrail.plans import activity, operations, performance, report
 
 
 def test_report_keeps_blockers_of_selected_sessions(spark):
@@ -33,9 +35,23 @@ def test_report_rejects_invalid_options(spark, bad):
 
 
 def test_bundle_has_every_section(spark):
-    pack = report.troubleshoot_pack(spark, data_dir("sf0.01"))
-    sections = {r.section for r in pack.select("section").distinct().collect()}
-    assert sections == {"deadlocks", "running_requests", "open_transactions", "top_waits", "top_queries", "io_stalls"}
+    root = data_dir("sf0.01")
+    pack = report.troubleshoot_pack(spark, root)
+    assert pack.columns == ["section", "server", "subject", "figure", "details"]
+    found = Counter((r.section, r.server, r.subject, r.figure) for r in pack.collect())
+
+    def latest(name, rows):
+        times = {r.server: r.t for r in spark.read.parquet(f"{root}/{name}.parquet").groupBy("server").agg(F.max("snapshot_ts").alias("t")).collect()}
+        return [r for r in rows.collect() if r.snapshot_ts == times[r.server]]
+
+    expected = [
+        *[("deadlocks", r.server, str(r.file_offset), r.victim_count) for r in operations.deadlock_events(spark, root).collect()],
+        *[("requests", r.server, str(r.session_id), r.seconds) for r in latest("processes", activity.running_requests(spark, root))],
+        *[("transactions", r.server, str(r.session_id), r.age_minutes) for r in latest("locks", report.open_transactions(spark, root))],
+        *[("waits", r.server, r.wait_type, r.wait_time_ms) for r in latest("wait_stats", performance.wait_ranking(spark, root))],
+        *[("queries", r.server, r.sql_handle, r.total_cpu) for r in performance.top_queries(spark, root).collect()],
+    ]
+    assert found == Counter(expected) and len({x[0] for x in expected}) == 5
 
 
 def test_report_optional_details_and_columns(spark):
