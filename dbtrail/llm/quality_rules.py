@@ -19,7 +19,7 @@ SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 #: Share of a text's words, letters or lines, and how many of them say nothing
-#: about a text, however short: a few symbols, a short name in capitals, one
+#: about a text, however short: a few symbols, a short name in capitals, one short
 #: repeated passage, two repeated lines.
 MEASURES = {"symbol_share": 4, "capital_share": 8, "repeat_share": 3 * WINDOW, "dup_line_share": 2}
 SPREADS = 3.0  # limit: median + this many times the distance from the median to the upper tenth
