@@ -8,6 +8,7 @@ from collections import Counter
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
@@ -298,6 +299,21 @@ def test_token_ids_are_those_of_the_library():
     assert tokens.encode("a <|endoftext|> b", BYTE_BPE, 2).tolist() == [64, 220, 50256, 275, 2]
 
 
+def test_token_ids_hold_where_words_are_cut():
+    r = random.Random(3)
+    parts = ["a", "B", "ll", "'", "'re", " ", "\n", "\n ", "\xa0", "7", "42", ",", "%%", "|", "<|endoftext|>", "é", "Ö", "ß", "×", "÷", "ɏ", "ɐ", "я", "\u3000", "\x7f"]
+    some = ["".join(r.choice(parts) for _ in range(r.randint(1, 14))) for _ in range(5000)]
+    for text, ids in zip(some, tokens.encode_all(pa.array(some), BYTE_BPE, 2), strict=True):
+        assert np.array_equal(ids, _ids(text, 2)), text
+
+
+def test_words_are_looked_up_without_their_punctuation():
+    known = tokens._words(BYTE_BPE)
+    known.clear()
+    tokens.encode("naïve, naïve; naïve! été été\nété", BYTE_BPE, 2)
+    assert {w.decode() for w in known} == {"naïve", " naïve", ",", ";", "!", " été", "\nété", "\n", "été"}
+
+
 def test_packing_places_every_id_once(docs, rows, none):
     found = packing.pack(docs, BYTE_BPE, window=64).toPandas()
     expected = Counter((r[0], _ids(r[1], 0).tobytes()) for r in rows)
