@@ -28,8 +28,16 @@ PRIME = 0x9E3779B97F4A7C15
 Keys = tuple[np.ndarray, np.ndarray]  # the keys and a second hash that picks their shards
 
 
-def make_blocks(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """(block, size, rows): the input's rows, packed in order as Arrow streams.
+def pack_rows(rows: pa.RecordBatch) -> bytes:
+    """The rows as an Arrow stream, which ``rows_of`` reads."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def make_blocks(docs: DataFrame, text_col: str = "text", pack: Callable[[pa.RecordBatch], bytes] = pack_rows) -> DataFrame:
+    """(block, size, rows): the input's rows in order, packed by ``pack``.
 
     The stored table fixes which rows form a block.  A text larger than a
     block has one to itself.
@@ -43,12 +51,8 @@ def make_blocks(docs: DataFrame, text_col: str = "text") -> DataFrame:
             while at < len(batch):
                 before = ends[at - 1] if at else 0
                 to = max(at + 1, int(np.searchsorted(ends, before + BLOCK_BYTES, "right")))
-                sink = pa.BufferOutputStream()
-                part = batch.slice(at, to - at)
-                with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-                    out.write_batch(part)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([int(ends[to - 1] - before)]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["size", "rows"]
+                    [pa.array([int(ends[to - 1] - before)]), pa.array([pack(batch.slice(at, to - at))], pa.binary())], ["size", "rows"]
                 )
                 at = to
 
@@ -91,12 +95,16 @@ def mix(x: np.ndarray) -> np.ndarray:
 def _in_shards(keys: Keys, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct keys in order of shard, their counts, each input key's place
     among them, and where the shards end."""
-    distinct, first, place, counts = np.unique(keys[0], return_index=True, return_inverse=True, return_counts=True)
-    shard = (keys[1][first] % np.uint64(shards)).astype(np.int64)
+    ranks = np.argsort(keys[0])
+    ranked = keys[0][ranks]
+    first = np.flatnonzero(np.concatenate((np.ones(min(1, len(ranked)), bool), ranked[1:] != ranked[:-1])))
+    shard = (keys[1][ranks[first]] % np.uint64(shards)).astype(np.min_scalar_type(shards))  # small numbers sort faster
     order = np.argsort(shard, kind="stable")
-    moved = np.empty_like(order)
+    moved, place = np.empty_like(order), np.empty_like(ranks)
     moved[order] = np.arange(len(order))
-    return distinct[order], counts[order], moved[place], np.searchsorted(shard[order], np.arange(shards), "right")
+    counts = np.diff(first, append=len(ranks))
+    place[ranks] = np.repeat(moved, counts)
+    return ranked[first][order], counts[order], place, np.searchsorted(shard[order], np.arange(shards), "right")
 
 
 def count_shards(blocks: DataFrame) -> int:

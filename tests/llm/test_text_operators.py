@@ -3,9 +3,11 @@
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from dbtrail.llm import (
     language_model, license_scan, line_dedup, packing, quality_rules, sentencepiece_codec, simhash, substring_dedup, token_files, tokens,
 )
+from dbtrail.llm.common import stored
 from dbtrail.sources.sinks import scratch_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, n_words string, kept int"
@@ -392,3 +395,30 @@ def test_language_model_sees_long_contexts(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     score = {n: {r.doc_id: r.log_score for r in language_model.score_texts(docs, order=n).collect()} for n in (3, 4)}
     assert score[4][4] < score[3][4]
+
+
+def test_language_model_asks_only_for_what_other_texts_may_have():
+    real = np.array([False, False, True, True, True, True])
+    pairs = np.packbits([False, True, True, False, True, True]).tobytes()
+    assert language_model._asked(real, 2, None).tolist() == real.tolist()
+    assert language_model._asked(real, 3, pairs).tolist() == [False, False, True, False, False, True]
+    assert not language_model._asked(real, 4, pairs).any()
+
+
+def test_language_model_on_texts_without_words(spark):
+    docs = spark.createDataFrame([(1, None), (2, " ")], "doc_id long, text string")
+    _same(language_model.score_texts(docs).collect(), [(1, 0, 0, None, None), (2, 0, 0, None, None)])
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    folders = [str(d) for d in spark._jsparkSession.sparkContext().env().blockManager().diskBlockManager().localDirs()]
+
+    def files():
+        return {f for d in folders for f in Path(d).rglob("shuffle_*.data")}
+
+    before = files()
+    assert len(stored(spark.range(1000).repartition(3, "id"), "kept").collect()) == 1000
+    until = time.time() + 10
+    while files() - before and time.time() < until:
+        time.sleep(0.2)
+    assert not files() - before
